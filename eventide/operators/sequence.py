@@ -109,7 +109,7 @@ def scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], aggs: Mapping
             p = F.min(tagged) if kind == "first" else F.max(tagged)
         else:
             raise ValueError(f"unknown running aggregate {kind!r}")
-        partial.append(p.alias(f"_p_{name}"))
+        partial.append(p.alias(f"_sq_p_{name}"))
     summary = df.groupBy(*part).agg(*partial)
 
     ws = _window(keys).orderBy(BUCKET)
@@ -117,7 +117,7 @@ def scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], aggs: Mapping
         ws.rowsBetween(Window.unboundedPreceding, -1)
     carried = []
     for name, (kind, _) in aggs.items():
-        p = F.col(f"_p_{name}")
+        p = F.col(f"_sq_p_{name}")
         if kind in ("sum", "count"):
             c = F.sum(p).over(ws)
         elif kind == "max" or kind == "last":
@@ -126,7 +126,7 @@ def scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], aggs: Mapping
             c = F.min(p).over(ws)
         if kind in ("first", "last"):
             c = c.getField("v")
-        carried.append(c.alias(f"_c_{name}"))
+        carried.append(c.alias(f"_sq_c_{name}"))
     carry = summary.select(*part, *carried)
 
     rows = df.join(carry, on=part, how="inner")
@@ -138,7 +138,7 @@ def scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], aggs: Mapping
 
     out = []
     for name, (kind, expr) in aggs.items():
-        c = F.col(f"_c_{name}")
+        c = F.col(f"_sq_c_{name}")
         if kind == "sum":
             i = F.sum(expr).over(wb)
             v = F.when(c.isNull() & i.isNull(), F.lit(None)).otherwise(
@@ -159,55 +159,68 @@ def scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], aggs: Mapping
     return rows.select(*df.columns, *out)
 
 
-def neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str], *,
+def neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str] = (), *,
               prev: int = 0, nxt: int = 0) -> DataFrame:
     """Add ``prev_j`` / ``next_j`` struct columns: the row j steps before or after.
 
     Each struct holds ``cols`` of that row, or is null when the key has no
     such row.  Rows near a bucket edge take their neighbours from a small halo
     table of the first/last ``k`` rows of the adjacent buckets.
+
+    Also adds ``_pos``, the row's 1-based position within its key, computed in
+    the same window pass.  Rows that tie on ``order`` (exact copies) get
+    distinct positions; later scans should order by ``_pos`` so every value
+    derived for a row refers to the same position.
     """
     keys, order, cols = list(keys), list(order), list(cols)
     part = keys + [BUCKET]
     payload = F.struct(*[F.col(c) for c in cols])
     wb = Window.partitionBy(*part).orderBy(*[F.col(c) for c in order])
-    edge = df.select(*part, _order_struct(order).alias("_o"), payload.alias("_v"))
+    edge = df.select(*part, _order_struct(order).alias("_sq_o"), payload.alias("_sq_v"))
 
-    halo = df.groupBy(*part).agg(F.count(F.lit(1)).alias("_cnt")).select(*part)
+    halo = df.groupBy(*part).agg(F.count(F.lit(1)).alias("_sq_cnt"))
     ws = _window(keys).orderBy(BUCKET)
+    halo = halo.select(*part, F.coalesce(F.sum("_sq_cnt").over(ws.rowsBetween(Window.unboundedPreceding, -1)),
+                                         F.lit(0)).alias("_sq_before"))
     if nxt:
-        first = (edge.withColumn("_r", F.row_number().over(wb.orderBy(F.col("_o"))))
-                 .where(F.col("_r") <= nxt)
-                 .groupBy(*part).agg(F.array_sort(F.collect_list(F.struct("_o", "_v"))).alias("_first")))
+        first = (edge.withColumn("_sq_rn", F.row_number().over(wb.orderBy(F.col("_sq_o"))))
+                 .where(F.col("_sq_rn") <= nxt)
+                 .groupBy(*part).agg(F.array_sort(F.collect_list(F.struct("_sq_o", "_sq_v"))).alias("_sq_first")))
         halo = halo.join(first, on=part, how="left")
     if prev:
-        last = (edge.withColumn("_r", F.row_number().over(wb.orderBy(F.col("_o").desc())))
-                .where(F.col("_r") <= prev)
-                .groupBy(*part).agg(F.array_sort(F.collect_list(F.struct("_o", "_v"))).alias("_last")))
+        last = (edge.withColumn("_sq_rn", F.row_number().over(wb.orderBy(F.col("_sq_o").desc())))
+                .where(F.col("_sq_rn") <= prev)
+                .groupBy(*part).agg(F.array_sort(F.collect_list(F.struct("_sq_o", "_sq_v"))).alias("_sq_last")))
         halo = halo.join(last, on=part, how="left")
     hcols = []
     if nxt:
-        hcols.append(F.flatten(F.collect_list("_first").over(ws.rowsBetween(1, nxt))).alias("_nh"))
+        hcols.append(F.flatten(F.collect_list("_sq_first").over(ws.rowsBetween(1, nxt))).alias("_sq_nh"))
     if prev:
-        hcols.append(F.flatten(F.collect_list("_last").over(ws.rowsBetween(-prev, -1))).alias("_ph"))
-    halo = halo.select(*part, *hcols)
+        hcols.append(F.flatten(F.collect_list("_sq_last").over(ws.rowsBetween(-prev, -1))).alias("_sq_ph"))
+    halo = halo.select(*part, "_sq_before", *hcols)
 
     rows = df.join(halo, on=part, how="inner")
     r = F.row_number().over(wb)
     n = F.count(F.lit(1)).over(wb.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    rows = rows.withColumn("_r", r).withColumn("_n", n)
+    rows = rows.withColumn("_sq_rn", r).withColumn("_sq_n", n)
     extra = []
     for j in range(1, nxt + 1):
         inside = F.lead(payload, j).over(wb)
-        idx = F.greatest(F.col("_r") + j - F.col("_n"), F.lit(1)).cast("int")
-        outside = F.try_element_at(F.col("_nh"), idx).getField("_v")
-        extra.append(F.when(F.col("_r") + j <= F.col("_n"), inside).otherwise(outside).alias(f"next_{j}"))
+        idx = F.greatest(F.col("_sq_rn") + j - F.col("_sq_n"), F.lit(1)).cast("int")
+        outside = F.try_element_at(F.col("_sq_nh"), idx).getField("_sq_v")
+        extra.append(F.when(F.col("_sq_rn") + j <= F.col("_sq_n"), inside).otherwise(outside).alias(f"next_{j}"))
     for j in range(1, prev + 1):
         inside = F.lag(payload, j).over(wb)
-        idx = -F.greatest(F.lit(j) - F.col("_r") + 1, F.lit(1)).cast("int")
-        outside = F.try_element_at(F.col("_ph"), idx).getField("_v")
-        extra.append(F.when(F.col("_r") - j >= 1, inside).otherwise(outside).alias(f"prev_{j}"))
-    return rows.select(*df.columns, *extra)
+        idx = -F.greatest(F.lit(j) - F.col("_sq_rn") + 1, F.lit(1)).cast("int")
+        outside = F.try_element_at(F.col("_sq_ph"), idx).getField("_sq_v")
+        extra.append(F.when(F.col("_sq_rn") - j >= 1, inside).otherwise(outside).alias(f"prev_{j}"))
+    extra.append((F.col("_sq_before") + F.col("_sq_rn")).cast("long").alias("_pos"))
+    return rows.select(*[c for c in df.columns if c != "_pos"], *extra)
+
+
+def positions(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``_pos``: each row's 1-based position within its key's order."""
+    return neighbors(df, keys, order)
 
 
 def time_halo(df: DataFrame, ts_col: str, bound: int, width: int) -> DataFrame:

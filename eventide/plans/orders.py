@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators import patterns
+from eventide.operators import joins, patterns
 from eventide.sources.tables import read_table
 
 ORDER_KEY = ["order_id"]
@@ -50,3 +50,51 @@ def order_timeouts(spark: SparkSession, folder: str) -> DataFrame:
 def split_outcomes(outcomes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The main output (matches) and the side output (timeouts) as two tables."""
     return outcomes.where(F.col("status") == "matched"), outcomes.where(F.col("status") == "timeout")
+
+
+# Payments matched once with receipts of the same transaction id: per id, in
+# (ts, payments first, receipts by channel nulls first) order, a row whose side
+# differs from the previous row's is flagged; in each run of flagged rows the
+# 1st, 3rd, ... match their predecessor.
+PAYMENT_RECONCILIATION_SQL = """
+WITH u AS (
+  SELECT order_id, tx_id, ts, 0 AS side, CAST(NULL AS VARCHAR) AS pay_channel
+  FROM order_events WHERE event_type = 'pay' AND tx_id <> ''
+  UNION ALL
+  SELECT CAST(NULL AS BIGINT), tx_id, ts, 1, pay_channel FROM receipts WHERE tx_id <> ''
+), o AS (
+  SELECT *, row_number() OVER w AS pos, lag(side) OVER w AS prev_side, lag(order_id) OVER w AS prev_order,
+         lag(ts) OVER w AS prev_ts, lag(pay_channel) OVER w AS prev_channel
+  FROM u WINDOW w AS (PARTITION BY tx_id ORDER BY ts, side, order_id, pay_channel NULLS FIRST)
+), f AS (
+  SELECT *, coalesce(prev_side <> side, false) AS flip FROM o
+), z AS (
+  SELECT *, max(CASE WHEN NOT flip THEN pos END)
+            OVER (PARTITION BY tx_id ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS zp
+  FROM f
+)
+SELECT CASE WHEN side = 0 THEN order_id ELSE prev_order END AS order_id, tx_id,
+       CASE WHEN side = 0 THEN ts ELSE prev_ts END AS pay_ts,
+       CASE WHEN side = 1 THEN ts ELSE prev_ts END AS receipt_ts,
+       CASE WHEN side = 1 THEN pay_channel ELSE prev_channel END AS pay_channel
+FROM z WHERE flip AND (pos - zp) % 2 = 1
+"""
+
+
+def reconcile(orders: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Match each payment with a receipt of the same transaction id, each row at most once.
+
+    Empty transaction ids are dropped first: they would all meet in one task
+    and can never match.
+    """
+    pays = orders.where((F.col("event_type") == "pay") & (F.col("tx_id") != "")).select(
+        "tx_id", "ts", "order_id")
+    recs = receipts.where(F.col("tx_id") != "").select("tx_id", "ts", "pay_channel")
+    m = joins.match_once_join(pays, recs, ["tx_id"], ["ts"], ["order_id", "ts"], ["pay_channel", "ts"])
+    return m.select(F.col("l.order_id").alias("order_id"), "tx_id", F.col("l.ts").alias("pay_ts"),
+                    F.col("r.ts").alias("receipt_ts"), F.col("r.pay_channel").alias("pay_channel"))
+
+
+def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments reconciled with provider receipts by transaction id."""
+    return reconcile(read_table(spark, folder, "order_events"), read_table(spark, folder, "receipts"))
