@@ -53,3 +53,41 @@ def next_outcomes(df: DataFrame, keys: Sequence[str], order: Sequence[str], ts:
     return (nb.where(F.col("_start"))
             .select(*keys, a.alias("a"), b.alias("b"), status.alias("status"))
             .where(F.col("status").isNotNull()))
+
+
+def runs_within(df: DataFrame, keys: Sequence[str], ts: str, bound: int, cols: Sequence[str], *,
+                min_len: int, width: int | None = None, group: str | None = None,
+                max_len: int | None = None) -> DataFrame:
+    """Every stretch of consecutive rows i..j (by ``_pos``) of ``df`` with
+    ``ts_j - ts_i < bound`` and ``min_len <= j - i + 1 (<= max_len)``.
+
+    ``df`` carries ``_pos``, the rows' consecutive positions within their key.
+    With ``group``, a stretch may not cross a change of that column.  Rows are
+    bucketed by time with a halo of ``bound``, so each start sees every row it
+    can reach in one window partition.  Returns keys, ``rows`` (array of
+    structs of ``cols`` in order), ``first_ts`` and ``last_ts``.
+    """
+    keys = list(keys)
+    if width is None:
+        width = sq.bucket_width(df, F.col(ts), min_width=bound)
+    w = max(int(width), int(bound))
+    payload = list(dict.fromkeys(["_pos", ts] + list(cols) + ([group] if group else [])))
+    halo = sq.time_halo(df, ts, bound, w)
+    wr = (Window.partitionBy(*keys, sq.BUCKET).orderBy(F.col(ts))
+          .rangeBetween(Window.currentRow, bound - 1))
+    coll = F.collect_list(F.struct(*[F.col(c) for c in payload])).over(wr)
+    starts = halo.withColumn("_ahead", coll).where(F.col(sq.OWN))
+    later = F.filter("_ahead", lambda x: (x["_pos"] > F.col("_pos")) &
+                     (F.lit(True) if group is None else x[group] == F.col(group)))
+    starts = starts.withColumn("_ahead", F.array_sort(later))
+    own = F.struct(*[F.col(c) for c in payload])
+    lo = max(min_len - 1, 1)
+    hi = F.size("_ahead") if max_len is None else F.least(F.size("_ahead"), F.lit(max_len - 1))
+    ext = starts.where(hi >= lo).withColumn("_k", F.explode(F.sequence(F.lit(lo), hi)))
+    rows = F.concat(F.array(own), F.slice("_ahead", 1, F.col("_k")))
+    out = ext.select(*keys, rows.alias("rows"), F.col(ts).alias("first_ts"),
+                     F.element_at(rows, -1).getField(ts).alias("last_ts"))
+    if min_len <= 1:
+        single = df.select(*keys, F.array(own).alias("rows"), F.col(ts).alias("first_ts"), F.col(ts).alias("last_ts"))
+        out = out.unionByName(single)
+    return out
