@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.operators import alerts as alerts_mod
 from eventide.operators import joins, running, windows
 from eventide.operators import sequence as sq
 from eventide.session import work_dir
@@ -582,3 +583,21 @@ def control_asof_join(spark: SparkSession, folder: str) -> DataFrame:
     branch = (F.when(F.col("switch_value") == "1", F.lit("logic_1"))
               .when(F.col("switch_value") == "2", F.lit("logic_2")).otherwise(F.lit("default")))
     return j.select("seq", "sensor_id", "ts", "switch_value", branch.alias("branch"))
+
+
+# ---------------------------------------------------------------------- alerts
+
+RISE_DELAY_US = 5_000_000
+
+
+def rising_alert_outputs(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The main output (an 'ok' record per reading) and the alert side output."""
+    ok = df.select("seq", "sensor_id", "ts", "vc", F.lit("ok").alias("status"))
+    alerts = alerts_mod.rising_alerts(df, KEY, ARRIVAL, arrival_num(), "vc", arrival_num(), RISE_DELAY_US, "seq")
+    return ok, alerts.select("sensor_id", F.timestamp_micros("alert_us").alias("alert_at"),
+                             F.col("armed_by").alias("armed_seq"))
+
+
+def rising_alert(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts raised when a sensor's level keeps rising for 5 s of arrival time."""
+    return rising_alert_outputs(valued(spark, folder))[1]
