@@ -45,22 +45,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     a cluster session raises, because a machine-local folder would not survive
     the loss of an executor.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="eventide-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-        spark.sparkContext.setCheckpointDir(root)
-        return spark.sparkContext.getCheckpointDir() or root
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="eventide-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running this job")
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run of one job."""
     path = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if local.startswith("/"):
+        os.makedirs(local, exist_ok=True)
     return path

@@ -8,11 +8,9 @@ from eventide.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app="eventide-tests", partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="eventide-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    folder = tempfile.mkdtemp(prefix="eventide-test-")
+    session = build_session("local[4]", app="eventide-tests", partitions=8,
+                            extra={"spark.checkpoint.dir": folder})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
