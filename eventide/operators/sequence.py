@@ -112,9 +112,10 @@ def scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], aggs: Mapping
         partial.append(p.alias(f"_sq_p_{name}"))
     summary = df.groupBy(*part).agg(*partial)
 
-    ws = _window(keys).orderBy(BUCKET)
-    ws = ws.rowsBetween(1, Window.unboundedFollowing) if following else \
-        ws.rowsBetween(Window.unboundedPreceding, -1)
+    # A frame reaching to the partition's end is recomputed row by row in
+    # Spark, so a forward scan runs as a backward scan over the reversed order.
+    bucket_order = F.col(BUCKET).desc() if following else F.col(BUCKET)
+    ws = _window(keys).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
     carried = []
     for name, (kind, _) in aggs.items():
         p = F.col(f"_sq_p_{name}")
@@ -130,11 +131,9 @@ def scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], aggs: Mapping
     carry = summary.select(*part, *carried)
 
     rows = df.join(carry, on=part, how="inner")
-    wb = Window.partitionBy(*part).orderBy(*[F.col(c) for c in order])
-    if following:
-        wb = wb.rowsBetween(0 if inclusive else 1, Window.unboundedFollowing)
-    else:
-        wb = wb.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    row_order = [F.col(c).desc() if following else F.col(c) for c in order]
+    wb = Window.partitionBy(*part).orderBy(*row_order).rowsBetween(
+        Window.unboundedPreceding, 0 if inclusive else -1)
 
     out = []
     for name, (kind, expr) in aggs.items():
@@ -150,10 +149,11 @@ def scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], aggs: Mapping
         elif kind == "min":
             v = F.least(c, F.min(expr).over(wb))
         elif kind == "first":
-            i = F.first(expr, ignorenulls=True).over(wb)
+            # Earliest in order: on a reversed frame, the frame's last row.
+            i = F.last(expr, ignorenulls=True).over(wb) if following else F.first(expr, ignorenulls=True).over(wb)
             v = F.coalesce(i, c) if following else F.coalesce(c, i)
         else:
-            i = F.last(expr, ignorenulls=True).over(wb)
+            i = F.first(expr, ignorenulls=True).over(wb) if following else F.last(expr, ignorenulls=True).over(wb)
             v = F.coalesce(c, i) if following else F.coalesce(i, c)
         out.append(v.alias(name))
     return rows.select(*df.columns, *out)
