@@ -31,6 +31,11 @@ from eventide.streaming.sinks import BatchTable
 DEFAULT_TRIGGER = {"availableNow": True}
 
 
+def _frames(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    parts = [c for c in chunks if len(c)]
+    return pd.concat(parts) if parts else pd.DataFrame()
+
+
 def _start(df: DataFrame, mode: str, checkpoint: str, sink: BatchTable, trigger: dict | None,
            name: str) -> StreamingQuery:
     return (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
@@ -98,7 +103,9 @@ def _judge_orders(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState)
             out.append((order_id, pending, None, "timeout"))
         state.remove()
     else:
-        rows = pd.concat(list(chunks)).sort_values(["ts", "event_type", "tx_id"], kind="mergesort")
+        rows = _frames(chunks)
+        rows = rows.sort_values(["ts", "event_type", "tx_id"], kind="mergesort") if len(rows) else \
+            pd.DataFrame({"ts": [], "event_type": []})
         for ts, kind in zip(rows["ts"].tolist(), rows["event_type"].tolist()):
             if pending is not None:
                 if ts - pending >= PAY_WINDOW_S:
@@ -141,7 +148,9 @@ PAY_STATE = "side int, order_id long, ts long, pay_channel string"
 
 def _reconcile(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     tx_id = key[0]
-    rows = pd.concat(list(chunks))
+    rows = _frames(chunks)
+    if not len(rows):
+        return
     rows = rows.assign(_ch=rows["pay_channel"].fillna("")).assign(_chn=rows["pay_channel"].notna())
     rows = rows.sort_values(["ts", "side", "order_id", "_chn", "_ch"], kind="mergesort", na_position="first")
     waiting = state.get if state.exists else None
@@ -194,7 +203,9 @@ def _bursts(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> It
     if state.hasTimedOut:
         state.remove()
         return
-    rows = pd.concat(list(chunks))
+    rows = _frames(chunks)
+    if not len(rows):
+        return
     rows = rows.assign(_ipn=rows["ip"].notna(), _ip=rows["ip"].fillna(""))
     rows = rows.sort_values(["ts", "event_type", "_ipn", "_ip"], kind="mergesort")
     recent = [int(x) for x in state.get[0].split(",") if x] if state.exists else []
