@@ -22,18 +22,18 @@ def max_before(df: DataFrame, order: Sequence[str], order_num: Column, value: st
                tie: str, keys: Sequence[str] = (), width: int | None = None) -> DataFrame:
     """Add ``out``: the maximum ``value`` over rows strictly earlier in ``order``.
 
-    Rows sharing ``tie`` with the row before them are copies of it and get the
-    copy's result.  Null when no earlier row exists.
+    Rows equal in ``order`` (copies sharing ``tie``) are not earlier than each
+    other.  Null when no earlier row exists.
     """
     keys = list(keys)
     b = sq.bucketed(df, order_num, width=width)
     m = sq.scan(b, keys, order, {"_m": ("max", F.col(value))}, inclusive=False)
-    w = Window.partitionBy(*keys, sq.BUCKET).orderBy(*[F.col(c) for c in order])
-    prev_tie = F.lag(tie).over(w)
-    first_copy = prev_tie.isNull() | (prev_tie != F.col(tie))
-    marked = m.withColumn("_first", F.when(first_copy, F.struct(F.col("_m").alias("m"))))
-    fixed = F.last("_first", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)).getField("m")
-    return marked.select(*df.columns, fixed.alias(out))
+    # A row-based frame counts earlier copies of a row as "before" it.  The
+    # copies of one row are peers in ``order``; the first copy's value is the
+    # smallest among them, whatever order the copies were visited in.
+    peers = (Window.partitionBy(*keys, sq.BUCKET).orderBy(*[F.col(c) for c in order])
+             .rangeBetween(Window.currentRow, Window.currentRow))
+    return m.select(*df.columns, F.min("_m").over(peers).alias(out))
 
 
 def classify(ts: Column, seen_max: Column, size: int, delay: int, lateness: int) -> Column:

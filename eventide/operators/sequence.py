@@ -130,30 +130,44 @@ def scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], aggs: Mapping
         carried.append(c.alias(f"_sq_c_{name}"))
     carry = summary.select(*part, *carried)
 
-    rows = df.join(carry, on=part, how="inner")
+    # Windows run on the rows before the join, so they always get their own
+    # (key, bucket) exchange; the small carry table joins afterwards.
     row_order = [F.col(c).desc() if following else F.col(c) for c in order]
     wb = Window.partitionBy(*part).orderBy(*row_order).rowsBetween(
         Window.unboundedPreceding, 0 if inclusive else -1)
+    inner = []
+    for name, (kind, expr) in aggs.items():
+        if kind == "sum":
+            i = F.sum(expr).over(wb)
+        elif kind == "count":
+            i = F.count(expr).over(wb)
+        elif kind == "max":
+            i = F.max(expr).over(wb)
+        elif kind == "min":
+            i = F.min(expr).over(wb)
+        elif kind == "first":
+            # Earliest in order: on a reversed frame, the frame's last row.
+            i = F.last(expr, ignorenulls=True).over(wb) if following else F.first(expr, ignorenulls=True).over(wb)
+        else:
+            i = F.first(expr, ignorenulls=True).over(wb) if following else F.last(expr, ignorenulls=True).over(wb)
+        inner.append(i.alias(f"_sq_i_{name}"))
+    rows = df.select("*", *inner).join(carry, on=part, how="inner")
 
     out = []
     for name, (kind, expr) in aggs.items():
-        c = F.col(f"_sq_c_{name}")
+        c, i = F.col(f"_sq_c_{name}"), F.col(f"_sq_i_{name}")
         if kind == "sum":
-            i = F.sum(expr).over(wb)
             v = F.when(c.isNull() & i.isNull(), F.lit(None)).otherwise(
                 F.coalesce(c, F.lit(0)) + F.coalesce(i, F.lit(0)))
         elif kind == "count":
-            v = (F.coalesce(c, F.lit(0)) + F.count(expr).over(wb)).cast("long")
+            v = (F.coalesce(c, F.lit(0)) + i).cast("long")
         elif kind == "max":
-            v = F.greatest(c, F.max(expr).over(wb))
+            v = F.greatest(c, i)
         elif kind == "min":
-            v = F.least(c, F.min(expr).over(wb))
+            v = F.least(c, i)
         elif kind == "first":
-            # Earliest in order: on a reversed frame, the frame's last row.
-            i = F.last(expr, ignorenulls=True).over(wb) if following else F.first(expr, ignorenulls=True).over(wb)
             v = F.coalesce(i, c) if following else F.coalesce(c, i)
         else:
-            i = F.first(expr, ignorenulls=True).over(wb) if following else F.last(expr, ignorenulls=True).over(wb)
             v = F.coalesce(c, i) if following else F.coalesce(i, c)
         out.append(v.alias(name))
     return rows.select(*df.columns, *out)
@@ -199,21 +213,22 @@ def neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Se
         hcols.append(F.flatten(F.collect_list("_sq_last").over(ws.rowsBetween(-prev, -1))).alias("_sq_ph"))
     halo = halo.select(*part, "_sq_before", *hcols)
 
-    rows = df.join(halo, on=part, how="inner")
     r = F.row_number().over(wb)
     n = F.count(F.lit(1)).over(wb.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    rows = rows.withColumn("_sq_rn", r).withColumn("_sq_n", n)
+    inner = [r.alias("_sq_rn"), n.alias("_sq_n")]
+    inner += [F.lead(payload, j).over(wb).alias(f"_sq_next_{j}") for j in range(1, nxt + 1)]
+    inner += [F.lag(payload, j).over(wb).alias(f"_sq_prev_{j}") for j in range(1, prev + 1)]
+    rows = df.select("*", *inner).join(halo, on=part, how="inner")
     extra = []
     for j in range(1, nxt + 1):
-        inside = F.lead(payload, j).over(wb)
         idx = F.greatest(F.col("_sq_rn") + j - F.col("_sq_n"), F.lit(1)).cast("int")
         outside = F.try_element_at(F.col("_sq_nh"), idx).getField("_sq_v")
-        extra.append(F.when(F.col("_sq_rn") + j <= F.col("_sq_n"), inside).otherwise(outside).alias(f"next_{j}"))
+        extra.append(F.when(F.col("_sq_rn") + j <= F.col("_sq_n"), F.col(f"_sq_next_{j}"))
+                     .otherwise(outside).alias(f"next_{j}"))
     for j in range(1, prev + 1):
-        inside = F.lag(payload, j).over(wb)
         idx = -F.greatest(F.lit(j) - F.col("_sq_rn") + 1, F.lit(1)).cast("int")
         outside = F.try_element_at(F.col("_sq_ph"), idx).getField("_sq_v")
-        extra.append(F.when(F.col("_sq_rn") - j >= 1, inside).otherwise(outside).alias(f"prev_{j}"))
+        extra.append(F.when(F.col("_sq_rn") - j >= 1, F.col(f"_sq_prev_{j}")).otherwise(outside).alias(f"prev_{j}"))
     extra.append((F.col("_sq_before") + F.col("_sq_rn")).cast("long").alias("_pos"))
     return rows.select(*[c for c in df.columns if c != "_pos"], *extra)
 

@@ -26,6 +26,9 @@ def build_session(master: str = "local[*]", app: str = "eventide", partitions: i
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # A window or aggregate on (key, bucket) must not accept data hashed on
+        # the key alone, or one hot key lands in one task again.
+        .config("spark.sql.requireAllClusterKeysForDistribution", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
