@@ -192,16 +192,26 @@ def neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Se
     wb = Window.partitionBy(*part).orderBy(*[F.col(c) for c in order])
     edge = df.select(*part, _order_struct(order).alias("_sq_o"), payload.alias("_sq_v"))
 
-    halo = df.groupBy(*part).agg(F.count(F.lit(1)).alias("_sq_cnt"))
+    # Per (key, bucket): row count and the first/last k rows.  One step each
+    # way (the common case) is a min/max of (order, payload) structs inside
+    # the same partial aggregation as the count; more steps use a row-number
+    # limit, which Spark also applies before the shuffle.
+    tagged = F.struct(_order_struct(order).alias("_sq_o"), payload.alias("_sq_v"))
+    summary = [F.count(F.lit(1)).alias("_sq_cnt")]
+    if nxt == 1:
+        summary.append(F.array(F.min(tagged)).alias("_sq_first"))
+    if prev == 1:
+        summary.append(F.array(F.max(tagged)).alias("_sq_last"))
+    halo = df.groupBy(*part).agg(*summary)
     ws = _window(keys).orderBy(BUCKET)
-    halo = halo.select(*part, F.coalesce(F.sum("_sq_cnt").over(ws.rowsBetween(Window.unboundedPreceding, -1)),
-                                         F.lit(0)).alias("_sq_before"))
-    if nxt:
+    halo = halo.withColumn("_sq_before", F.coalesce(
+        F.sum("_sq_cnt").over(ws.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    if nxt > 1:
         first = (edge.withColumn("_sq_rn", F.row_number().over(wb.orderBy(F.col("_sq_o"))))
                  .where(F.col("_sq_rn") <= nxt)
                  .groupBy(*part).agg(F.array_sort(F.collect_list(F.struct("_sq_o", "_sq_v"))).alias("_sq_first")))
         halo = halo.join(first, on=part, how="left")
-    if prev:
+    if prev > 1:
         last = (edge.withColumn("_sq_rn", F.row_number().over(wb.orderBy(F.col("_sq_o").desc())))
                 .where(F.col("_sq_rn") <= prev)
                 .groupBy(*part).agg(F.array_sort(F.collect_list(F.struct("_sq_o", "_sq_v"))).alias("_sq_last")))
