@@ -23,7 +23,7 @@ _INTEGER = r"^-?[0-9]+$"
 def csv_reading(value: Column) -> tuple[Column, Column, Column, Column]:
     """(is_valid, id, ts, vc) of a ``id,ts,vc`` value; fields null when invalid."""
     parts = F.split(value, ",", -1)
-    sid, ts_s, vc_s = parts.getItem(0), parts.getItem(1), parts.getItem(2)
+    sid, ts_s, vc_s = F.get(parts, 0), F.get(parts, 1), F.get(parts, 2)
     ts, vc = ts_s.try_cast("long"), vc_s.try_cast("int")
     ok = (value.isNotNull() & (F.size(parts) == 3) & (sid != "")
           & ts_s.rlike(_INTEGER) & vc_s.rlike(_INTEGER) & ts.isNotNull() & vc.isNotNull())
