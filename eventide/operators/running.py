@@ -84,25 +84,28 @@ def _top_k_seed(k: int):
     return seed
 
 
-def _top_k_rows(k: int, order: Sequence[str], value: str, pass_cols: Sequence[str], out: str):
+def _top_k_rows(k: int, order: Sequence[str], value: str, pass_cols: Sequence[str]):
     order = list(order)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order, kind="mergesort")
         seed = pdf["_carry"].iloc[0]
-        top = [int(v) for v in seed] if seed is not None else []
-        vals = pdf[value].to_numpy(dtype=np.int64)
-        result = []
+        top = sorted((int(v) for v in seed), reverse=True) if seed is not None else []
+        vals = pdf[value].to_numpy(dtype=np.int64).tolist()
+        low = int(np.iinfo(np.int64).min)
+        cols = [[] for _ in range(k)]
         for v in vals:
             if len(top) < k:
-                top.append(int(v))
+                top.append(v)
                 top.sort(reverse=True)
             elif v > top[-1]:
-                top[-1] = int(v)
+                top[-1] = v
                 top.sort(reverse=True)
-            result.append(list(top))
+            for j in range(k):
+                cols[j].append(top[j] if j < len(top) else low)
         res = pdf[list(pass_cols)].copy()
-        res[out] = result
+        for j in range(k):
+            res[f"_top{j}"] = np.asarray(cols[j], dtype=np.int64)
         return res
     return run
 
@@ -130,7 +133,11 @@ def top_k_so_far(df: DataFrame, keys: Sequence[str], order: Sequence[str], order
     rows = b.join(carry, on=part, how="inner")
     pass_cols = list(dict.fromkeys(list(pass_cols)))
     in_fields = [rows.schema[c] for c in pass_cols]
-    out_schema = T.StructType(in_fields + [T.StructField(out, T.ArrayType(T.IntegerType()))])
+    slot_fields = [T.StructField(f"_top{j}", T.LongType()) for j in range(k)]
+    out_schema = T.StructType(in_fields + slot_fields)
     cols = list(dict.fromkeys(pass_cols + list(order) + [value, "_carry"] + part))
-    return rows.select(*cols).groupBy(*part).applyInPandas(
-        _top_k_rows(k, order, value, pass_cols, out), out_schema)
+    slots = rows.select(*cols).groupBy(*part).applyInPandas(_top_k_rows(k, order, value, pass_cols), out_schema)
+    # Unused slots hold the smallest long; the array keeps only filled ones.
+    empty = F.lit(np.iinfo(np.int64).min)
+    top = F.filter(F.array(*[F.col(f"_top{j}") for j in range(k)]), lambda x: x != empty)
+    return slots.select(*pass_cols, top.cast(f"array<{_type_of(df, value)}>").alias(out))

@@ -130,13 +130,15 @@ def sensor_topic_filter(spark: SparkSession, folder: str) -> DataFrame:
     return kept
 
 
-def changelog(readings: DataFrame, key: str, order: list[str], value: str, id_cols: list[str]) -> DataFrame:
+def changelog(readings: DataFrame, key: str, order: list[str], value: str, id_cols: list[str],
+              width: int | None = None) -> DataFrame:
     """Retract-and-add changes of a running sum per key.
 
     The key's first row adds its sum; each later row retracts the previous sum
     and adds the new one, unless its value is 0 and the sum is unchanged.
+    ``order[0]`` is a timestamp; ``width`` is its bucket width in microseconds.
     """
-    b = sq.bucketed(readings, F.unix_micros(F.col(order[0])))
+    b = sq.bucketed(readings, F.unix_micros(F.col(order[0])), width=width)
     s = sq.scan(b, [key], order, {"_sum": ("sum", F.col(value).cast("long")), "_n": ("count", F.lit(1))})
     changes = F.when(F.col("_n") == 1, F.array(F.struct(F.lit(True).alias("is_add"), F.col("_sum").alias("vc_sum")))) \
         .when(F.col(value) == 0, F.array().cast("array<struct<is_add:boolean,vc_sum:bigint>>")) \
@@ -147,9 +149,13 @@ def changelog(readings: DataFrame, key: str, order: list[str], value: str, id_co
 
 def sensor_json_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """Running level sum per sensor from the JSON topic, as a retract-and-add changelog."""
-    parsed = parse_feed(feed_messages(spark, folder).where(F.col("topic") == feed.JSON_TOPIC)).where("is_valid")
+    raw = feed_messages(spark, folder).where(F.col("topic") == feed.JSON_TOPIC)
+    # Bucket sizes from the raw column: an upper bound on the decoded rows,
+    # so buckets can only come out smaller than the target.
+    width = sq.bucket_width(raw, F.unix_micros(F.col("published_at")))
+    parsed = parse_feed(raw).where("is_valid")
     return changelog(parsed, "sensor_id", ["published_at", "msg_partition", "msg_offset"], "vc",
-                     ["msg_partition", "msg_offset"])
+                     ["msg_partition", "msg_offset"], width=width)
 
 
 def sensor_feed_union(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,51 +20,71 @@ MESSAGE_ID = ["topic", "msg_partition", "msg_offset"]
 _INTEGER = r"^-?[0-9]+$"
 
 
-def csv_reading(value: Column) -> tuple[Column, Column, Column, Column]:
-    """(is_valid, id, ts, vc) of a ``id,ts,vc`` value; fields null when invalid."""
-    parts = F.split(value, ",", -1)
+def _csv_fields(parts: Column) -> tuple[Column, Column, Column, Column]:
+    """(is_valid, id, ts, vc) from the ``id,ts,vc`` fields of a split value."""
     sid, ts_s, vc_s = F.get(parts, 0), F.get(parts, 1), F.get(parts, 2)
     ts, vc = ts_s.try_cast("long"), vc_s.try_cast("int")
-    ok = (value.isNotNull() & (F.size(parts) == 3) & (sid != "")
-          & ts_s.rlike(_INTEGER) & vc_s.rlike(_INTEGER) & ts.isNotNull() & vc.isNotNull())
+    ok = ((F.size(parts) == 3) & (sid != "") & ts_s.rlike(_INTEGER) & vc_s.rlike(_INTEGER)
+          & ts.isNotNull() & vc.isNotNull())
     ok = F.coalesce(ok, F.lit(False))
     return ok, F.when(ok, sid), F.when(ok, ts), F.when(ok, vc)
 
 
-def json_reading(value: Column) -> tuple[Column, Column, Column, Column]:
-    """(is_valid, id, ts, vc) of a JSON object value; fields null when invalid.
-
-    The value is parsed wrapped in brackets and must hold exactly one element,
-    and its text must start with '{' and end with '}', so a valid object
-    followed by more text is rejected like any other malformed value.
-    """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
-
+def _json_fields(value: Column, obj: Column) -> tuple[Column, Column, Column, Column]:
+    """(is_valid, id, ts, vc) from the first element of a bracket-wrapped parse."""
     def kind(path: str) -> Column:
-        return F.schema_of_variant(F.try_variant_get(wrapped, path, "variant"))
+        return F.schema_of_variant(F.try_variant_get(obj, path, "variant"))
 
-    ts = F.try_variant_get(wrapped, "$[0].ts", "bigint")
-    vc = F.try_variant_get(wrapped, "$[0].vc", "int")
-    ok = (value.rlike(r"(?s)^\s*\{.*\}\s*$") & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    ts = F.try_variant_get(obj, "$[0].ts", "bigint")
+    vc = F.try_variant_get(obj, "$[0].vc", "int")
+    ok = (value.rlike(r"(?s)^\s*\{.*\}\s*$") & F.try_variant_get(obj, "$[1]", "variant").isNull()
           & (kind("$[0].id") == "STRING") & (kind("$[0].ts") == "BIGINT") & (kind("$[0].vc") == "BIGINT")
           & ts.isNotNull() & vc.isNotNull())
     ok = F.coalesce(ok, F.lit(False))
-    return ok, F.when(ok, F.try_variant_get(wrapped, "$[0].id", "string")), F.when(ok, ts), F.when(ok, vc)
+    return ok, F.when(ok, F.try_variant_get(obj, "$[0].id", "string")), F.when(ok, ts), F.when(ok, vc)
+
+
+def _wrapped_json(value: Column) -> Column:
+    # Parsed wrapped in brackets: a value must be exactly one element, so an
+    # object followed by more text is rejected like any malformed value.
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+
+
+def csv_reading(value: Column) -> tuple[Column, Column, Column, Column]:
+    """(is_valid, id, ts, vc) of a ``id,ts,vc`` value; fields null when invalid."""
+    return _csv_fields(F.split(value, ",", -1))
+
+
+def json_reading(value: Column) -> tuple[Column, Column, Column, Column]:
+    """(is_valid, id, ts, vc) of a JSON object value; fields null when invalid.
+
+    The value must hold exactly one JSON object, and its text must start with
+    '{' and end with '}'.
+    """
+    return _json_fields(value, _wrapped_json(value))
 
 
 def decode_readings(messages: DataFrame, topic_col: str = "topic", value_col: str = "msg_value") -> DataFrame:
-    """Add ``is_valid``, ``sensor_id``, ``ts`` and ``vc`` decoded by each row's topic format."""
+    """Add ``is_valid``, ``sensor_id``, ``ts`` and ``vc`` decoded by each row's topic format.
+
+    The split CSV fields and the parsed JSON are projected once into their own
+    columns; every check then reads those instead of parsing again.
+    """
     topic, value = F.col(topic_col), F.col(value_col)
-    c_ok, c_id, c_ts, c_vc = csv_reading(value)
-    j_ok, j_id, j_ts, j_vc = json_reading(value)
     is_csv, is_json = topic == CSV_TOPIC, topic == JSON_TOPIC
+    staged = messages.withColumns({
+        "_csv": F.when(is_csv & value.isNotNull(), F.split(value, ",", -1)),
+        "_json": F.when(is_json & value.isNotNull(), _wrapped_json(value)),
+    })
+    c_ok, c_id, c_ts, c_vc = _csv_fields(F.col("_csv"))
+    j_ok, j_id, j_ts, j_vc = _json_fields(value, F.col("_json"))
     ok = F.when(is_csv, c_ok).when(is_json, j_ok).otherwise(F.lit(False))
-    return messages.withColumns({
+    return staged.withColumns({
         "is_valid": ok,
         "sensor_id": F.when(is_csv, c_id).when(is_json, j_id),
         "ts": F.when(is_csv, c_ts).when(is_json, j_ts),
         "vc": F.when(is_csv, c_vc).when(is_json, j_vc),
-    })
+    }).drop("_csv", "_json")
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
