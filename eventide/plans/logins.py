@@ -46,3 +46,19 @@ def failure_bursts(logins: DataFrame, within: int = BURST_SECONDS) -> DataFrame:
 
 def login_failure_bursts(spark: SparkSession, folder: str) -> DataFrame:
     return failure_bursts(read_table(spark, folder, "login_events"))
+
+
+# Per UTC day: failure bursts and the distinct users who had one.
+LOGIN_BURST_USERS_DAILY_SQL = """
+WITH b AS (""" + LOGIN_FAILURE_BURSTS_SQL + """)
+SELECT CAST(floor(first_ts / 86400) * 86400 AS BIGINT) AS day_start, count(*) AS bursts,
+       count(DISTINCT user_id) AS users, max(fails) AS longest
+FROM b GROUP BY 1
+"""
+
+
+def login_burst_users_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day: failure bursts, distinct users with one, and the longest burst."""
+    bursts = login_failure_bursts(spark, folder)
+    return bursts.groupBy((F.col("first_ts") - F.pmod(F.col("first_ts"), F.lit(86400))).alias("day_start")).agg(
+        F.count(F.lit(1)).alias("bursts"), F.countDistinct("user_id").alias("users"), F.max("fails").alias("longest"))

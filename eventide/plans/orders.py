@@ -98,3 +98,29 @@ def reconcile(orders: DataFrame, receipts: DataFrame) -> DataFrame:
 def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Payments reconciled with provider receipts by transaction id."""
     return reconcile(read_table(spark, folder, "order_events"), read_table(spark, folder, "receipts"))
+
+
+# Hourly payment funnel from the judged creations: creations judged, matched,
+# timed out, and seconds from creation to payment among matches.
+ORDER_PAYMENT_KPIS_SQL = """
+WITH judged AS (""" + ORDER_TIMEOUTS_SQL + """)
+SELECT CAST(floor(create_ts / 3600) * 3600 AS BIGINT) AS hour_start,
+       count(*) AS judged,
+       count(*) FILTER (WHERE status = 'matched') AS matched,
+       count(*) FILTER (WHERE status = 'timeout') AS timed_out,
+       avg(pay_ts - create_ts) FILTER (WHERE status = 'matched') AS avg_pay_seconds,
+       max(pay_ts - create_ts) FILTER (WHERE status = 'matched') AS max_pay_seconds
+FROM judged GROUP BY 1
+"""
+
+
+def order_payment_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour of order creation: orders judged, paid in time, timed out, and
+    the mean and longest time to pay among the paid ones."""
+    judged = order_timeouts(spark, folder)
+    matched = F.col("status") == "matched"
+    wait = F.when(matched, F.col("pay_ts") - F.col("create_ts"))
+    return judged.groupBy((F.col("create_ts") - F.pmod(F.col("create_ts"), F.lit(3600))).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("judged"), F.count(F.when(matched, 1)).alias("matched"),
+        F.count(F.when(F.col("status") == "timeout", 1)).alias("timed_out"),
+        F.avg(wait).alias("avg_pay_seconds"), F.max(wait).alias("max_pay_seconds"))

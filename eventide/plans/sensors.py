@@ -601,3 +601,21 @@ def rising_alert_outputs(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 def rising_alert(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts raised when a sensor's level keeps rising for 5 s of arrival time."""
     return rising_alert_outputs(valued(spark, folder))[1]
+
+
+# Per sensor and UTC day of event time: readings with a level, min, max, mean
+# and the share of high readings (60 or more).
+SENSOR_DAILY_LEVELS_SQL = """
+SELECT sensor_id, CAST(floor(ts / 86400000) * 86400000 AS BIGINT) AS day_start, count(*) AS readings,
+       min(vc) AS min_vc, max(vc) AS max_vc, avg(vc) AS avg_vc,
+       avg(CASE WHEN vc >= 60 THEN 1.0 ELSE 0.0 END) AS high_share
+FROM sensor_readings WHERE vc IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def sensor_daily_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily level report per sensor: count, min, max, mean and share of high readings."""
+    df = valued(spark, folder)
+    return df.groupBy("sensor_id", sq.bucket_of(F.col("ts"), 86_400_000).alias("day_start")).agg(
+        F.count(F.lit(1)).alias("readings"), F.min("vc").alias("min_vc"), F.max("vc").alias("max_vc"),
+        F.avg("vc").alias("avg_vc"), F.avg(F.when(F.col("vc") >= 60, 1.0).otherwise(0.0)).alias("high_share"))

@@ -249,3 +249,49 @@ def dedup_stream(readings: DataFrame, delay: str = "2 hours") -> DataFrame:
     """Drop redelivered readings on a stream: copies share ``seq`` and arrival
     time, so state only spans the watermark delay on ``arrived_at``."""
     return readings.withWatermark("arrived_at", delay).dropDuplicates(["seq", "arrived_at"])
+
+
+# ------------------------------------------------------------- event windows
+
+WINDOW_OUT = "sensor_id string, window_start long, window_end long, rows long, vc_sum long"
+
+
+def start_window_counts(spark: SparkSession, landing: str, checkpoint: str, table: str, *,
+                        size: str = "5 seconds", slide: str | None = None, session_gap: str | None = None,
+                        delay: str = "3 seconds", trigger: dict | None = None,
+                        max_files: int | None = None) -> StreamingQuery:
+    """Count and sum readings per sensor in event-time windows on a stream.
+
+    Event time comes from ``ts`` (epoch ms) with a bounded-disorder watermark
+    of ``delay``; each window is written once, when the watermark passes its
+    end (append mode), and its state is then dropped.  Tumbling by default,
+    sliding with ``slide``, session windows with ``session_gap``.  Rows behind
+    the watermark are dropped by Spark.
+    """
+    readings = read_stream_table(spark, landing, "sensor_readings", max_files)
+    timed = readings.withColumn("event_time", F.timestamp_millis("ts")).withWatermark("event_time", delay)
+    if session_gap:
+        window = F.session_window("event_time", session_gap)
+    else:
+        window = F.window("event_time", size, slide) if slide else F.window("event_time", size)
+    counts = timed.groupBy("sensor_id", window.alias("w")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.col("vc").cast("long")).alias("vc_sum"))
+    out = counts.select("sensor_id", F.unix_millis("w.start").alias("window_start"),
+                        F.unix_millis("w.end").alias("window_end"), "rows", "vc_sum")
+    return _start(out, "append", checkpoint, BatchTable(table), trigger, "window_counts")
+
+
+def read_window_counts(spark: SparkSession, table: str) -> DataFrame:
+    return BatchTable(table).read(spark, WINDOW_OUT + ", batch_id long").drop("batch_id")
+
+
+def start_dedup(spark: SparkSession, landing: str, checkpoint: str, table: str, *, delay: str = "2 hours",
+                trigger: dict | None = None, max_files: int | None = None) -> StreamingQuery:
+    """Readings with redelivered copies dropped, on a stream (see ``dedup_stream``)."""
+    readings = read_stream_table(spark, landing, "sensor_readings", max_files)
+    return _start(dedup_stream(readings, delay), "append", checkpoint, BatchTable(table), trigger, "dedup")
+
+
+def read_dedup(spark: SparkSession, table: str) -> DataFrame:
+    schema = "seq long, sensor_id string, ts long, vc int, arrived_at timestamp, batch_id long"
+    return BatchTable(table).read(spark, schema).drop("batch_id")
