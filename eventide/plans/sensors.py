@@ -363,23 +363,25 @@ def window_aggregate(spark: SparkSession, folder: str) -> DataFrame:
     return _arrival_windows(valued(spark, folder), "5 seconds", None, [F.sum(F.col("vc").cast("long")).alias("vc_sum")])
 
 
-def apply_to_windows(df: DataFrame, size: str, fn, name: str) -> DataFrame:
-    """Give ``fn`` the key, the window bounds and all rows of each arrival window.
-
-    ``fn`` maps the ``rows`` array column (structs of the readings) to one
-    result column, evaluated by Spark with higher-order functions, so the
-    per-window logic stays in the JVM.
+def apply_to_windows(df: DataFrame, size: str, fn) -> DataFrame:
+    """Apply ``fn`` to every (sensor, arrival window) and all of its rows.
+
+    ``fn`` returns aggregate column expressions over the window's rows (for
+    example ``F.count``, ``F.max_by`` or ``F.aggregate`` over a bounded
+    buffer); Spark evaluates them with map-side partial aggregation, so a
+    window's rows are never gathered into one array and a busy sensor's window
+    costs no more memory than a quiet one's.  Returns the key, the window
+    bounds and ``fn``'s columns.
     """
-    grouped = windows.time_windows(df, KEY, F.col("arrived_at"), size, None,
-                                   [F.collect_list(F.struct(*df.columns)).alias("rows")])
+    grouped = windows.time_windows(df, KEY, F.col("arrived_at"), size, None, fn())
+    names = [c for c in grouped.columns if c not in ("sensor_id", "window")]
     return grouped.select("sensor_id", F.col("window.start").alias("window_start"),
-                          F.col("window.end").alias("window_end"), fn(F.col("rows")).alias(name))
+                          F.col("window.end").alias("window_end"), *names)
 
 
 def window_apply(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor and 5 s arrival window, a function over all its rows; here the count."""
-    return apply_to_windows(readings(spark, folder), "5 seconds",
-                            lambda rows: F.size(rows).cast("long"), "rows")
+    return apply_to_windows(readings(spark, folder), "5 seconds", lambda: [F.count(F.lit(1)).alias("rows")])
 
 
 # --------------------------------------------------------------- count windows
