@@ -295,3 +295,146 @@ def start_dedup(spark: SparkSession, landing: str, checkpoint: str, table: str,
 def read_dedup(spark: SparkSession, table: str) -> DataFrame:
     schema = "seq long, sensor_id string, ts long, vc int, arrived_at timestamp, batch_id long"
     return BatchTable(table).read(spark, schema).drop("batch_id")
+
+
+# ------------------------------------------------- per-batch fan-out and joins
+
+def _batch_path(base: str, name: str, batch_id: int) -> str:
+    return f"{base.rstrip('/')}/{name}/batch_id={batch_id}"
+
+
+def start_side_outputs(spark: SparkSession, landing: str, checkpoint: str, base: str,
+                       trigger: dict | None = None, max_files: int | None = None) -> StreamingQuery:
+    """Route each reading to 'main' and, by level, 'high' or 'mid', one table per output.
+
+    Each micro-batch is tagged once, persisted, and written to every output's
+    table under its batch id (overwrite), so a replayed batch rewrites rather
+    than duplicates its rows.
+    """
+    from eventide.plans.sensors import route_outputs
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        tagged = route_outputs(batch).persist()
+        try:
+            for name in ("main", "high", "mid"):
+                (tagged.where(F.col("output") == name).drop("output").write.mode("overwrite")
+                 .parquet(_batch_path(base, name, batch_id)))
+        finally:
+            tagged.unpersist()
+
+    readings = read_stream_table(spark, landing, "sensor_readings", max_files)
+    return (readings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+            .trigger(**(trigger or DEFAULT_TRIGGER)).queryName("side_outputs").start())
+
+
+def start_control_join(spark: SparkSession, landing: str, control_path: str, checkpoint: str, table: str,
+                       trigger: dict | None = None, max_files: int | None = None) -> StreamingQuery:
+    """Handle each arriving reading under the latest control switch.
+
+    Every micro-batch re-reads the control table, so updates written there
+    apply from their own timestamp on to all readings processed afterwards.
+    """
+    from eventide.operators.joins import control_asof_join
+    from eventide.sources.tables import SWITCH_UPDATES
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        ctl = spark.read.schema(SWITCH_UPDATES).parquet(control_path)
+        joined = control_asof_join(batch.select("seq", "sensor_id", "ts"), ctl, "ts", "update_id", "switch_value")
+        branch = (F.when(F.col("switch_value") == "1", "logic_1").when(F.col("switch_value") == "2", "logic_2")
+                  .otherwise("default"))
+        joined.select("seq", "sensor_id", "ts", "switch_value", branch.alias("branch")).write.mode("overwrite") \
+            .parquet(_batch_path(table, "rows", batch_id))
+
+    readings = read_stream_table(spark, landing, "sensor_readings", max_files)
+    return (readings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+            .trigger(**(trigger or DEFAULT_TRIGGER)).queryName("control_join").start())
+
+
+def start_topic_filter(spark: SparkSession, landing: str, checkpoint: str, out: str, sensor_id: str,
+                       trigger: dict | None = None, max_files: int | None = None) -> StreamingQuery:
+    """Continuously copy one sensor's valid readings from the CSV topic to an
+    output topic as keyless ``id,ts,vc`` messages (an insert-select over a
+    declared streaming source)."""
+    from eventide.sources.feed import CSV_TOPIC, decode_readings
+
+    msgs = read_stream_table(spark, landing, "feed_messages", max_files)
+    decoded = decode_readings(msgs.where(F.col("topic") == CSV_TOPIC))
+    kept = decoded.where(F.col("is_valid") & (F.col("sensor_id") == F.lit(sensor_id)))
+    records = kept.select(F.lit(None).cast("string").alias("key"),
+                          F.concat_ws(",", "sensor_id", F.col("ts").cast("string"),
+                                      F.col("vc").cast("string")).alias("value"))
+    return (records.writeStream.format("json").option("path", out).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or DEFAULT_TRIGGER)).queryName("topic_filter").start())
+
+
+# --------------------------------------------------------- exact late data
+
+LATE_WINDOW_MS, LATE_DELAY_MS, LATE_ALLOWED_MS = 5000, 3000, 2000
+
+
+def start_lateness_split(spark: SparkSession, landing: str, checkpoint: str, base: str,
+                         trigger: dict | None = None, max_files: int | None = None) -> StreamingQuery:
+    """Per-event lateness on a stream: window counts of on-time and accepted-late
+    readings, and a separate table of dropped readings.
+
+    Spark's own watermark moves only between micro-batches; here each batch
+    reads the greatest event time of all earlier batches (one row per batch in
+    ``<base>/seen``), applies the per-row rule inside the batch in arrival
+    order, and records its own maximum.  Batches must be processed in arrival
+    order, as a file stream replaying an arrival-ordered log is.
+    """
+    from eventide.operators import lateness as late
+    from eventide.operators import sequence as sq
+
+    seen_path = f"{base.rstrip('/')}/seen"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        prior = spark.read.schema("max_ts long, batch_id long").option("basePath", seen_path) \
+            .parquet(f"{seen_path}/batch_id=*") if _exists(spark, seen_path) else None
+        carried = None
+        if prior is not None:
+            carried = prior.where(F.col("batch_id") < batch_id).agg(F.max("max_ts")).first()[0]
+        rows = late.max_before(batch, ["arrived_at", "seq"], F.unix_micros("arrived_at"), "ts", "_m", tie="seq")
+        m = F.greatest(F.col("_m"), F.lit(carried).cast("long")) if carried is not None else F.col("_m")
+        classed = rows.withColumn("class", late.classify(F.col("ts"), m, LATE_WINDOW_MS, LATE_DELAY_MS,
+                                                         LATE_ALLOWED_MS)) \
+            .withColumn("window_start", sq.bucket_of(F.col("ts"), LATE_WINDOW_MS)).persist()
+        try:
+            counts = classed.where(F.col("class") != "dropped").groupBy("sensor_id", "window_start").agg(
+                F.count(F.when(F.col("class") == "on_time", 1)).alias("on_time"),
+                F.count(F.when(F.col("class") == "accepted_late", 1)).alias("accepted_late"))
+            counts.write.mode("overwrite").parquet(_batch_path(base, "counts", batch_id))
+            classed.where(F.col("class") == "dropped").select("seq", "sensor_id", "ts", "vc", "arrived_at",
+                                                              "window_start") \
+                .write.mode("overwrite").parquet(_batch_path(base, "late", batch_id))
+            top = classed.agg(F.max("ts")).first()[0]
+            best = max(x for x in (top, carried) if x is not None) if (top is not None or carried is not None) else None
+            spark.createDataFrame([(best,)], "max_ts long").write.mode("overwrite") \
+                .parquet(f"{seen_path}/batch_id={batch_id}")
+        finally:
+            classed.unpersist()
+
+    readings = read_stream_table(spark, landing, "sensor_readings", max_files)
+    return (readings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+            .trigger(**(trigger or DEFAULT_TRIGGER)).queryName("lateness_split").start())
+
+
+def read_lateness_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Window results summed over batches: on_time, accepted_late and rows per (sensor, window)."""
+    counts = spark.read.schema("sensor_id string, window_start long, on_time long, accepted_late long") \
+        .parquet(f"{base.rstrip('/')}/counts/batch_id=*")
+    return counts.groupBy("sensor_id", "window_start").agg(
+        (F.col("window_start") + LATE_WINDOW_MS).alias("window_end"), F.sum("on_time").alias("on_time"),
+        F.sum("accepted_late").alias("accepted_late"),
+        (F.sum("on_time") + F.sum("accepted_late")).alias("rows"))
+
+
+def read_late_rows(spark: SparkSession, base: str) -> DataFrame:
+    schema = "seq long, sensor_id string, ts long, vc int, arrived_at timestamp, window_start long"
+    return spark.read.schema(schema).parquet(f"{base.rstrip('/')}/late/batch_id=*")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

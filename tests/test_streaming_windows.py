@@ -52,3 +52,59 @@ def test_dedup_stream_drops_copies(spark):
     q.stop()
     got = sorted(r.seq for r in jobs.read_dedup(spark, os.path.join(base, "table")).collect())
     assert got == list(range(10))
+
+
+def _run(q):
+    q.awaitTermination(300)
+    q.stop()
+
+
+def test_lateness_split_across_batches(spark):
+    # Event times 101, 108, 102, 110, 103 s arrive in that order, split over
+    # three micro-batches; the per-row rule must hold across batch edges.
+    base = tempfile.mkdtemp(prefix="stream-late-")
+    landing = os.path.join(base, "landing")
+    times = [101, 108, 102, 110, 103]
+    rows = [(i, "s", t * 1000, 1, BASE + dt.timedelta(seconds=i)) for i, t in enumerate(times)]
+    for part in (rows[:2], rows[2:4], rows[4:]):
+        _land(spark, part, landing)
+    _run(jobs.start_lateness_split(spark, landing, os.path.join(base, "ckpt"), os.path.join(base, "out"),
+                                   max_files=1))
+    counts = sorted(tuple(r) for r in jobs.read_lateness_counts(spark, os.path.join(base, "out")).collect())
+    assert counts == [("s", 100000, 105000, 1, 1, 2), ("s", 105000, 110000, 1, 0, 1),
+                      ("s", 110000, 115000, 1, 0, 1)]
+    assert [r.ts for r in jobs.read_late_rows(spark, os.path.join(base, "out")).collect()] == [103000]
+
+
+def test_side_outputs_and_control_join(spark):
+    base = tempfile.mkdtemp(prefix="stream-fanout-")
+    landing = os.path.join(base, "landing")
+    _land(spark, [(1, "s", 100, 11, BASE), (2, "s", 250, 7, BASE), (3, "s", 50, 3, BASE)], landing)
+    _run(jobs.start_side_outputs(spark, landing, os.path.join(base, "ckpt1"), os.path.join(base, "out"),
+                                 max_files=1))
+    def seqs(name):
+        return sorted(r.seq for r in spark.read.parquet(os.path.join(base, "out", name, "batch_id=*")).collect())
+    assert (seqs("main"), seqs("high"), seqs("mid")) == ([1, 2, 3], [1], [2])
+    ctl = os.path.join(base, "control")
+    spark.createDataFrame([(1, 90, "1"), (2, 200, "2")], "update_id long, ts long, switch_value string") \
+        .write.parquet(ctl)
+    _run(jobs.start_control_join(spark, landing, ctl, os.path.join(base, "ckpt2"), os.path.join(base, "joined"),
+                                 max_files=1))
+    got = sorted((r.seq, r.branch) for r in spark.read.parquet(os.path.join(base, "joined", "rows", "batch_id=*"))
+                 .collect())
+    assert got == [(1, "logic_1"), (2, "logic_2"), (3, "default")]
+
+
+def test_streaming_topic_filter(spark):
+    base = tempfile.mkdtemp(prefix="stream-topic-")
+    landing = os.path.join(base, "landing")
+    # Made-up queue messages: two valid readings of the kept sensor, one of
+    # another sensor and one malformed value.
+    msgs = [("sensor-csv", 0, 1, None, "ws_1,10,5", BASE), ("sensor-csv", 0, 2, None, "ws_2,11,6", BASE),
+            ("sensor-csv", 1, 1, None, "ws_1,12,x", BASE), ("sensor-csv", 1, 2, None, "ws_1,13,7", BASE)]
+    spark.createDataFrame(msgs, "topic string, msg_partition int, msg_offset long, msg_key string, "
+                                "msg_value string, published_at timestamp").write.parquet(landing)
+    _run(jobs.start_topic_filter(spark, landing, os.path.join(base, "ckpt"), os.path.join(base, "topic"), "ws_1"))
+    got = sorted(r.value for r in spark.read.schema("key string, value string").json(os.path.join(base, "topic"))
+                 .collect())
+    assert got == ["ws_1,10,5", "ws_1,13,7"]
