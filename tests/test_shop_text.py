@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from eventide.plans import shop, text
 from tests.oracle import assert_same, duck_rows
