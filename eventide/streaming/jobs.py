@@ -7,9 +7,11 @@ without losing or double-counting input.  ``trigger`` is passed to
 ``writeStream.trigger`` (for example ``{"availableNow": True}`` to process
 what has landed and stop, or ``{"processingTime": "5 seconds"}``).
 
-Stateful jobs use ``applyInPandasWithState``: rows reach the per-key function
-unsorted and possibly in several chunks, so each function sorts what it got
-before walking it.  Event-time timers need the input to arrive in event-time
+Stateful jobs use ``applyInPandasWithState`` over hash buckets of their key:
+one Python call handles every key of a bucket in a micro-batch, and the
+bucket's state holds one entry per key, so the Python cost follows the rows,
+not the number of keys.  Rows arrive unsorted and possibly in several chunks,
+so each function sorts what it got by key and order before walking it.  Event-time timers need the input to arrive in event-time
 order across micro-batches (ties inside one batch), as a log replayed in
 time order does.
 """
@@ -90,48 +92,60 @@ def read_unique_visitors(spark: SparkSession, table: str) -> DataFrame:
 # -------------------------------------------------------------- order timeouts
 
 ORDER_OUT = "order_id long, create_ts long, pay_ts long, status string"
-ORDER_STATE = "pending_ts long"
+ORDER_STATE = "order_ids array<bigint>, pending array<bigint>"
 PAY_WINDOW_S = 900
+STATE_GROUPS = 256
+
+
+def state_group(key: str, groups: int):
+    """Hash bucket of a key: one Python call per bucket and micro-batch instead
+    of one per key.  Each key keeps its own entry in its bucket's state."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(groups))
 
 
 def _judge_orders(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    order_id = key[0]
+    pending = dict(zip(state.get[0], state.get[1])) if state.exists else {}
+    watermark_s = state.getCurrentWatermarkMs() // 1000
     out = []
-    pending = state.get[0] if state.exists else None
-    if state.hasTimedOut:
-        if pending is not None:
-            out.append((order_id, pending, None, "timeout"))
-        state.remove()
-    else:
+    if not state.hasTimedOut:
         rows = _frames(chunks)
-        rows = rows.sort_values(["ts", "event_type", "tx_id"], kind="mergesort") if len(rows) else \
-            pd.DataFrame({"ts": [], "event_type": []})
-        for ts, kind in zip(rows["ts"].tolist(), rows["event_type"].tolist()):
-            if pending is not None:
-                if ts - pending >= PAY_WINDOW_S:
-                    out.append((order_id, pending, None, "timeout"))
-                elif kind == "pay":
-                    out.append((order_id, pending, ts, "matched"))
-                pending = None
-            if kind == "create":
-                pending = ts
-        if pending is None:
-            state.remove()
-        else:
-            state.update((pending,))
-            state.setTimeoutTimestamp((pending + PAY_WINDOW_S) * 1000)
+        if len(rows):
+            rows = rows.sort_values(["order_id", "ts", "event_type", "tx_id"], kind="mergesort")
+            for order_id, ts, kind in zip(rows["order_id"].tolist(), rows["ts"].tolist(),
+                                          rows["event_type"].tolist()):
+                created = pending.pop(order_id, None)
+                if created is not None:
+                    if ts - created >= PAY_WINDOW_S:
+                        out.append((order_id, created, None, "timeout"))
+                    elif kind == "pay":
+                        out.append((order_id, created, ts, "matched"))
+                if kind == "create":
+                    pending[order_id] = ts
+    # Every event before a pending creation's deadline has arrived once the
+    # watermark reaches it: that creation timed out.
+    for order_id, created in list(pending.items()):
+        if created + PAY_WINDOW_S <= watermark_s:
+            out.append((order_id, created, None, "timeout"))
+            del pending[order_id]
+    if pending:
+        state.update((list(pending.keys()), list(pending.values())))
+        state.setTimeoutTimestamp((min(pending.values()) + PAY_WINDOW_S) * 1000)
+    else:
+        state.remove()
     if out:
         yield pd.DataFrame(out, columns=["order_id", "create_ts", "pay_ts", "status"])
 
 
 def start_order_timeouts(spark: SparkSession, landing: str, checkpoint: str, table: str,
-                         trigger: dict | None = None, max_files: int | None = None) -> StreamingQuery:
-    """Order timeouts on the order log as a stream; an event-time timer per pending
-    creation emits its timeout when 15 minutes of event time pass.  Matches and
-    timeouts land in separate folders of the result table (``status=...``)."""
+                         trigger: dict | None = None, max_files: int | None = None,
+                         groups: int = STATE_GROUPS) -> StreamingQuery:
+    """Order timeouts on the order log as a stream; each pending creation keeps an
+    event-time deadline 15 minutes on, and its timeout is emitted once the
+    watermark reaches it.  Matches and timeouts land in separate folders of the
+    result table (``status=...``)."""
     orders = read_stream_table(spark, landing, "order_events", max_files)
     timed = orders.withColumn("event_time", F.timestamp_seconds("ts")).withWatermark("event_time", "0 seconds")
-    judged = timed.groupBy("order_id").applyInPandasWithState(
+    judged = timed.withColumn("_g", state_group("order_id", groups)).groupBy("_g").applyInPandasWithState(
         _judge_orders, ORDER_OUT, ORDER_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     return _start(judged, "append", checkpoint, BatchTable(table, split_by="status"), trigger, "order_timeouts")
 
@@ -143,37 +157,44 @@ def read_order_timeouts(spark: SparkSession, table: str) -> DataFrame:
 # -------------------------------------------------------- payment reconciliation
 
 PAY_OUT = "order_id long, tx_id string, pay_ts long, receipt_ts long, pay_channel string"
-PAY_STATE = "side int, order_id long, ts long, pay_channel string"
+PAY_STATE = ("tx_ids array<string>, sides array<int>, order_ids array<bigint>, ts array<bigint>, "
+             "channels array<string>")
 
 
 def _reconcile(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    tx_id = key[0]
     rows = _frames(chunks)
     if not len(rows):
         return
-    rows = rows.assign(_ch=rows["pay_channel"].fillna("")).assign(_chn=rows["pay_channel"].notna())
-    rows = rows.sort_values(["ts", "side", "order_id", "_chn", "_ch"], kind="mergesort", na_position="first")
-    waiting = state.get if state.exists else None
+    waiting = {}
+    if state.exists:
+        for tx, side, order_id, ts, ch in zip(*state.get):
+            waiting[tx] = (side, order_id, ts, ch)
+    rows = rows.assign(_ch=rows["pay_channel"].fillna(""), _chn=rows["pay_channel"].notna())
+    rows = rows.sort_values(["tx_id", "ts", "side", "order_id", "_chn", "_ch"], kind="mergesort",
+                            na_position="first")
     out = []
-    for side, order_id, ts, ch in zip(rows["side"].tolist(), rows["order_id"].tolist(), rows["ts"].tolist(),
-                                      rows["pay_channel"].tolist()):
-        if waiting is not None and waiting[0] != side:
-            pay, rec = (waiting, (side, order_id, ts, ch)) if side == 1 else ((side, order_id, ts, ch), waiting)
-            out.append((pay[1], tx_id, pay[2], rec[2], rec[3]))
-            waiting = None
+    for tx, side, order_id, ts, ch in zip(rows["tx_id"].tolist(), rows["side"].tolist(), rows["order_id"].tolist(),
+                                          rows["ts"].tolist(), rows["pay_channel"].tolist()):
+        held = waiting.get(tx)
+        if held is not None and held[0] != side:
+            pay, rec = (held, (side, order_id, ts, ch)) if side == 1 else ((side, order_id, ts, ch), held)
+            out.append((pay[1], tx, pay[2], rec[2], rec[3]))
+            del waiting[tx]
         else:
-            waiting = (side, order_id, ts, ch)
-    if waiting is None:
-        state.remove()
+            waiting[tx] = (side, order_id, ts, ch)
+    if waiting:
+        cols = list(zip(*[(tx,) + tuple(None if isinstance(v, float) and pd.isna(v) else v for v in w)
+                          for tx, w in waiting.items()]))
+        state.update(tuple(list(c) for c in cols))
     else:
-        state.update(tuple(None if isinstance(v, float) and pd.isna(v) else v for v in waiting))
+        state.remove()
     if out:
         yield pd.DataFrame(out, columns=["order_id", "tx_id", "pay_ts", "receipt_ts", "pay_channel"])
 
 
 def start_payment_reconciliation(spark: SparkSession, pay_landing: str, receipt_landing: str, checkpoint: str,
-                                 table: str, trigger: dict | None = None,
-                                 max_files: int | None = None) -> StreamingQuery:
+                                 table: str, trigger: dict | None = None, max_files: int | None = None,
+                                 groups: int = STATE_GROUPS) -> StreamingQuery:
     """Reconcile payments and receipts as two live streams; the unmatched row of each
     transaction id waits in keyed state until its partner arrives."""
     pays = read_stream_table(spark, pay_landing, "order_events", max_files)
@@ -182,7 +203,8 @@ def start_payment_reconciliation(spark: SparkSession, pay_landing: str, receipt_
     recs = read_stream_table(spark, receipt_landing, "receipts", max_files)
     recs = recs.where(F.col("tx_id") != "").select(
         "tx_id", F.lit(1).alias("side"), F.lit(None).cast("long").alias("order_id"), "ts", "pay_channel")
-    matched = pays.unionByName(recs).groupBy("tx_id").applyInPandasWithState(
+    both = pays.unionByName(recs).withColumn("_g", state_group("tx_id", groups))
+    matched = both.groupBy("_g").applyInPandasWithState(
         _reconcile, PAY_OUT, PAY_STATE, "append", GroupStateTimeout.NoTimeout)
     return _start(matched, "append", checkpoint, BatchTable(table), trigger, "payment_reconciliation")
 
@@ -194,33 +216,34 @@ def read_payment_reconciliation(spark: SparkSession, table: str) -> DataFrame:
 # --------------------------------------------------------------- login bursts
 
 BURST_OUT = "user_id long, first_ts long, last_ts long, fails int"
-BURST_STATE = "recent string"
+BURST_STATE = "user_ids array<bigint>, recent array<array<bigint>>"
 BURST_S = 2
 
 
 def _bursts(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    user = key[0]
-    if state.hasTimedOut:
-        state.remove()
-        return
-    rows = _frames(chunks)
-    if not len(rows):
-        return
-    rows = rows.assign(_ipn=rows["ip"].notna(), _ip=rows["ip"].fillna(""))
-    rows = rows.sort_values(["ts", "event_type", "_ipn", "_ip"], kind="mergesort")
-    recent = [int(x) for x in state.get[0].split(",") if x] if state.exists else []
+    recent = {u: list(r) for u, r in zip(*state.get)} if state.exists else {}
     out = []
-    for ts, kind in zip(rows["ts"].tolist(), rows["event_type"].tolist()):
-        if kind != "fail":
-            recent = []
-            continue
-        recent = [t for t in recent if ts - t < BURST_S]
-        for i, t in enumerate(recent):
-            out.append((user, t, ts, len(recent) - i + 1))
-        recent.append(ts)
+    if not state.hasTimedOut:
+        rows = _frames(chunks)
+        if len(rows):
+            rows = rows.assign(_ipn=rows["ip"].notna(), _ip=rows["ip"].fillna(""))
+            rows = rows.sort_values(["user_id", "ts", "event_type", "_ipn", "_ip"], kind="mergesort")
+            for user, ts, kind in zip(rows["user_id"].tolist(), rows["ts"].tolist(), rows["event_type"].tolist()):
+                if kind != "fail":
+                    recent.pop(user, None)
+                    continue
+                run = [t for t in recent.get(user, []) if ts - t < BURST_S]
+                for i, t in enumerate(run):
+                    out.append((user, t, ts, len(run) - i + 1))
+                run.append(ts)
+                recent[user] = run
+    # A failure can only join failures less than 2 s before it: once the
+    # watermark is 2 s past a user's last failure, that user's run is over.
+    watermark_s = state.getCurrentWatermarkMs() // 1000
+    recent = {u: r for u, r in recent.items() if r and max(r) + BURST_S > watermark_s}
     if recent:
-        state.update((",".join(str(t) for t in recent),))
-        state.setTimeoutTimestamp((max(recent) + BURST_S) * 1000)
+        state.update((list(recent.keys()), list(recent.values())))
+        state.setTimeoutTimestamp((min(max(r) for r in recent.values()) + BURST_S) * 1000)
     else:
         state.remove()
     if out:
@@ -228,13 +251,14 @@ def _bursts(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> It
 
 
 def start_login_bursts(spark: SparkSession, landing: str, checkpoint: str, table: str,
-                       trigger: dict | None = None, max_files: int | None = None) -> StreamingQuery:
+                       trigger: dict | None = None, max_files: int | None = None,
+                       groups: int = STATE_GROUPS) -> StreamingQuery:
     """Bursts of two or more adjacent failed logins within 2 s on a live login
-    stream.  State keeps only the current run's failures of the last 2 s and is
-    dropped by an event-time timeout once the user goes quiet."""
+    stream.  State keeps only each user's current run of failures of the last
+    2 s and is dropped once the watermark passes it."""
     logins = read_stream_table(spark, landing, "login_events", max_files)
     timed = logins.withColumn("event_time", F.timestamp_seconds("ts")).withWatermark("event_time", "0 seconds")
-    bursts = timed.groupBy("user_id").applyInPandasWithState(
+    bursts = timed.withColumn("_g", state_group("user_id", groups)).groupBy("_g").applyInPandasWithState(
         _bursts, BURST_OUT, BURST_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     return _start(bursts, "append", checkpoint, BatchTable(table), trigger, "login_failure_bursts")
 
