@@ -523,8 +523,11 @@ def sensor_table_sum(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_pipe_delimited(df: DataFrame, path: str) -> None:
-    """Write rows as headerless '|'-delimited text files (null as an empty field)."""
-    df.write.mode("overwrite").option("sep", "|").option("header", "false").option("nullValue", "") \
+    """Write rows as headerless '|'-delimited text files (null as an empty field).
+
+    The folder must not exist yet; nothing already there is replaced.
+    """
+    df.write.mode("errorifexists").option("sep", "|").option("header", "false").option("nullValue", "") \
         .option("emptyValue", "").csv(path)
 
 
@@ -535,7 +538,7 @@ def read_pipe_delimited(spark: SparkSession, path: str, schema) -> DataFrame:
 def sensor_filter_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write one sensor's readings as pipe-delimited files and read them back."""
     rows = readings(spark, folder).where(F.col("sensor_id") == HOT_SENSOR).select("sensor_id", "ts", "vc")
-    path = work_dir(spark, "sensor_filter_export")
+    path = f"{work_dir(spark, 'sensor_filter_export')}/rows"
     export_pipe_delimited(rows, path)
     schema = SENSOR_READINGS.__class__([SENSOR_READINGS[c] for c in ("sensor_id", "ts", "vc")])
     return read_pipe_delimited(spark, path, schema)
@@ -552,8 +555,8 @@ def route_outputs(df: DataFrame) -> DataFrame:
 
 
 def write_outputs(tagged: DataFrame, path: str) -> None:
-    """Write each output to its own table (one folder per output value)."""
-    tagged.write.mode("overwrite").partitionBy("output").parquet(path)
+    """Write each output to its own table (one folder per output value) under a new folder."""
+    tagged.write.mode("errorifexists").partitionBy("output").parquet(path)
 
 
 def sensor_side_outputs(spark: SparkSession, folder: str) -> DataFrame:
