@@ -64,7 +64,8 @@ def runs_within(df: DataFrame, keys: Sequence[str], ts: str, bound: int, cols: S
     ``df`` carries ``_pos``, the rows' consecutive positions within their key.
     With ``group``, a stretch may not cross a change of that column.  Rows are
     bucketed by time with a halo of ``bound``, so each start sees every row it
-    can reach in one window partition.  Returns keys, ``rows`` (array of
+    can reach in one window partition.  A ``width`` equal to ``bound`` keeps
+    partitions small even for a busy key.  Returns keys, ``rows`` (array of
     structs of ``cols`` in order), ``first_ts`` and ``last_ts``.
     """
     keys = list(keys)

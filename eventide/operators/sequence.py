@@ -275,8 +275,8 @@ def pairs_within(left: DataFrame, right: DataFrame, keys: Sequence[str], ts_col:
     ``left`` and ``right`` must have distinct column names apart from
     ``keys``.  Both sides are bucketed by time; a right row also joins the
     previous bucket when it lies within ``bound`` of its bucket start, so only
-    pairs that can satisfy the bound meet, and output size is proportional to
-    the matches.
+    pairs less than two widths apart meet.  Pass ``width`` equal to ``bound``
+    (the smallest allowed) to keep candidates close to the matches.
     """
     lts, rts = f"l_{ts_col}", f"r_{ts_col}"
     width = max(int(width), int(bound))

@@ -39,8 +39,7 @@ def failure_bursts(logins: DataFrame, within: int = BURST_SECONDS) -> DataFrame:
     b = sq.positions(sq.bucketed(rows, F.col("ts")), KEY, LOGIN_ORDER)
     runs = sq.scan(b, KEY, ["_pos"], {"_run": ("sum", (F.col("event_type") != FAIL).cast("long"))})
     fails = runs.where(F.col("event_type") == FAIL).drop(sq.BUCKET)
-    width = sq.bucket_width(rows, F.col("ts"), min_width=within)
-    out = patterns.runs_within(fails, KEY, "ts", within, [], min_len=2, group="_run", width=width)
+    out = patterns.runs_within(fails, KEY, "ts", within, [], min_len=2, group="_run", width=within)
     return out.select("user_id", "first_ts", "last_ts", F.size("rows").alias("fails"))
 
 

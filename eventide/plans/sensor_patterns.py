@@ -288,8 +288,10 @@ def pattern_times_range(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _minute_width(spark: SparkSession, folder: str) -> int:
-    """Time-bucket width for one-minute bounds, sized from the readings."""
-    return sq.bucket_width(valued(spark, folder), F.col("ts"), min_width=MINUTE_MS)
+    """Time-bucket width for one-minute bounds: the bound itself, so candidate
+    pairs and stretches only ever meet rows less than two minutes apart, and a
+    busy sensor is cut into minute-long pieces."""
+    return MINUTE_MS
 
 
 def _stretches(rows: DataFrame, min_len: int, width: int, group: str | None = None) -> DataFrame:
