@@ -462,3 +462,83 @@ def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+# ------------------------------------------------------------ changelog
+
+CHANGE_OUT = "sensor_id string, msg_partition int, msg_offset long, is_add boolean, vc_sum long"
+CHANGE_STATE = "sensor_ids array<string>, sums array<bigint>"
+
+
+def _changes(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    rows = _frames(chunks)
+    if not len(rows):
+        return
+    sums = dict(zip(*state.get)) if state.exists else {}
+    rows = rows.sort_values(["sensor_id", "published_at", "msg_partition", "msg_offset"], kind="mergesort")
+    out = []
+    for sid, part, off, vc in zip(rows["sensor_id"].tolist(), rows["msg_partition"].tolist(),
+                                  rows["msg_offset"].tolist(), rows["vc"].tolist()):
+        before = sums.get(sid)
+        after = (before or 0) + int(vc)
+        if before is None:
+            out.append((sid, part, off, True, after))
+        elif vc != 0:
+            out.append((sid, part, off, False, before))
+            out.append((sid, part, off, True, after))
+        sums[sid] = after
+    state.update((list(sums.keys()), list(sums.values())))
+    if out:
+        yield pd.DataFrame(out, columns=["sensor_id", "msg_partition", "msg_offset", "is_add", "vc_sum"])
+
+
+def start_json_changelog(spark: SparkSession, landing: str, checkpoint: str, table: str, *,
+                         dedup_delay: str = "1 hour", trigger: dict | None = None, max_files: int | None = None,
+                         groups: int = STATE_GROUPS) -> StreamingQuery:
+    """Running level sum per sensor from the JSON topic as a retract-and-add changelog.
+
+    Redelivered messages are dropped in state bounded by a watermark on the
+    broker time; each sensor's running sum lives in keyed state.  Messages must
+    arrive in broker-time order across micro-batches.
+    """
+    from eventide.sources.feed import JSON_TOPIC, MESSAGE_ID, decode_readings
+
+    msgs = read_stream_table(spark, landing, "feed_messages", max_files)
+    msgs = msgs.where(F.col("topic") == JSON_TOPIC).withWatermark("published_at", dedup_delay) \
+        .dropDuplicates(MESSAGE_ID + ["published_at"])
+    valid = decode_readings(msgs).where("is_valid").select("sensor_id", "published_at", "msg_partition",
+                                                           "msg_offset", "vc")
+    changes = valid.withColumn("_g", state_group("sensor_id", groups)).groupBy("_g").applyInPandasWithState(
+        _changes, CHANGE_OUT, CHANGE_STATE, "append", GroupStateTimeout.NoTimeout)
+    return _start(changes, "append", checkpoint, BatchTable(table), trigger, "json_changelog")
+
+
+def read_json_changelog(spark: SparkSession, table: str) -> DataFrame:
+    return BatchTable(table).read(spark, CHANGE_OUT + ", batch_id long").drop("batch_id")
+
+
+# --------------------------------------------------------------- timers
+
+TIMER_OUT = "sensor_id string, fire_ts long, registrations long"
+
+
+def start_event_timers(spark: SparkSession, landing: str, checkpoint: str, table: str, *,
+                       delay_ms: int = 5000, trigger: dict | None = None,
+                       max_files: int | None = None) -> StreamingQuery:
+    """Every reading registers an event-time timer ``delay_ms`` after its ``ts``;
+    equal (sensor, time) timers are one, and each fires once the stream's event
+    time reaches it, with the number of readings that registered it.
+
+    Grouping by the fire time under a watermark delayed by ``delay_ms`` emits a
+    timer exactly when the greatest event time seen reaches it (append mode).
+    """
+    readings = read_stream_table(spark, landing, "sensor_readings", max_files)
+    timers = readings.withColumn("fire_time", F.timestamp_millis(F.col("ts") + delay_ms)) \
+        .withWatermark("fire_time", f"{delay_ms} milliseconds")
+    fired = timers.groupBy("sensor_id", "fire_time").agg(F.count(F.lit(1)).alias("registrations"))
+    out = fired.select("sensor_id", F.unix_millis("fire_time").alias("fire_ts"), "registrations")
+    return _start(out, "append", checkpoint, BatchTable(table), trigger, "event_timers")
+
+
+def read_event_timers(spark: SparkSession, table: str) -> DataFrame:
+    return BatchTable(table).read(spark, TIMER_OUT + ", batch_id long").drop("batch_id")
