@@ -542,3 +542,64 @@ def start_event_timers(spark: SparkSession, landing: str, checkpoint: str, table
 
 def read_event_timers(spark: SparkSession, table: str) -> DataFrame:
     return BatchTable(table).read(spark, TIMER_OUT + ", batch_id long").drop("batch_id")
+
+
+# ---------------------------------------------------------------- alerts
+
+ALERT_OUT = "sensor_id string, alert_us long, armed_seq long"
+ALERT_STATE = "sensor_ids array<string>, last array<int>, deadline array<bigint>, armed array<bigint>"
+RISE_DELAY_US = 5_000_000
+
+
+def _rising(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    st = {sid: [last, dl, armed] for sid, last, dl, armed in zip(*state.get)} if state.exists else {}
+    out = []
+    if not state.hasTimedOut:
+        rows = _frames(chunks)
+        if len(rows):
+            t_us = pd.to_datetime(rows["arrived_at"], utc=True).astype("int64") // 1000
+            rows = rows.assign(_t=t_us).sort_values(["sensor_id", "_t", "seq"], kind="mergesort")
+            for sid, t, seq, vc in zip(rows["sensor_id"].tolist(), rows["_t"].tolist(), rows["seq"].tolist(),
+                                       rows["vc"].tolist()):
+                s = st.setdefault(sid, [None, None, None])
+                if s[1] is not None and s[1] <= t:
+                    out.append((sid, s[1], s[2]))
+                    s[1] = s[2] = None
+                if s[0] is None or vc > s[0]:
+                    if s[1] is None:
+                        s[1], s[2] = t + RISE_DELAY_US, seq
+                else:
+                    s[1] = s[2] = None
+                s[0] = vc
+    # Deadlines the arrival clock has reached fire even without a further row.
+    clock_us = state.getCurrentWatermarkMs() * 1000
+    for sid, s in st.items():
+        if s[1] is not None and s[1] <= clock_us:
+            out.append((sid, s[1], s[2]))
+            s[1] = s[2] = None
+    state.update((list(st.keys()), [s[0] for s in st.values()], [s[1] for s in st.values()],
+                  [s[2] for s in st.values()]))
+    pending = [s[1] for s in st.values() if s[1] is not None]
+    if pending:
+        state.setTimeoutTimestamp(-(-min(pending) // 1000))
+    if out:
+        yield pd.DataFrame(out, columns=["sensor_id", "alert_us", "armed_seq"])
+
+
+def start_rising_alerts(spark: SparkSession, landing: str, checkpoint: str, table: str, *,
+                        trigger: dict | None = None, max_files: int | None = None,
+                        groups: int = STATE_GROUPS) -> StreamingQuery:
+    """Rising-level alerts on a stream, timed by arrival: a rise arms a 5 s
+    deadline unless one is armed, an equal or lower level disarms it, and an
+    armed deadline fires once the arrival clock (a zero-delay watermark on
+    ``arrived_at``) reaches it, with or without a further reading."""
+    readings = read_stream_table(spark, landing, "sensor_readings", max_files).where(F.col("vc").isNotNull())
+    timed = readings.withWatermark("arrived_at", "0 seconds")
+    alerts = timed.withColumn("_g", state_group("sensor_id", groups)).groupBy("_g").applyInPandasWithState(
+        _rising, ALERT_OUT, ALERT_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    return _start(alerts, "append", checkpoint, BatchTable(table), trigger, "rising_alerts")
+
+
+def read_rising_alerts(spark: SparkSession, table: str) -> DataFrame:
+    rows = BatchTable(table).read(spark, ALERT_OUT + ", batch_id long")
+    return rows.select("sensor_id", F.timestamp_micros("alert_us").alias("alert_at"), "armed_seq")
