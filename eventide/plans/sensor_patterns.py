@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from eventide.operators import patterns
 from eventide.operators import sequence as sq
 from eventide.plans.sensors import valued
+from eventide.session import materialize
 
 KEY = ["sensor_id"]
 EVENT_ORDER = ["ts", "arrived_at", "seq"]
@@ -241,7 +242,7 @@ def pattern_followed_by(spark: SparkSession, folder: str) -> DataFrame:
 def pattern_followed_by_any(spark: SparkSession, folder: str) -> DataFrame:
     """Non-deterministic relaxed contiguity: a Low reading with every later High
     reading less than one minute after it."""
-    s = sequenced(spark, folder)
+    s = materialize(sequenced(spark, folder).where(_low() | _high()))
     lows = s.where(_low()).select("sensor_id", *[F.col(c).alias(f"l_{c}") for c in ("seq", "ts", "_pos")])
     highs = s.where(_high()).select("sensor_id", *[F.col(c).alias(f"r_{c}") for c in ("seq", "ts", "_pos")])
     width = _minute_width(spark, folder)
@@ -313,7 +314,7 @@ def pattern_consecutive(spark: SparkSession, folder: str) -> DataFrame:
 
 def pattern_combinations(spark: SparkSession, folder: str) -> DataFrame:
     """Every ordered pair of High readings of a sensor less than a minute apart."""
-    h = high_sequence(spark, folder)
+    h = materialize(high_sequence(spark, folder))
     left = h.select("sensor_id", *[F.col(c).alias(f"l_{c}") for c in ("seq", "ts", "_pos")])
     right = h.select("sensor_id", *[F.col(c).alias(f"r_{c}") for c in ("seq", "ts", "_pos")])
     width = _minute_width(spark, folder)

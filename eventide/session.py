@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -65,3 +65,16 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     if local.startswith("/"):
         os.makedirs(local, exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once under the checkpoint folder and continue from the copy.
+
+    Used where one intermediate result feeds several branches: it is computed
+    once, and its lineage is cut, so losing an executor later does not replay
+    the shuffles that built it.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint(eager=True)
