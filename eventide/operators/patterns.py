@@ -92,3 +92,99 @@ def runs_within(df: DataFrame, keys: Sequence[str], ts: str, bound: int, cols: S
         single = df.select(*keys, F.array(own).alias("rows"), F.col(ts).alias("first_ts"), F.col(ts).alias("last_ts"))
         out = out.unionByName(single)
     return out
+
+
+# ----------------------------------------------------------------------------
+# Pattern shapes with arbitrary step conditions.  ``df`` carries the bucket
+# column (see ``sequence.bucketed``) bucketing the first order column; every
+# function returns the key columns plus ``a`` (array of structs of ``cols``
+# for the first step) and, for two-step shapes, ``b``.
+
+def _rows(cols: Sequence[str]) -> Column:
+    return F.struct(*[F.col(c) for c in cols])
+
+
+def single(df: DataFrame, keys: Sequence[str], cond: Column, cols: Sequence[str]) -> DataFrame:
+    """``begin(a).where(cond)``: every matching row alone."""
+    return df.where(cond).select(*keys, F.array(_rows(cols)).alias("a"))
+
+
+def strict_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], a: Column, b: Column,
+                cols: Sequence[str], *, ts: str | None = None, within: int | None = None) -> DataFrame:
+    """``a`` immediately followed by ``b`` (the very next row), optionally with
+    ``b.ts - a.ts < within``."""
+    cols = list(dict.fromkeys(list(cols) + ([ts] if ts else [])))
+    nb = sq.neighbors(df.withColumn("_b_ok", b), keys, order, cols + ["_b_ok"], nxt=1)
+    ok = a & F.coalesce(F.col("next_1._b_ok"), F.lit(False))
+    if within is not None:
+        ok = ok & (F.col(f"next_1.{ts}") - F.col(ts) < within)
+    nxt = F.struct(*[F.col(f"next_1.{c}").alias(c) for c in cols])
+    return nb.where(ok).select(*keys, F.array(_rows(cols)).alias("a"), F.array(nxt).alias("b"))
+
+
+def not_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], a: Column, b: Column,
+             cols: Sequence[str]) -> DataFrame:
+    """``a`` whose next row exists and does not satisfy ``b``."""
+    nb = sq.neighbors(df.withColumn("_b_ok", b), keys, order, ["_b_ok"], nxt=1)
+    ok = a & F.col("next_1").isNotNull() & ~F.coalesce(F.col("next_1._b_ok"), F.lit(False))
+    return nb.where(ok).select(*keys, F.array(_rows(cols)).alias("a"))
+
+
+def followed_by(df: DataFrame, keys: Sequence[str], order: Sequence[str], a: Column, b: Column,
+                cols: Sequence[str]) -> DataFrame:
+    """``a`` with the first later row satisfying ``b``, skipping other rows."""
+    pos = sq.positions(df, keys, order)
+    first_b = sq.scan(pos, keys, ["_pos"], {"_nb": ("first", F.when(b, _rows(cols)))},
+                      following=True, inclusive=False)
+    return first_b.where(a & F.col("_nb").isNotNull()).select(
+        *keys, F.array(_rows(cols)).alias("a"), F.array("_nb").alias("b"))
+
+
+def followed_by_any(df: DataFrame, keys: Sequence[str], order: Sequence[str], ts: str, a: Column, b: Column,
+                    cols: Sequence[str], within: int) -> DataFrame:
+    """``a`` with every later row satisfying ``b`` less than ``within`` after it."""
+    cols = list(dict.fromkeys(list(cols) + [ts]))
+    pos = sq.positions(df, keys, order).withColumn("_a_ok", a).withColumn("_b_ok", b)
+    left = pos.where("_a_ok").select(*keys, F.col("_pos").alias("l_pos"), F.col(ts).alias(f"l_{ts}"),
+                                     _rows(cols).alias("l_row"))
+    right = pos.where("_b_ok").select(*keys, F.col("_pos").alias("r_pos"), F.col(ts).alias(f"r_{ts}"),
+                                      _rows(cols).alias("r_row"))
+    pairs = sq.pairs_within(left, right, keys, ts, within, within, after=F.col("r_pos") > F.col("l_pos"))
+    return pairs.select(*keys, F.array("l_row").alias("a"), F.array("r_row").alias("b"))
+
+
+def times(df: DataFrame, keys: Sequence[str], order: Sequence[str], cond: Column, cols: Sequence[str],
+          lo: int, hi: int, *, consecutive: bool = False) -> DataFrame:
+    """Every run of ``lo`` to ``hi`` rows satisfying ``cond``; other rows are
+    skipped between them unless ``consecutive``, which requires adjacent rows."""
+    if consecutive:
+        nb = sq.neighbors(df.withColumn("_ok", cond), keys, order, list(cols) + ["_ok"], nxt=hi - 1)
+        out = []
+        for n in range(lo, hi + 1):
+            steps = [F.col(f"next_{j}") for j in range(1, n)]
+            ok = F.col("_ok")
+            for s in steps:
+                ok = ok & F.coalesce(s.getField("_ok"), F.lit(False))
+            rows = F.array(_rows(cols), *[F.struct(*[s.getField(c).alias(c) for c in cols]) for s in steps])
+            out.append(nb.where(ok).select(*keys, rows.alias("a")))
+    else:
+        nb = sq.neighbors(df.where(cond), keys, order, list(cols), nxt=hi - 1)
+        out = []
+        for n in range(lo, hi + 1):
+            steps = [F.col(f"next_{j}") for j in range(1, n)]
+            present = F.lit(True)
+            for s in steps:
+                present = present & s.isNotNull()
+            out.append(nb.where(present).select(*keys, F.array(_rows(cols), *steps).alias("a")))
+    res = out[0]
+    for o in out[1:]:
+        res = res.unionByName(o)
+    return res
+
+
+def combinations(df: DataFrame, keys: Sequence[str], order: Sequence[str], ts: str, cond: Column,
+                 cols: Sequence[str], within: int) -> DataFrame:
+    """Every ordered pair of rows satisfying ``cond`` less than ``within`` apart,
+    other rows skipped (``times(2).allowCombinations()``)."""
+    return followed_by_any(df, keys, order, ts, cond, cond, cols, within).select(
+        *keys, F.concat("a", "b").alias("a"))
