@@ -188,3 +188,57 @@ def combinations(df: DataFrame, keys: Sequence[str], order: Sequence[str], ts: s
     other rows skipped (``times(2).allowCombinations()``)."""
     return followed_by_any(df, keys, order, ts, cond, cond, cols, within).select(
         *keys, F.concat("a", "b").alias("a"))
+
+
+def until(df: DataFrame, keys: Sequence[str], order: Sequence[str], ts: str, cond: Column, stop: Column,
+          cols: Sequence[str], lo: int, within: int) -> DataFrame:
+    """Runs of at least ``lo`` rows satisfying ``cond`` (others skipped) that
+    do not cross a ``stop`` row, spanning less than ``within``.  Stop rows
+    belong to no match."""
+    pos = sq.positions(df.withColumn("_stop", stop), keys, order)
+    seg = sq.scan(pos, keys, ["_pos"], {"_seg": ("sum", F.col("_stop").cast("long"))})
+    eligible = seg.where(cond & ~F.col("_stop")).withColumnRenamed("_pos", "_fpos").drop(sq.BUCKET)
+    eligible = sq.positions(sq.add_buckets(eligible, F.col(ts), within), keys, ["_fpos"])
+    runs = runs_within(eligible.drop(sq.BUCKET), keys, ts, within, list(cols), min_len=lo, group="_seg",
+                       width=within)
+    return runs.select(*keys, F.transform("rows", lambda r: F.struct(*[r[c].alias(c) for c in cols])).alias("a"))
+
+
+def optional_then(df: DataFrame, keys: Sequence[str], order: Sequence[str], a: Column, n: int, b: Column,
+                  cols: Sequence[str]) -> DataFrame:
+    """``a.times(n).optional()`` then directly ``b``: ``n`` rows satisfying ``a``
+    (others skipped) whose last is immediately followed by a ``b`` row; and,
+    without the optional step, every ``b`` row alone (``a`` empty)."""
+    pos = sq.neighbors(df.withColumn("_b_ok", b), keys, order, list(cols) + ["_b_ok"], nxt=1)
+    pos = pos.withColumnRenamed("next_1", "_after").withColumnRenamed("_pos", "_fpos")
+    picked = pos.where(a).select(*keys, *cols, "_after", "_fpos", sq.BUCKET)
+    steps = sq.neighbors(picked, keys, ["_fpos"], list(cols) + ["_after"], nxt=n - 1)
+    last = F.col(f"next_{n - 1}") if n > 1 else F.struct(*[F.col(c) for c in cols], F.col("_after").alias("_after"))
+    ok = F.coalesce(last.getField("_after").getField("_b_ok"), F.lit(False))
+    a_rows = F.array(_rows(cols), *[F.struct(*[F.col(f"next_{j}.{c}").alias(c) for c in cols]) for j in range(1, n)])
+    b_row = F.struct(*[last.getField("_after").getField(c).alias(c) for c in cols])
+    with_step = steps.where(ok).select(*keys, a_rows.alias("a"), F.array(b_row).alias("b"))
+    alone = df.where(b).select(*keys, F.array().cast(with_step.schema["a"].dataType).alias("a"),
+                               F.array(_rows(cols)).alias("b"))
+    return with_step.unionByName(alone)
+
+
+def pair_twice(df: DataFrame, keys: Sequence[str], order: Sequence[str], a: Column, b: Column,
+               cols: Sequence[str]) -> DataFrame:
+    """The group ``(a, directly b)`` twice: the second pair starts at the first
+    ``a`` row after the first pair's ``b`` row, and its very next row must be
+    ``b``.  Returns ``a`` (both ``a`` rows) and ``b`` (both ``b`` rows)."""
+    base = sq.neighbors(df.withColumn("_a_ok", a).withColumn("_b_ok", b), keys, order, list(cols) + ["_b_ok"],
+                        nxt=1).withColumnRenamed("next_1", "_n1")
+    is_pair = F.col("_a_ok") & F.coalesce(F.col("_n1._b_ok"), F.lit(False))
+    start = F.when(F.col("_a_ok"), F.struct(_rows(cols).alias("r"), F.col("_n1").alias("n"), is_pair.alias("ok")))
+    nxt_a = sq.scan(base, keys, ["_pos"], {"_na": ("first", start)}, following=True, inclusive=False)
+    # The first a row after the b row is the one the b row's scan found.
+    second = sq.neighbors(nxt_a.withColumnRenamed("_pos", "_fpos"), keys, ["_fpos"], ["_na"], nxt=1)
+    p2 = F.col("next_1._na")
+    hit = second.where(is_pair & F.coalesce(p2.getField("ok"), F.lit(False)))
+    def strip(s: Column) -> Column:
+        return F.struct(*[s.getField(c).alias(c) for c in cols])
+
+    return hit.select(*keys, F.array(_rows(cols), p2.getField("r")).alias("a"),
+                      F.array(strip(F.col("_n1")), strip(p2.getField("n"))).alias("b"))

@@ -144,3 +144,21 @@ def test_table_sum_changelog(table_rows):
     for r in sorted(adds, key=lambda r: r.line):
         final[r.sensor_id] = r.vc_sum
     assert final == {"s1": 120, "s2": 90}
+
+
+def test_until_optional_group(sensor_rows):
+    stop = F.col("vc") >= 40
+    got = lines(patterns.until(sensor_rows, K, ORDER, "ts", s1(), stop, COLS, 2, 1_000_000))
+    assert got == [(1, 2)]
+    opt = sorted((tuple(x.line for x in r.a), tuple(x.line for x in r.b))
+                 for r in patterns.optional_then(sensor_rows, K, ORDER, s1(), 2, F.col("id") == "s2", COLS).collect())
+    assert opt == [((), (3,)), ((), (5,)), ((1, 2), (3,)), ((2, 4), (5,))]
+    assert pairs(patterns.pair_twice(sensor_rows, K, ORDER, s1(), F.col("id") == "s2", COLS)) == [((2, 4), (3, 5))]
+
+
+def test_timeouts(sensor_rows):
+    out = patterns.next_outcomes(sensor_rows, K, ORDER, "ts", s1(), F.col("id") == "s2", 2, ["line"])
+    got = sorted((r.a.line, r.b.line if r.b else None, r.status) for r in out.collect())
+    # s1 at 2 s is followed by s2 at 3 s (matched); s1 at 4 s by s2 at 5 s;
+    # s1 at 6 s has no next row (timeout); s1 at 1 s is followed by s1 (dropped).
+    assert got == [(2, 3, "matched"), (4, 5, "matched"), (6, None, "timeout")]
