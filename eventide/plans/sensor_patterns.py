@@ -4,10 +4,11 @@ Readings with a level are ordered per sensor by (ts, arrived_at, seq); exact
 copies are separate adjacent rows.  High is ``vc >= 60`` and Low ``vc < 30``.
 Every overlapping match is returned, with the seqs of each step's rows.
 
-All shapes compose three skew-safe primitives: positions and next-row
-lookups (``sequence.neighbors``), forward "first later match" scans
-(``sequence.scan``) and time-bounded stretches (``patterns.runs_within``),
-so a sensor with a large share of the readings is spread over many tasks.
+Each job is a generic pattern shape from ``eventide.operators.patterns`` with
+High/Low step conditions.  The shapes compose skew-safe primitives --
+positions and next-row lookups, forward "first later match" scans and
+time-bounded stretches -- so a sensor with a large share of the readings is
+spread over many tasks.
 """
 
 from __future__ import annotations
@@ -192,144 +193,106 @@ def _low() -> Column:
     return F.col("vc") < LOW
 
 
-def sequenced(spark: SparkSession, folder: str, nxt: int = 0) -> DataFrame:
-    """Readings with a level, bucketed by event time, with positions and
-    ``next_1..next_k`` (seq, ts, vc) structs."""
-    b = sq.bucketed(valued(spark, folder).select("seq", "sensor_id", "ts", "vc", "arrived_at"), F.col("ts"))
-    return sq.neighbors(b, KEY, EVENT_ORDER, ["seq", "ts", "vc"], nxt=nxt)
+COLS = ["seq", "ts"]
 
 
-def _one_step(rows: DataFrame) -> DataFrame:
-    return rows.select("sensor_id", F.array("seq").alias("a_seqs"), F.col("ts").alias("first_ts"),
-                       F.col("ts").alias("last_ts"))
+def readings_by_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings with a level, bucketed by event time for the sequence operators."""
+    return sq.bucketed(valued(spark, folder).select("seq", "sensor_id", "ts", "vc", "arrived_at"), F.col("ts"))
 
 
-def _two_steps(rows: DataFrame, b: Column) -> DataFrame:
-    return rows.select("sensor_id", F.array("seq").alias("a_seqs"), F.array(b.getField("seq")).alias("b_seqs"),
-                       F.col("ts").alias("first_ts"), b.getField("ts").alias("last_ts"))
+def _matches(df: DataFrame, two_steps: bool = True) -> DataFrame:
+    """Format pattern output: seqs per step and the times of the first and last row."""
+    rows = F.concat("a", "b") if two_steps else F.col("a")
+    cols = [F.col("sensor_id"), F.transform("a", lambda x: x["seq"]).alias("a_seqs")]
+    if two_steps:
+        cols.append(F.transform("b", lambda x: x["seq"]).alias("b_seqs"))
+    return df.select(*cols, F.element_at(rows, 1)["ts"].alias("first_ts"),
+                     F.element_at(rows, -1)["ts"].alias("last_ts"))
 
 
 def pattern_single(spark: SparkSession, folder: str) -> DataFrame:
     """Single step: every High reading is a match."""
-    return _one_step(valued(spark, folder).where(_high()))
+    return _matches(patterns.single(valued(spark, folder), KEY, _high(), COLS), two_steps=False)
 
 
 def pattern_conditions(spark: SparkSession, folder: str) -> DataFrame:
     """Single step whose condition combines and/or: (60 <= vc < 90) or vc < 10."""
-    return _one_step(valued(spark, folder).where(((F.col("vc") >= 60) & (F.col("vc") < 90)) | (F.col("vc") < 10)))
+    cond = ((F.col("vc") >= 60) & (F.col("vc") < 90)) | (F.col("vc") < 10)
+    return _matches(patterns.single(valued(spark, folder), KEY, cond, COLS), two_steps=False)
 
 
 def pattern_next(spark: SparkSession, folder: str) -> DataFrame:
     """Strict contiguity: a Low reading immediately followed by a High one."""
-    s = sequenced(spark, folder, nxt=1)
-    return _two_steps(s.where(_low() & (F.col("next_1.vc") >= HIGH)), F.col("next_1"))
+    return _matches(patterns.strict_next(readings_by_time(spark, folder), KEY, EVENT_ORDER, _low(), _high(), COLS))
 
 
 def pattern_not_next(spark: SparkSession, folder: str) -> DataFrame:
     """Negated next: a High reading whose existing next reading is not High."""
-    s = sequenced(spark, folder, nxt=1)
-    return _one_step(s.where(_high() & F.col("next_1").isNotNull() & (F.col("next_1.vc") < HIGH)))
+    out = patterns.not_next(readings_by_time(spark, folder), KEY, EVENT_ORDER, _high(), _high(), COLS)
+    return _matches(out, two_steps=False)
 
 
 def pattern_followed_by(spark: SparkSession, folder: str) -> DataFrame:
     """Relaxed contiguity: a Low reading and the first later High reading."""
-    s = sequenced(spark, folder)
-    nh = sq.scan(s, KEY, ["_pos"], {"_nh": ("first", F.when(_high(), F.struct("seq", "ts")))},
-                 following=True, inclusive=False)
-    return _two_steps(nh.where(_low() & F.col("_nh").isNotNull()), F.col("_nh"))
+    return _matches(patterns.followed_by(readings_by_time(spark, folder), KEY, EVENT_ORDER, _low(), _high(), COLS))
 
 
 def pattern_followed_by_any(spark: SparkSession, folder: str) -> DataFrame:
     """Non-deterministic relaxed contiguity: a Low reading with every later High
     reading less than one minute after it."""
-    s = materialize(sequenced(spark, folder).where(_low() | _high()))
-    lows = s.where(_low()).select("sensor_id", *[F.col(c).alias(f"l_{c}") for c in ("seq", "ts", "_pos")])
-    highs = s.where(_high()).select("sensor_id", *[F.col(c).alias(f"r_{c}") for c in ("seq", "ts", "_pos")])
-    width = _minute_width(spark, folder)
-    pairs = sq.pairs_within(lows, highs, KEY, "ts", MINUTE_MS, width, after=F.col("r__pos") > F.col("l__pos"))
-    return pairs.select("sensor_id", F.array("l_seq").alias("a_seqs"), F.array("r_seq").alias("b_seqs"),
-                        F.col("l_ts").alias("first_ts"), F.col("r_ts").alias("last_ts"))
-
-
-def high_sequence(spark: SparkSession, folder: str, nxt: int = 0, extra_next: int = 0) -> DataFrame:
-    """High readings only, with positions among High readings and ``next_j``
-    High structs; with ``extra_next`` each High row also carries ``after``, the
-    reading directly after it in the full sequence.
-
-    High rows are ordered by their position in the full sequence, so exact
-    copies keep the order in which ``after`` was taken.
-    """
-    s = sequenced(spark, folder, nxt=extra_next).withColumnRenamed("_pos", "_fpos")
-    cols = ["seq", "ts", "vc"]
-    if extra_next:
-        s = s.withColumn("after", F.col("next_1"))
-        cols.append("after")
-    h = s.where(_high()).select("seq", "sensor_id", "ts", "vc", "arrived_at", "_fpos", sq.BUCKET,
-                                *(["after"] if extra_next else []))
-    return sq.neighbors(h, KEY, ["_fpos"], cols, nxt=nxt)
+    df = materialize(readings_by_time(spark, folder).where(_low() | _high()))
+    return _matches(patterns.followed_by_any(df, KEY, EVENT_ORDER, "ts", _low(), _high(), COLS, MINUTE_MS))
 
 
 def pattern_times(spark: SparkSession, folder: str) -> DataFrame:
     """Exactly two successive High readings, skipping others between them."""
-    h = high_sequence(spark, folder, nxt=1).where(F.col("next_1").isNotNull())
-    return h.select("sensor_id", F.array("seq", "next_1.seq").alias("a_seqs"), F.col("ts").alias("first_ts"),
-                    F.col("next_1.ts").alias("last_ts"))
+    out = patterns.times(readings_by_time(spark, folder), KEY, EVENT_ORDER, _high(), COLS, 2, 2)
+    return _matches(out, two_steps=False)
 
 
 def pattern_times_range(spark: SparkSession, folder: str) -> DataFrame:
     """Every run of two to four successive High readings."""
-    h = high_sequence(spark, folder, nxt=3)
-    outs = []
-    for n in (2, 3, 4):
-        last = F.col(f"next_{n - 1}")
-        seqs = F.array("seq", *[F.col(f"next_{j}.seq") for j in range(1, n)])
-        outs.append(h.where(last.isNotNull()).select("sensor_id", seqs.alias("a_seqs"), F.col("ts").alias("first_ts"),
-                                                     last.getField("ts").alias("last_ts")))
-    return outs[0].unionByName(outs[1]).unionByName(outs[2])
-
-
-def _minute_width(spark: SparkSession, folder: str) -> int:
-    """Time-bucket width for one-minute bounds: the bound itself, so candidate
-    pairs and stretches only ever meet rows less than two minutes apart, and a
-    busy sensor is cut into minute-long pieces."""
-    return MINUTE_MS
-
-
-def _stretches(rows: DataFrame, min_len: int, width: int, group: str | None = None) -> DataFrame:
-    out = patterns.runs_within(rows, KEY, "ts", MINUTE_MS, ["seq"], min_len=min_len, group=group, width=width)
-    return out.select("sensor_id", F.transform("rows", lambda x: x["seq"]).alias("a_seqs"), "first_ts", "last_ts")
+    out = patterns.times(readings_by_time(spark, folder), KEY, EVENT_ORDER, _high(), COLS, 2, 4)
+    return _matches(out, two_steps=False)
 
 
 def pattern_times_or_more(spark: SparkSession, folder: str) -> DataFrame:
     """Every run of at least three successive High readings spanning less than a minute."""
-    return _stretches(high_sequence(spark, folder), 3, _minute_width(spark, folder))
+    highs = sq.positions(readings_by_time(spark, folder).where(_high()), KEY, EVENT_ORDER).drop(sq.BUCKET)
+    out = patterns.runs_within(highs, KEY, "ts", MINUTE_MS, ["seq"], min_len=3, width=MINUTE_MS)
+    return out.select("sensor_id", F.transform("rows", lambda x: x["seq"]).alias("a_seqs"), "first_ts", "last_ts")
 
 
 def pattern_consecutive(spark: SparkSession, folder: str) -> DataFrame:
     """Two High readings that are adjacent rows."""
-    s = sequenced(spark, folder, nxt=1).where(_high() & (F.col("next_1.vc") >= HIGH))
-    return s.select("sensor_id", F.array("seq", "next_1.seq").alias("a_seqs"), F.col("ts").alias("first_ts"),
-                    F.col("next_1.ts").alias("last_ts"))
+    out = patterns.times(readings_by_time(spark, folder), KEY, EVENT_ORDER, _high(), COLS, 2, 2, consecutive=True)
+    return _matches(out, two_steps=False)
 
 
 def pattern_combinations(spark: SparkSession, folder: str) -> DataFrame:
     """Every ordered pair of High readings of a sensor less than a minute apart."""
-    h = materialize(high_sequence(spark, folder))
-    left = h.select("sensor_id", *[F.col(c).alias(f"l_{c}") for c in ("seq", "ts", "_pos")])
-    right = h.select("sensor_id", *[F.col(c).alias(f"r_{c}") for c in ("seq", "ts", "_pos")])
-    width = _minute_width(spark, folder)
-    pairs = sq.pairs_within(left, right, KEY, "ts", MINUTE_MS, width, after=F.col("r__pos") > F.col("l__pos"))
-    return pairs.select("sensor_id", F.array("l_seq", "r_seq").alias("a_seqs"), F.col("l_ts").alias("first_ts"),
-                        F.col("r_ts").alias("last_ts"))
+    df = materialize(readings_by_time(spark, folder).where(_high()))
+    out = patterns.combinations(df, KEY, EVENT_ORDER, "ts", _high(), COLS, MINUTE_MS)
+    return _matches(out, two_steps=False)
 
 
 def pattern_until(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of at least two High readings within a minute that stop before a reading of 120 or more."""
-    s = sequenced(spark, folder)
-    seg = sq.scan(s, KEY, ["_pos"], {"_seg": ("sum", (F.col("vc") >= STOP).cast("long"))})
-    eligible = seg.where(_high() & (F.col("vc") < STOP)).select(
-        "seq", "sensor_id", "ts", "vc", "arrived_at", "_seg", sq.BUCKET, F.col("_pos").alias("_fpos"))
-    return _stretches(sq.positions(eligible, KEY, ["_fpos"]), 2, _minute_width(spark, folder), group="_seg")
+    out = patterns.until(readings_by_time(spark, folder), KEY, EVENT_ORDER, "ts", _high(), F.col("vc") >= STOP,
+                         COLS, 2, MINUTE_MS)
+    return _matches(out, two_steps=False)
+
+
+def high_sequence(spark: SparkSession, folder: str, nxt: int = 0) -> DataFrame:
+    """High readings with ``next_j`` High structs; each High row also carries
+    ``after``, the reading directly after it in the full sequence.  High rows
+    keep their full-sequence order, so exact copies keep the order in which
+    ``after`` was taken."""
+    s = sq.neighbors(readings_by_time(spark, folder), KEY, EVENT_ORDER, ["seq", "ts", "vc"], nxt=1)
+    s = s.withColumnRenamed("_pos", "_fpos").withColumnRenamed("next_1", "after")
+    h = s.where(_high()).select("seq", "sensor_id", "ts", "vc", "arrived_at", "_fpos", sq.BUCKET, "after")
+    return sq.neighbors(h, KEY, ["_fpos"], ["seq", "ts", "vc", "after"], nxt=nxt)
 
 
 def pattern_greedy(spark: SparkSession, folder: str) -> DataFrame:
@@ -338,7 +301,7 @@ def pattern_greedy(spark: SparkSession, folder: str) -> DataFrame:
     A two-reading loop whose next reading is itself High is dropped: the
     greedy loop takes that reading instead.
     """
-    h = high_sequence(spark, folder, nxt=2, extra_next=1)
+    h = high_sequence(spark, folder, nxt=2)
 
     def round_after(c: Column) -> Column:
         return (c.getField("vc") % 10) == 0
@@ -357,39 +320,25 @@ def pattern_greedy(spark: SparkSession, folder: str) -> DataFrame:
 
 def pattern_optional(spark: SparkSession, folder: str) -> DataFrame:
     """Optional two High readings, then directly a Low one; both forms are emitted."""
-    h = high_sequence(spark, folder, nxt=1, extra_next=1)
-    b = F.col("next_1.after")
-    with_step = h.where(F.col("next_1").isNotNull() & (b.getField("vc") < LOW)).select(
-        "sensor_id", F.array("seq", "next_1.seq").alias("a_seqs"), F.array(b.getField("seq")).alias("b_seqs"),
-        F.col("ts").alias("first_ts"), b.getField("ts").alias("last_ts"))
-    lows = valued(spark, folder).where(_low()).select(
-        "sensor_id", F.array().cast("array<bigint>").alias("a_seqs"), F.array("seq").alias("b_seqs"),
-        F.col("ts").alias("first_ts"), F.col("ts").alias("last_ts"))
-    return with_step.unionByName(lows)
+    out = patterns.optional_then(readings_by_time(spark, folder), KEY, EVENT_ORDER, _high(), 2, _low(), COLS)
+    return _matches(out)
 
 
 def pattern_group(spark: SparkSession, folder: str) -> DataFrame:
     """(Low, directly High) twice: the second pair starts at the first Low after the first pair."""
-    s = sequenced(spark, folder, nxt=1)
-    pair = _low() & (F.col("next_1.vc") >= HIGH)
-    s = s.withColumn("_pair", F.when(_low(), F.struct("seq", "ts", F.col("next_1").alias("n"), pair.alias("ok"))))
-    nl = sq.scan(s, KEY, ["_pos"], {"_nl": ("first", F.col("_pair"))}, following=True, inclusive=False)
-    m = nl.where(pair & F.coalesce(F.col("_nl.ok"), F.lit(False)))
-    return m.select("sensor_id", F.array("seq", "_nl.seq").alias("a_seqs"),
-                    F.array("next_1.seq", "_nl.n.seq").alias("b_seqs"), F.col("ts").alias("first_ts"),
-                    F.col("_nl.n.ts").alias("last_ts"))
+    return _matches(patterns.pair_twice(readings_by_time(spark, folder), KEY, EVENT_ORDER, _low(), _high(), COLS))
 
 
 def pattern_within(spark: SparkSession, folder: str) -> DataFrame:
     """A Low reading directly followed by a High one less than 2 s later."""
-    s = sequenced(spark, folder, nxt=1)
-    ok = _low() & (F.col("next_1.vc") >= HIGH) & (F.col("next_1.ts") - F.col("ts") < 2000)
-    return _two_steps(s.where(ok), F.col("next_1"))
+    out = patterns.strict_next(readings_by_time(spark, folder), KEY, EVENT_ORDER, _low(), _high(), COLS,
+                               ts="ts", within=2000)
+    return _matches(out)
 
 
 def pattern_timeouts(spark: SparkSession, folder: str) -> DataFrame:
     """Low then directly High within 2 s, also reporting attempts that time out."""
-    b = sq.bucketed(valued(spark, folder).select("seq", "sensor_id", "ts", "vc", "arrived_at"), F.col("ts"))
-    res = patterns.next_outcomes(b, KEY, EVENT_ORDER, "ts", _low(), _high(), 2000, ["seq", "ts"])
+    res = patterns.next_outcomes(readings_by_time(spark, folder), KEY, EVENT_ORDER, "ts", _low(), _high(), 2000,
+                                 ["seq", "ts"])
     return res.select("sensor_id", F.col("a.seq").alias("a_seq"), F.col("a.ts").alias("a_ts"),
                       F.col("b.seq").alias("b_seq"), "status")
