@@ -161,42 +161,58 @@ PAY_STATE = ("tx_ids array<string>, sides array<int>, order_ids array<bigint>, t
              "channels array<string>")
 
 
-def _reconcile(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = _frames(chunks)
-    if not len(rows):
-        return
-    waiting = {}
-    if state.exists:
-        for tx, side, order_id, ts, ch in zip(*state.get):
-            waiting[tx] = (side, order_id, ts, ch)
-    rows = rows.assign(_ch=rows["pay_channel"].fillna(""), _chn=rows["pay_channel"].notna())
-    rows = rows.sort_values(["tx_id", "ts", "side", "order_id", "_chn", "_ch"], kind="mergesort",
-                            na_position="first")
-    out = []
-    for tx, side, order_id, ts, ch in zip(rows["tx_id"].tolist(), rows["side"].tolist(), rows["order_id"].tolist(),
-                                          rows["ts"].tolist(), rows["pay_channel"].tolist()):
-        held = waiting.get(tx)
-        if held is not None and held[0] != side:
-            pay, rec = (held, (side, order_id, ts, ch)) if side == 1 else ((side, order_id, ts, ch), held)
-            out.append((pay[1], tx, pay[2], rec[2], rec[3]))
-            del waiting[tx]
+def _reconciler(max_wait_s: int | None):
+    def run(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        waiting = {}
+        if state.exists:
+            for tx, side, order_id, ts, ch in zip(*state.get):
+                waiting[tx] = (side, order_id, ts, ch)
+        out = []
+        rows = _frames(chunks) if not state.hasTimedOut else pd.DataFrame()
+        if len(rows):
+            rows = rows.assign(_ch=rows["pay_channel"].fillna(""), _chn=rows["pay_channel"].notna())
+            rows = rows.sort_values(["tx_id", "ts", "side", "order_id", "_chn", "_ch"], kind="mergesort",
+                                    na_position="first")
+            for tx, side, order_id, ts, ch in zip(rows["tx_id"].tolist(), rows["side"].tolist(),
+                                                  rows["order_id"].tolist(), rows["ts"].tolist(),
+                                                  rows["pay_channel"].tolist()):
+                held = waiting.get(tx)
+                if held is not None and max_wait_s is not None and ts - held[2] > max_wait_s:
+                    held = None
+                if held is not None and held[0] != side:
+                    pay, rec = (held, (side, order_id, ts, ch)) if side == 1 else ((side, order_id, ts, ch), held)
+                    out.append((pay[1], tx, pay[2], rec[2], rec[3]))
+                    del waiting[tx]
+                else:
+                    waiting[tx] = (side, order_id, ts, ch)
+        if max_wait_s is not None:
+            # Rows that waited longer than the bound can no longer match.
+            clock_s = state.getCurrentWatermarkMs() // 1000
+            waiting = {tx: w for tx, w in waiting.items() if w[2] + max_wait_s >= clock_s}
+        if waiting:
+            cols = list(zip(*[(tx,) + tuple(None if isinstance(v, float) and pd.isna(v) else v for v in w)
+                              for tx, w in waiting.items()]))
+            state.update(tuple(list(c) for c in cols))
+            if max_wait_s is not None:
+                state.setTimeoutTimestamp((min(w[2] for w in waiting.values()) + max_wait_s + 1) * 1000)
         else:
-            waiting[tx] = (side, order_id, ts, ch)
-    if waiting:
-        cols = list(zip(*[(tx,) + tuple(None if isinstance(v, float) and pd.isna(v) else v for v in w)
-                          for tx, w in waiting.items()]))
-        state.update(tuple(list(c) for c in cols))
-    else:
-        state.remove()
-    if out:
-        yield pd.DataFrame(out, columns=["order_id", "tx_id", "pay_ts", "receipt_ts", "pay_channel"])
+            state.remove()
+        if out:
+            yield pd.DataFrame(out, columns=["order_id", "tx_id", "pay_ts", "receipt_ts", "pay_channel"])
+    return run
 
 
 def start_payment_reconciliation(spark: SparkSession, pay_landing: str, receipt_landing: str, checkpoint: str,
                                  table: str, trigger: dict | None = None, max_files: int | None = None,
-                                 groups: int = STATE_GROUPS) -> StreamingQuery:
+                                 groups: int = STATE_GROUPS, max_wait_s: int | None = None) -> StreamingQuery:
     """Reconcile payments and receipts as two live streams; the unmatched row of each
-    transaction id waits in keyed state until its partner arrives."""
+    transaction id waits in keyed state until its partner arrives.
+
+    With ``max_wait_s`` a waiting row only matches a partner at most that many
+    seconds later, in either direction (a receipt may precede its payment),
+    and is dropped from state once event time has passed that bound; without
+    it rows wait forever, as the batch job assumes.
+    """
     pays = read_stream_table(spark, pay_landing, "order_events", max_files)
     pays = pays.where((F.col("event_type") == "pay") & (F.col("tx_id") != "")).select(
         "tx_id", F.lit(0).alias("side"), "order_id", "ts", F.lit(None).cast("string").alias("pay_channel"))
@@ -204,8 +220,12 @@ def start_payment_reconciliation(spark: SparkSession, pay_landing: str, receipt_
     recs = recs.where(F.col("tx_id") != "").select(
         "tx_id", F.lit(1).alias("side"), F.lit(None).cast("long").alias("order_id"), "ts", "pay_channel")
     both = pays.unionByName(recs).withColumn("_g", state_group("tx_id", groups))
-    matched = both.groupBy("_g").applyInPandasWithState(
-        _reconcile, PAY_OUT, PAY_STATE, "append", GroupStateTimeout.NoTimeout)
+    timeout = GroupStateTimeout.NoTimeout
+    if max_wait_s is not None:
+        both = both.withColumn("event_time", F.timestamp_seconds("ts")).withWatermark("event_time", "0 seconds")
+        timeout = GroupStateTimeout.EventTimeTimeout
+    matched = both.groupBy("_g").applyInPandasWithState(_reconciler(max_wait_s), PAY_OUT, PAY_STATE, "append",
+                                                        timeout)
     return _start(matched, "append", checkpoint, BatchTable(table), trigger, "payment_reconciliation")
 
 

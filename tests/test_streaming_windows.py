@@ -108,3 +108,19 @@ def test_streaming_topic_filter(spark):
     got = sorted(r.value for r in spark.read.schema("key string, value string").json(os.path.join(base, "topic"))
                  .collect())
     assert got == ["ws_1,10,5", "ws_1,13,7"]
+
+
+def test_reconciliation_wait_bound(spark):
+    base = tempfile.mkdtemp(prefix="stream-pay-")
+    pays, recs = os.path.join(base, "pays"), os.path.join(base, "recs")
+    # Made-up payments and receipts: t1 matches 10 s apart; t2's receipt comes
+    # 5000 s after its payment, past a 1000 s bound.
+    spark.createDataFrame([(1, "pay", "t1", 100), (2, "pay", "t2", 100)],
+                          "order_id long, event_type string, tx_id string, ts long").write.parquet(pays)
+    spark.createDataFrame([("t1", "card", 110), ("t2", "card", 5100)],
+                          "tx_id string, pay_channel string, ts long").write.parquet(recs)
+    for bound, want in ((None, [(1, "t1"), (2, "t2")]), (1000, [(1, "t1")])):
+        out = os.path.join(base, f"out-{bound}")
+        _run(jobs.start_payment_reconciliation(spark, pays, recs, os.path.join(base, f"ckpt-{bound}"), out,
+                                               max_wait_s=bound))
+        assert sorted((r.order_id, r.tx_id) for r in jobs.read_payment_reconciliation(spark, out).collect()) == want
