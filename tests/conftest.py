@@ -9,7 +9,7 @@ from eventide.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     folder = tempfile.mkdtemp(prefix="eventide-test-")
-    session = build_session("local[4]", app="eventide-tests", partitions=8,
+    session = build_session("local[8]", app="eventide-tests", partitions=8,
                             extra={"spark.checkpoint.dir": folder})
     session.sparkContext.setLogLevel("ERROR")
     yield session
