@@ -28,6 +28,12 @@ from pyspark.sql import functions as F
 
 
 class RowWriter(Protocol):
+    """A sink client: ``write`` gets one row as a dict; ``close`` ends the task.
+
+    A writer may also define ``write_batch(batch: pyarrow.RecordBatch)``; it
+    then receives whole Arrow batches instead of single rows.
+    """
+
     def write(self, row: dict) -> None: ...
 
     def close(self) -> None: ...
@@ -54,6 +60,13 @@ class FolderClient:
     def write(self, row: dict) -> None:
         self.fh.write(json.dumps(row, default=str) + "\n")
 
+    def write_batch(self, batch: pa.RecordBatch) -> None:
+        # Object columns keep nullable integers exact (no float conversion).
+        frame = batch.to_pandas(integer_object_nulls=True)
+        if len(frame):
+            text = frame.to_json(orient="records", lines=True, date_format="iso")
+            self.fh.write(text if text.endswith("\n") else text + "\n")
+
     def fail(self) -> None:
         self.ok = False
 
@@ -82,8 +95,13 @@ def write_rows(df: DataFrame, factory: WriterFactory) -> int:
         ctx = TaskContext.get()
         writer = factory(ctx.partitionId() if ctx else 0, ctx.attemptNumber() if ctx else 0)
         n = 0
+        batched = hasattr(writer, "write_batch")
         try:
             for batch in batches:
+                if batched:
+                    writer.write_batch(batch)
+                    n += batch.num_rows
+                    continue
                 for row in batch.to_pylist():
                     writer.write(row)
                     n += 1
