@@ -30,6 +30,8 @@ BUCKET = "_bucket"
 OWN = "_own"
 DEFAULT_TARGET_ROWS = 2_000_000
 DEFAULT_MAX_BUCKETS = 1 << 20
+SMALL_INPUT_BYTES = 32 << 20
+ONE_BUCKET = 1 << 62
 
 AggSpec = tuple[str, Column]
 
@@ -40,8 +42,13 @@ def bucket_width(df: DataFrame, order_num: Column, *, target_rows: int = DEFAULT
 
     One small aggregate (count, min, max of the order column) sizes the
     buckets; the width never drops below ``min_width`` and never yields more
-    than ``max_buckets`` buckets over the observed range.
+    than ``max_buckets`` buckets over the observed range.  When the planner's
+    size estimate of ``df`` is under ``SMALL_INPUT_BYTES`` the whole range is
+    one bucket and no job runs.  The width only shapes the partitioning; any
+    width gives the same results.
     """
+    if _estimated_bytes(df) <= SMALL_INPUT_BYTES:
+        return max(ONE_BUCKET, int(min_width))
     row = df.agg(F.count(F.lit(1)).alias("n"), F.min(order_num).alias("lo"),
                  F.max(order_num).alias("hi")).first()
     n, lo, hi = row["n"], row["lo"], row["hi"]
@@ -53,6 +60,14 @@ def bucket_width(df: DataFrame, order_num: Column, *, target_rows: int = DEFAULT
     return int(width)
 
 
+def _estimated_bytes(df: DataFrame) -> float:
+    """Catalyst's size estimate of ``df`` (an upper bound for file scans), or inf."""
+    try:
+        return float(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return float("inf")
+
+
 def bucket_of(order_num: Column, width: int) -> Column:
     """Start of the order bucket holding ``order_num`` (exact integer floor)."""
     w = F.lit(int(width)).cast("long")
