@@ -3,8 +3,8 @@
 These are the batch forms of keyed stateful stream operators (value, list,
 reducing, aggregating and map state).  Built-in aggregates run as window
 frames inside the skew-safe bucketed scan; the running top-k, which has no
-built-in frame aggregate, keeps a k-element buffer per (key, bucket) in an
-Arrow-batched pandas function seeded with the buckets before it.
+built-in frame aggregate, is a vectorized prefix scan over sorted Arrow
+batches (``mapInPandas``), seeded with the buckets before it.
 """
 
 from __future__ import annotations
@@ -71,42 +71,115 @@ def _type_of(df: DataFrame, col: str) -> str:
     return df.schema[col].dataType.simpleString()
 
 
-def _top_k_seed(k: int):
-    def seed(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(sq.BUCKET)
-        carried, top = [], []
-        for vals in pdf["_top"]:
-            carried.append(list(top))
-            top = sorted(list(top) + [int(v) for v in vals], reverse=True)[:k]
-        out = pdf.drop(columns=["_top"]).copy()
-        out["_carry"] = carried
-        return out
-    return seed
-
-
-def _top_k_rows(k: int, order: Sequence[str], value: str, pass_cols: Sequence[str]):
-    order = list(order)
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="mergesort")
-        seed = pdf["_carry"].iloc[0]
-        top = sorted((int(v) for v in seed), reverse=True) if seed is not None else []
-        vals = pdf[value].to_numpy(dtype=np.int64).tolist()
-        low = int(np.iinfo(np.int64).min)
-        cols = [[] for _ in range(k)]
-        for v in vals:
-            if len(top) < k:
-                top.append(v)
-                top.sort(reverse=True)
-            elif v > top[-1]:
-                top[-1] = v
-                top.sort(reverse=True)
+_LOW = np.iinfo(np.int64).min
+
+
+def segmented_top_k(init: np.ndarray, segments: np.ndarray, k: int) -> np.ndarray:
+    """Running k largest per segment: row i holds the k largest values among
+    ``init`` rows of its segment up to and including i, descending, padded
+    with the smallest int64.  ``init`` has k columns (one value and padding,
+    or a partial top-k); rows of a segment are contiguous.
+
+    Keeping the k largest is associative, so this is a prefix scan: after step
+    s each row merges the row 2**s before it when both lie in one segment --
+    log2(n) vectorized merges and no per-row Python.
+    """
+    cur = init.copy()
+    n = len(cur)
+    shift = 1
+    while shift < n:
+        earlier = np.full((n, k), _LOW, dtype=np.int64)
+        same = segments[shift:] == segments[:-shift]
+        tail = earlier[shift:]
+        tail[same] = cur[:-shift][same]
+        merged = np.concatenate([cur, earlier], axis=1)
+        merged.sort(axis=1)
+        cur = merged[:, : -k - 1: -1]
+        shift *= 2
+    return np.ascontiguousarray(cur)
+
+
+def running_top_k(values: np.ndarray, k: int, seed: Sequence[int] = ()) -> np.ndarray:
+    """The k largest of ``seed`` and ``values[:i + 1]`` for every row i (one segment)."""
+    init = np.full((len(values), k), _LOW, dtype=np.int64)
+    init[:, 0] = values
+    cur = segmented_top_k(init, np.zeros(len(values), dtype=np.int64), k)
+    if len(seed):
+        top = sorted((int(v) for v in seed), reverse=True)[:k]
+        carry = np.array(top + [_LOW] * (k - len(top)), dtype=np.int64)
+        merged = np.concatenate([cur, np.broadcast_to(carry, cur.shape)], axis=1)
+        merged.sort(axis=1)
+        cur = merged[:, : -k - 1: -1]
+    return cur
+
+
+def _segment_ids(pdf: pd.DataFrame, cols: Sequence[str]) -> np.ndarray:
+    change = np.zeros(len(pdf), dtype=bool)
+    if len(pdf):
+        change[0] = True
+    for c in cols:
+        v = pdf[c].to_numpy()
+        change[1:] |= v[1:] != v[:-1]
+    return np.cumsum(change)
+
+
+def _merge_seed(cur: np.ndarray, seeds: np.ndarray, k: int) -> np.ndarray:
+    merged = np.concatenate([cur, seeds], axis=1)
+    merged.sort(axis=1)
+    return np.ascontiguousarray(merged[:, : -k - 1: -1])
+
+
+def _scan_partitions(part: Sequence[str], k: int, value: str | None, seed_col: str | None,
+                     exclusive: bool, out_cols: Sequence[str]):
+    """A mapInPandas function over rows sorted by ``part`` and order inside each
+    partition: the running top-k per ``part`` segment, continued across Arrow
+    batch edges.  ``value`` is one value per row, or None when the rows carry a
+    ``_top`` array (partial top-k per row); ``seed_col`` holds per-row seeds to
+    merge in; ``exclusive`` leaves each row's own value out."""
+    part = list(part)
+
+    def run(batches):
+        last_key, last_top = None, None
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            n = len(pdf)
+            init = np.full((n, k), _LOW, dtype=np.int64)
+            if value is not None:
+                init[:, 0] = pdf[value].to_numpy(dtype=np.int64)
+            else:
+                for i, arr in enumerate(pdf["_top"].tolist()):
+                    vals = sorted((int(v) for v in arr), reverse=True)[:k]
+                    init[i, : len(vals)] = vals
+            seg = _segment_ids(pdf, part)
+            first_key = tuple(pdf[c].iloc[0] for c in part)
+            cur = segmented_top_k(init, seg, k)
+            if exclusive:
+                prev = np.full((n, k), _LOW, dtype=np.int64)
+                same = seg[1:] == seg[:-1]
+                tail = prev[1:]
+                tail[same] = cur[:-1][same]
+                cur = prev
+            seeds = np.full((n, k), _LOW, dtype=np.int64)
+            if seed_col is not None:
+                for i, arr in enumerate(pdf[seed_col].tolist()):
+                    if arr is not None and len(arr):
+                        vals = sorted((int(v) for v in arr), reverse=True)[:k]
+                        seeds[i, : len(vals)] = vals
+            if last_key == first_key and last_top is not None:
+                # The segment continues from the previous batch, whose last
+                # row already holds everything before it, seed included.
+                seeds[seg == seg[0]] = last_top
+            cur = _merge_seed(cur, seeds, k)
+            tail_top = cur[-1]
+            if exclusive:
+                # The next batch's rows come after this batch's last row too.
+                tail_top = _merge_seed(cur[-1:], init[-1:], k)[0]
+            last_key, last_top = tuple(pdf[c].iloc[-1] for c in part), tail_top
+            res = pdf[list(out_cols)].copy()
             for j in range(k):
-                cols[j].append(top[j] if j < len(top) else low)
-        res = pdf[list(pass_cols)].copy()
-        for j in range(k):
-            res[f"_top{j}"] = np.asarray(cols[j], dtype=np.int64)
-        return res
+                res[f"_top{j}"] = cur[:, j]
+            yield res
     return run
 
 
@@ -116,9 +189,12 @@ def top_k_so_far(df: DataFrame, keys: Sequence[str], order: Sequence[str], order
     """Per row, the ``k`` largest ``value``s of its key so far, descending, repeats kept.
 
     The k largest of each (key, bucket) come from a row-number limit, which
-    Spark applies before the shuffle; a per-key pass over that small table
-    gives each bucket the k largest values before it, and each (key, bucket)
-    is then walked once with a k-element buffer.
+    Spark applies before the shuffle.  A pass over that small table, sorted by
+    key and bucket, gives each bucket the k largest values of the buckets
+    before it; the rows, partitioned by (key, bucket) and sorted, are then
+    scanned once with ``segmented_top_k``.  Both passes stream Arrow batches
+    through ``mapInPandas``, so memory is bounded by the batch size, not by a
+    key's rows.
     """
     keys = list(keys)
     part = keys + [sq.BUCKET]
@@ -126,18 +202,20 @@ def top_k_so_far(df: DataFrame, keys: Sequence[str], order: Sequence[str], order
     wtop = Window.partitionBy(*part).orderBy(F.col(value).desc())
     bucket_top = (b.select(*part, value).withColumn("_r", F.row_number().over(wtop))
                   .where(F.col("_r") <= k).groupBy(*part).agg(F.collect_list(value).alias("_top")))
-    key_schema = [f for f in b.select(*part).schema.fields]
-    carry_schema = T.StructType(key_schema + [T.StructField("_carry", T.ArrayType(T.LongType()))])
-    carry = bucket_top.groupBy(*keys).applyInPandas(_top_k_seed(k), carry_schema) if keys else \
-        bucket_top.groupBy(F.lit(0).alias("_all")).applyInPandas(_top_k_seed(k), carry_schema)
+    key_fields = list(b.select(*part).schema.fields)
+    slot_fields = [T.StructField(f"_top{j}", T.LongType()) for j in range(k)]
+    carry_sorted = (bucket_top.repartition(*[F.col(c) for c in keys]) if keys else bucket_top.coalesce(1)) \
+        .sortWithinPartitions(*part)
+    carry_slots = carry_sorted.mapInPandas(
+        _scan_partitions(keys, k, None, None, True, part), T.StructType(key_fields + slot_fields))
+    carry = carry_slots.select(*part, F.filter(F.array(*[F.col(f"_top{j}") for j in range(k)]),
+                                               lambda x: x != F.lit(_LOW)).alias("_carry"))
     rows = b.join(carry, on=part, how="inner")
     pass_cols = list(dict.fromkeys(list(pass_cols)))
-    in_fields = [rows.schema[c] for c in pass_cols]
-    slot_fields = [T.StructField(f"_top{j}", T.LongType()) for j in range(k)]
-    out_schema = T.StructType(in_fields + slot_fields)
+    out_schema = T.StructType([rows.schema[c] for c in pass_cols] + slot_fields)
     cols = list(dict.fromkeys(pass_cols + list(order) + [value, "_carry"] + part))
-    slots = rows.select(*cols).groupBy(*part).applyInPandas(_top_k_rows(k, order, value, pass_cols), out_schema)
+    ordered = rows.select(*cols).repartition(*[F.col(c) for c in part]).sortWithinPartitions(*part, *order)
+    slots = ordered.mapInPandas(_scan_partitions(part, k, value, "_carry", False, pass_cols), out_schema)
     # Unused slots hold the smallest long; the array keeps only filled ones.
-    empty = F.lit(np.iinfo(np.int64).min)
-    top = F.filter(F.array(*[F.col(f"_top{j}") for j in range(k)]), lambda x: x != empty)
+    top = F.filter(F.array(*[F.col(f"_top{j}") for j in range(k)]), lambda x: x != F.lit(_LOW))
     return slots.select(*pass_cols, top.cast(f"array<{_type_of(df, value)}>").alias(out))

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import numpy as np
+
 from pyspark.sql import functions as F
 
 from eventide.operators import joins, lateness, running, windows
@@ -90,3 +92,42 @@ def test_empty_input(spark):
     assert sensors.rising_alert_outputs(empty)[1].count() == 0
     assert running.running(empty, ["sensor_id"], sensors.ARRIVAL, sensors.arrival_num(),
                            {"s": ("sum", F.col("vc"))}).count() == 0
+
+
+def test_running_top_k_scan_matches_walk():
+    import random
+
+    rnd = random.Random(5)
+    for n in (1, 2, 3, 7, 64, 333):
+        vals = [rnd.randint(-5, 9) for _ in range(n)]
+        seed = [rnd.randint(-5, 9) for _ in range(rnd.randint(0, 4))]
+        got = running.running_top_k(np.array(vals, dtype="int64"), 3, seed)
+        pool = list(seed)
+        for i, v in enumerate(vals):
+            pool.append(v)
+            want = sorted(pool, reverse=True)[:3]
+            assert [int(x) for x in got[i][: len(want)]] == want
+
+
+def test_top_k_across_arrow_batches(spark):
+    import random
+
+    rnd = random.Random(9)
+    rows, expected = [], {}
+    for key in ("a", "b", "c"):
+        pool = []
+        for i in range(rnd.randint(5, 40)):
+            vc = rnd.randint(0, 12)
+            pool.append(vc)
+            seq = len(rows)
+            rows.append((seq, key, 0, vc, BASE + dt.timedelta(seconds=i)))
+            expected[seq] = sorted(pool, reverse=True)[:3]
+    df = spark.createDataFrame(rows, SCHEMA)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    try:
+        out = running.top_k_so_far(df, ["sensor_id"], sensors.ARRIVAL, sensors.arrival_num(), "vc", "top", 3,
+                                   ["seq"], width=7_000_000)
+        got = {r.seq: r.top for r in out.collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == expected
