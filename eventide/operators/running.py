@@ -160,12 +160,18 @@ def _scan_partitions(part: Sequence[str], k: int, value: str | None, seed_col: s
                 tail = prev[1:]
                 tail[same] = cur[:-1][same]
                 cur = prev
-            seeds = np.full((n, k), _LOW, dtype=np.int64)
+            # Seeds are the same for every row of a segment: read them once
+            # per segment and spread them to its rows.
+            starts = np.flatnonzero(np.r_[True, seg[1:] != seg[:-1]])
+            seg_rows = np.full((len(starts), k), _LOW, dtype=np.int64)
             if seed_col is not None:
-                for i, arr in enumerate(pdf[seed_col].tolist()):
+                column = pdf[seed_col].to_numpy()
+                for j, i in enumerate(starts):
+                    arr = column[i]
                     if arr is not None and len(arr):
                         vals = sorted((int(v) for v in arr), reverse=True)[:k]
-                        seeds[i, : len(vals)] = vals
+                        seg_rows[j, : len(vals)] = vals
+            seeds = seg_rows[np.searchsorted(starts, np.arange(n), side="right") - 1]
             if last_key == first_key and last_top is not None:
                 # The segment continues from the previous batch, whose last
                 # row already holds everything before it, seed included.
