@@ -329,8 +329,8 @@ def read_window_counts(spark: SparkSession, table: str) -> DataFrame:
     return BatchTable(table).read(spark, WINDOW_OUT + ", batch_id long").drop("batch_id")
 
 
-def start_dedup(spark: SparkSession, landing: str, checkpoint: str, table: str, *, delay: str = "2 hours",
-                trigger: dict | None = None, max_files: int | None = None) -> StreamingQuery:
+def start_dedup(spark: SparkSession, landing: str, checkpoint: str, table: str, trigger: dict | None = None,
+                max_files: int | None = None, *, delay: str = "2 hours") -> StreamingQuery:
     """Readings with redelivered copies dropped, on a stream (see ``dedup_stream``)."""
     readings = read_stream_table(spark, landing, "sensor_readings", max_files)
     return _start(dedup_stream(readings, delay), "append", checkpoint, BatchTable(table), trigger, "dedup")
