@@ -1,0 +1 @@
+"""Column functions (``text``) and extension points for Python logic (``udfs``)."""

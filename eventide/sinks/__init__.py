@@ -1,0 +1 @@
+"""Deliveries: queue messages (``messages``), per-task writers (``writers``), JDBC (``jdbc``)."""

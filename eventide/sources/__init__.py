@@ -1,0 +1 @@
+"""Readers: event tables (``tables``), files (``files``) and queue messages (``feed``)."""

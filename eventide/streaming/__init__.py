@@ -1,0 +1 @@
+"""Structured Streaming jobs (``jobs``) and their idempotent result tables (``sinks``)."""
