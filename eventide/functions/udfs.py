@@ -25,6 +25,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.session import ship_package
+
 
 def vectorized(fn: Callable[..., pd.Series], return_type: str) -> Callable[..., Column]:
     """Wrap ``fn(series, ...) -> series`` as an Arrow-batched pandas UDF."""
@@ -47,6 +49,7 @@ def map_partitions_with_setup(df: DataFrame, setup: Callable[[int, int], object]
                 yield fn(resource, batch)
         finally:
             teardown(resource)
+    ship_package(df.sparkSession)
     return df.mapInPandas(run, schema)
 
 
@@ -55,6 +58,7 @@ def flat_map(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield fn(batch)
+    ship_package(df.sparkSession)
     return df.mapInPandas(run, schema)
 
 
@@ -76,6 +80,7 @@ def partial_fold(df: DataFrame, keys: Sequence[str], create: Callable[[pd.DataFr
         parts = [b for b in batches if len(b)]
         if parts:
             yield create(pd.concat(parts))
+    ship_package(df.sparkSession)
     partials = df.mapInPandas(first, partial_schema)
     return partials.groupBy(*keys).applyInPandas(merge, result_schema)
 
@@ -93,4 +98,5 @@ def keyed_process(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         return fn(pdf.sort_values(order, kind="mergesort"))
+    ship_package(df.sparkSession)
     return df.groupBy(*group).applyInPandas(run, schema)

@@ -202,6 +202,9 @@ def top_k_so_far(df: DataFrame, keys: Sequence[str], order: Sequence[str], order
     through ``mapInPandas``, so memory is bounded by the batch size, not by a
     key's rows.
     """
+    from eventide.session import ship_package
+
+    ship_package(df.sparkSession)
     keys = list(keys)
     part = keys + [sq.BUCKET]
     b = with_buckets(df, order_num, width)

@@ -26,6 +26,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.session import ship_package
+
 
 class RowWriter(Protocol):
     """A sink client: ``write`` gets one row as a dict; ``close`` ends the task.
@@ -113,6 +115,7 @@ def write_rows(df: DataFrame, factory: WriterFactory) -> int:
             writer.close()
         yield pa.RecordBatch.from_pydict({"written": [n]})
 
+    ship_package(df.sparkSession)
     counts = df.mapInArrow(run, "written long")
     return int(counts.agg(F.sum("written")).first()[0] or 0)
 

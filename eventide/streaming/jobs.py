@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventide.plans.text import tokens
+from eventide.session import ship_package
 from eventide.sources.tables import read_stream_table
 from eventide.streaming.sinks import BatchTable
 
@@ -40,6 +41,7 @@ def _frames(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
 
 def _start(df: DataFrame, mode: str, checkpoint: str, sink: BatchTable, trigger: dict | None,
            name: str) -> StreamingQuery:
+    ship_package(df.sparkSession)
     return (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
             .foreachBatch(sink).trigger(**(trigger or DEFAULT_TRIGGER)).queryName(name).start())
 
