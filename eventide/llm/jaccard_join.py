@@ -185,6 +185,15 @@ def join(docs: DataFrame) -> DataFrame:
     return placed.join(names, F.col("root") == F.col("r"), "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("first", "doc_id").alias("component_id"))
 
 
+def keep_one(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each component, the one with the smallest ``doc_id``; all columns stay.
+
+    Rows that repeat an id stay or go together, and rows without an id stay.
+    """
+    gone = join(docs).where("component_id != doc_id").select("doc_id")
+    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+
+
 def open_pairs(grouped: DataFrame) -> DataFrame:
     """Pairs (a, b) of different groups that meet in as many regions as linked sets must.
 

@@ -69,7 +69,7 @@ def rising_fit(scores: np.ndarray, labels: np.ndarray, steps: int = STEPS) -> tu
     """
     order = np.argsort(scores, kind="stable")
     blocks: list[list[float]] = []
-    for group in np.array_split(order, max(1, min(steps, len(order) // 20))):
+    for group in np.array_split(order, max(1, min(steps, len(order) // 5))):
         blocks.append([float(scores[group].mean()), (labels[group].sum() + 0.5) / (len(group) + 1), len(group)])
         while len(blocks) > 1 and blocks[-2][1] >= blocks[-1][1]:
             (s, y, n), (t, z, m) = blocks[-2:]
@@ -91,6 +91,8 @@ class KernelScore:
         return np.column_stack([np.cos(z @ self.waves + self.phases) * np.sqrt(2 / WAVES), np.ones(len(z))])
 
     def __call__(self, x: np.ndarray) -> np.ndarray:
+        if not self.weights.any():
+            return np.full(len(x), 0.5)
         return np.interp(self.features(x) @ self.weights, *self.knots)
 
 
@@ -157,6 +159,18 @@ def score(docs: DataFrame, labels: DataFrame, label: str = "quality") -> DataFra
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
+def keep_good(docs: DataFrame, labels: DataFrame, label: str = "quality") -> DataFrame:
+    """The rows of ``docs`` that :func:`score` would predict as 1, with all their columns."""
+    learn = labels.where(F.col(label).isNotNull() & ~held_out()).select("doc_id", F.col(label).alias("label"))
+    model = fit(saved(described(docs.join(learn, "doc_id", "left_semi")), "statistics").join(learn, "doc_id"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield batch.filter(pa.array(model(statistics(batch.column("text")).astype(float)) >= THRESHOLD))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Score the whole ``documents`` table with what its ``labels`` teach."""
     return score(table(spark, folder, "documents"), table(spark, folder, "labels"))

@@ -1,7 +1,7 @@
 """Finds credentials in documents and tells live-looking ones from copied examples.
 
 A sample key from a manual turns up in many projects of many people; a real one
-belongs to a single owner.  The scan therefore counts, over the whole corpus, in
+stays with its owner.  The scan therefore counts, over the whole corpus, in
 how many repositories and with how many owners each found value occurs.  Spark
 functions alone do the work, from the scan of the texts to the verdict.
 """
@@ -16,10 +16,11 @@ from eventide.llm.storage import saved, table
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: In order: name, pattern, group with the credential, fewest characters of that group.
 BASE_KINDS = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]{24,}", 0, 24)]
-#: Long mixed strings that no named pattern covers.  They count as credentials only if a single owner has them.
+#: Long mixed strings that no named pattern covers.  They count as credentials only if few owners have them.
 OTHER = ("other", r"(?<![A-Za-z0-9+/_=.@-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9A-Z+/_-]*[a-z])(?=[0-9a-z+/_-]*[A-Z])[A-Za-z0-9+/_-]{20,}", 0, 20)
-MOST_OWNERS = 1
-MOST_REPOSITORIES = 2
+#: A value that more owners or repositories have counts as a widely copied example.
+MOST_OWNERS = 3
+MOST_REPOSITORIES = 6
 
 
 def matches(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
@@ -62,7 +63,7 @@ def scan(docs: DataFrame, owner: str = "source", repository: str = "lang") -> Da
     ``docs`` has ``doc_id``, ``text``, an ``owner`` and a ``repository`` column
     (a repository is told apart within its owner).  Returns a row per span:
     doc_id, start, end, kind, secret (SHA-256 of the value), owners,
-    repositories, live.  ``live`` marks values that at most one owner and two
+    repositories, live.  ``live`` marks values that few owners and few
     repositories have.  Spans of kind ``other`` are returned only where live.
 
     Null and empty texts have no spans; a null owner or repository counts for

@@ -30,7 +30,7 @@ def fingerprints(texts: DataFrame, key: str, text: str) -> DataFrame:
     key are taken as one text; repeating a row whole changes nothing.  Weights
     are exact up to 16 million words a key.
     """
-    words = texts.select(key, F.explode_outer(F.split(F.lower(text), r"\s+")).alias("word"))
+    words = texts.select(key, F.explode(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+")).alias("word"))
     weight = F.pow(F.least(F.length("word"), F.lit(LONGEST)), 2).cast("long")
     hashed = words.select(key, F.coalesce(weight, F.lit(0)).alias("w"), F.xxhash64("word").alias("h1"), F.xxhash64("word", F.lit(1)).alias("h0"))
     votes = hashed.groupBy(key).agg(F.sum("w").alias("w"), *[

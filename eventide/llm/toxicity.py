@@ -231,6 +231,17 @@ def score(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> DataFrame
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
+def keep_clean(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> DataFrame:
+    """The rows of ``docs`` that :func:`score` would not call toxic, with all their columns."""
+    net = docs.sparkSession.sparkContext.broadcast(train(*examples(docs, labels, label)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield batch.filter(pa.array(sigmoid(net.value.scores(batch.column("text")).astype(float)) < THRESHOLD))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Score the whole ``documents`` table with what its ``labels`` teach."""
     return score(table(spark, folder, "documents"), table(spark, folder, "labels"))
