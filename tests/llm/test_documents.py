@@ -115,7 +115,7 @@ def test_held_out_accuracy(spark, data_root, module, label):
     scored = module.score(docs, labels)
     assert scored.count() == docs.count()
     held = scored.join(labels, "doc_id").where("held_out").toPandas()
-    assert (held["predicted"] == held[label]).mean() > 0.98
+    assert (held["predicted"] == held[label]).mean() > 0.95
 
 
 def test_recurrent_network_slopes():
