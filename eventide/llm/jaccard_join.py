@@ -9,7 +9,8 @@ comparison among themselves to be known as connected.  The join works in steps:
 3. In each region the smallest class is the pivot, and the others are compared
    with it.  Classes linked through pivots form groups.
 4. What the pivots leave open are pairs of different groups.  In each region only
-   the members outside its main group are compared with the rest.
+   the members outside its main group are compared with the rest.  Documents that
+   share widespread passages are joined again by what else they contain.
 5. Links from both rounds are followed to connected components.
 
 No pair within the limit is missed, and no group is ever compared all with all.
@@ -34,7 +35,7 @@ from eventide.llm.words import slices, split_words
 WORDS = 5
 #: Sets are linked if 100 * intersection >= PERCENT * union.
 PERCENT = 80
-#: Regions with more members than this are left to the classes that mostly consist of such common shingles.
+#: Shingles whose region has more members than this count as common.
 COMMON = 64
 
 
@@ -177,7 +178,7 @@ def join(docs: DataFrame) -> DataFrame:
     to_pivots = saved(linked(met.where(2 * F.col("times") >= required(F.col("n"))), sets), "pivot-links")
     group = components(to_pivots)
     grouped = shared.join(group, shared["class"] == group["node"], "left").select("region", "class", "n", F.coalesce("root", "class").alias("group"))
-    links = to_pivots.union(linked(open_pairs(saved(grouped, "groups")), sets))
+    links = to_pivots.union(linked(open_pairs(saved(grouped, "groups"), sets), sets))
 
     roots = components(links)
     placed = known.select("doc_id", "class", "n").join(roots, known["class"] == roots["node"], "left").withColumn("root", F.coalesce("root", "class"))
@@ -194,27 +195,53 @@ def keep_one(docs: DataFrame) -> DataFrame:
     return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
 
 
-def open_pairs(grouped: DataFrame) -> DataFrame:
-    """Pairs (a, b) of different groups that meet in as many regions as linked sets must.
+def across_groups(rows: DataFrame) -> DataFrame:
+    """Pairs (a, b) of classes of different groups that meet in a region: how often, and how often linked ones must.
 
-    In each region only members outside its largest group are paired with others.
-    In regions with over ``COMMON`` members, such as those of a widespread line,
-    only classes take part that have enough of these regions to be linked through
-    them alone; any other link also shows in smaller regions.
+    ``rows`` has region, class, n and group.  In each region only members outside
+    its largest group are paired with the others.
     """
-    by_group = grouped.groupBy("region", "group").agg(F.count("*").alias("many"))
-    regions = by_group.groupBy("region").agg(F.max_by("group", F.struct("many", "group")).alias("main"), F.sum("many").alias("members"), F.count("*").alias("groups"))
-    rows = grouped.join(regions, "region").withColumn("common", F.col("members") > COMMON)
-    heavy = rows.groupBy("class").agg(F.count(F.when(F.col("common"), 1)).alias("in_common"))
-    rows = rows.where("groups > 1").join(heavy, "class").where(~F.col("common") | (F.col("in_common") >= required(F.ceil(PERCENT * F.col("n") / 100))))
-    rows = saved(rows.select("region", "class", "n", "group", "in_common", (F.col("group") != F.col("main")).alias("outside")), "open")
+    by_group = rows.groupBy("region", "group").agg(F.count("*").alias("many"))
+    mixed = by_group.groupBy("region").agg(F.max_by("group", F.struct("many", "group")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
+    rows = saved(rows.join(mixed, "region").select("region", "class", "n", "group", (F.col("group") != F.col("main")).alias("outside")), "open")
     x, y = rows.where("outside").alias("x"), rows.alias("y")
     once = ~F.col("y.outside") | (F.col("x.class") < F.col("y.class"))
     size = 100 * F.least("x.n", "y.n") >= PERCENT * F.greatest("x.n", "y.n")
     met = x.join(y, (F.col("x.region") == F.col("y.region")) & (F.col("x.group") != F.col("y.group")) & once & size)
-    need = F.least(required(F.col("x.n")), required(F.col("y.n"))) - F.least("x.in_common", "y.in_common")
     a, b = F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")
-    return met.groupBy(a, b).agg(F.count("*").alias("times"), F.min(need).alias("need")).where("times >= need").select("a", "b")
+    return met.groupBy(a, b).agg(F.count("*").alias("times"), F.min(F.least(required(F.col("x.n")), required(F.col("y.n")))).alias("need"))
+
+
+def open_pairs(grouped: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different groups that meet in as many regions as linked sets must.
+
+    Regions with over ``COMMON`` members come from widespread passages.  Pairs that
+    also meet elsewhere are found there.  Classes with so many common regions that
+    they could be linked through these alone get new regions, in which common
+    shingles come last, and are joined again.
+    """
+    sizes = grouped.groupBy("region").agg(F.count("*").alias("members")).where(F.col("members") > COMMON).select("region", F.lit(True).alias("common"))
+    rows = grouped.join(sizes, "region", "left")
+    common = saved(rows.where("common").groupBy("class", "n", "group").agg(F.collect_list("region").alias("regions")), "common")
+    side = lambda name: common.select(F.col("class").alias(name), F.col("regions").alias(f"regions_{name}"))
+    also = F.coalesce(F.size(F.array_intersect("regions_a", "regions_b")), F.lit(0))
+    elsewhere = across_groups(rows.where("common is null")).join(side("a"), "a", "left").join(side("b"), "b", "left")
+    elsewhere = elsewhere.where(F.col("times") + F.when(F.col("regions_a").isNotNull() & F.col("regions_b").isNotNull(), also).otherwise(0) >= F.col("need"))
+
+    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            members = [np.frombuffer(x.as_buffer(), np.uint32).astype(np.int64) for x in batch.column("set")]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("class", "n", "group")), pa.array(members, pa.list_(pa.int64()))], names=["class", "n", "group", "members"])
+
+    heavy = common.where(F.size("regions") >= required(F.ceil(PERCENT * F.col("n") / 100))).select("class", "n", "group")
+    members = sets.join(heavy, "class").select("class", "n", "group", "set").mapInArrow(spelled, "class long, n long, group long, members array<bigint>")
+    known = sizes.select(F.shiftrightunsigned("region", 32).alias("shingle"), "common").distinct()
+    marked = members.select("class", "n", "group", F.explode("members").alias("shingle")).join(known, "shingle", "left")
+    order = F.array_sort(F.collect_list(F.struct(F.coalesce("common", F.lit(False)).alias("common"), "shingle")))
+    first = (F.col("n") - F.ceil(PERCENT * F.col("n") / 100) + required(F.col("n"))).cast("int")
+    again = marked.groupBy("class", "n", "group").agg(order.alias("order")).select("class", "n", "group", F.explode(F.slice("order", F.lit(1), first)).alias("s"))
+    within = across_groups(again.select(F.col("s.shingle").alias("region"), "class", "n", "group")).where("times >= need")
+    return elsewhere.select("a", "b").union(within.select("a", "b")).distinct()
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
