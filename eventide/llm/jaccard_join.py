@@ -198,15 +198,20 @@ def keep_one(docs: DataFrame) -> DataFrame:
 def across_groups(rows: DataFrame) -> DataFrame:
     """Pairs (a, b) of classes of different groups that meet in a region: how often, and how often linked ones must.
 
-    ``rows`` has region, class, n and group.  In each region only members outside
-    its largest group are paired with the others.
+    ``rows`` has region, class, n, group and ``rest``: how many shingles the class
+    has from this one on.  In each region only members outside its largest group
+    are paired with the others, and only where the rest of both can be enough for
+    a link.
     """
-    by_group = rows.groupBy("region", "group").agg(F.count("*").alias("many"))
-    mixed = by_group.groupBy("region").agg(F.max_by("group", F.struct("many", "group")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
-    rows = saved(rows.join(mixed, "region").select("region", "class", "n", "group", (F.col("group") != F.col("main")).alias("outside")), "open")
+    by_group = rows.groupBy("region", "group").agg(F.count("*").alias("many"), F.min("n").alias("least"))
+    mixed = by_group.groupBy("region").agg(F.max_by("group", F.struct("many", "group")).alias("main"), F.min("least").alias("least"), F.count("*").alias("groups")).where("groups > 1")
+    # The intersection must be this large: (100 + PERCENT) * intersection >= PERCENT * (n + other n).
+    enough = lambda rest, n, other: (100 + PERCENT) * rest >= PERCENT * (n + other)
+    hopeful = enough(F.col("rest"), F.col("n"), F.greatest("least", PERCENT * F.col("n") / 100))
+    rows = saved(rows.join(mixed, "region").where(hopeful).select("region", "class", "n", "group", "rest", (F.col("group") != F.col("main")).alias("outside")), "open")
     x, y = rows.where("outside").alias("x"), rows.alias("y")
     once = ~F.col("y.outside") | (F.col("x.class") < F.col("y.class"))
-    size = 100 * F.least("x.n", "y.n") >= PERCENT * F.greatest("x.n", "y.n")
+    size = enough(F.least("x.rest", "y.rest"), F.col("x.n"), F.col("y.n"))
     met = x.join(y, (F.col("x.region") == F.col("y.region")) & (F.col("x.group") != F.col("y.group")) & once & size)
     a, b = F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")
     return met.groupBy(a, b).agg(F.count("*").alias("times"), F.min(F.least(required(F.col("x.n")), required(F.col("y.n")))).alias("need"))
@@ -225,7 +230,7 @@ def open_pairs(grouped: DataFrame, sets: DataFrame) -> DataFrame:
     common = saved(rows.where("common").groupBy("class", "n", "group").agg(F.collect_list("region").alias("regions")), "common")
     side = lambda name: common.select(F.col("class").alias(name), F.col("regions").alias(f"regions_{name}"))
     also = F.coalesce(F.size(F.array_intersect("regions_a", "regions_b")), F.lit(0))
-    elsewhere = across_groups(rows.where("common is null")).join(side("a"), "a", "left").join(side("b"), "b", "left")
+    elsewhere = across_groups(rows.where("common is null").withColumn("rest", F.col("n"))).join(side("a"), "a", "left").join(side("b"), "b", "left")
     elsewhere = elsewhere.where(F.col("times") + F.when(F.col("regions_a").isNotNull() & F.col("regions_b").isNotNull(), also).otherwise(0) >= F.col("need"))
 
     def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,9 +243,10 @@ def open_pairs(grouped: DataFrame, sets: DataFrame) -> DataFrame:
     known = sizes.select(F.shiftrightunsigned("region", 32).alias("shingle"), "common").distinct()
     marked = members.select("class", "n", "group", F.explode("members").alias("shingle")).join(known, "shingle", "left")
     order = F.array_sort(F.collect_list(F.struct(F.coalesce("common", F.lit(False)).alias("common"), "shingle")))
-    first = (F.col("n") - F.ceil(PERCENT * F.col("n") / 100) + required(F.col("n"))).cast("int")
-    again = marked.groupBy("class", "n", "group").agg(order.alias("order")).select("class", "n", "group", F.explode(F.slice("order", F.lit(1), first)).alias("s"))
-    within = across_groups(again.select(F.col("s.shingle").alias("region"), "class", "n", "group")).where("times >= need")
+    first = (F.col("n") - F.ceil(PERCENT * F.col("n") / 100) + 1).cast("int")
+    again = marked.groupBy("class", "n", "group").agg(order.alias("order")).select("class", "n", "group", F.posexplode(F.slice("order", F.lit(1), first)).alias("place", "s"))
+    # The first shingle that two linked sets share lies so early in both that one meeting is enough.
+    within = across_groups(again.select(F.col("s.shingle").alias("region"), "class", "n", "group", (F.col("n") - F.col("place")).alias("rest")))
     return elsewhere.select("a", "b").union(within.select("a", "b")).distinct()
 
 
