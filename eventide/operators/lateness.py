@@ -30,10 +30,12 @@ def max_before(df: DataFrame, order: Sequence[str], order_num: Column, value: st
     m = sq.scan(b, keys, order, {"_m": ("max", F.col(value))}, inclusive=False)
     # A row-based frame counts earlier copies of a row as "before" it.  The
     # copies of one row are peers in ``order``; the first copy's value is the
-    # smallest among them, whatever order the copies were visited in.
+    # smallest among them, whatever order the copies were visited in, and null if
+    # nothing came before it.
     peers = (Window.partitionBy(*keys, sq.BUCKET).orderBy(*[F.col(c) for c in order])
              .rangeBetween(Window.currentRow, Window.currentRow))
-    return m.select(*df.columns, F.min("_m").over(peers).alias(out))
+    first = F.when(F.count("_m").over(peers) == F.count(F.lit(1)).over(peers), F.min("_m").over(peers))
+    return m.select(*df.columns, first.alias(out))
 
 
 def classify(ts: Column, seen_max: Column, size: int, delay: int, lateness: int) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 CSV_TOPIC = "sensor-csv"
 JSON_TOPIC = "sensor-json"
 MESSAGE_ID = ["topic", "msg_partition", "msg_offset"]
-_INTEGER = r"^-?[0-9]+$"
+_INTEGER = r"\A-?[0-9]+\z"  # "$" would also match before a final line break
 
 
 def _csv_fields(parts: Column) -> tuple[Column, Column, Column, Column]:

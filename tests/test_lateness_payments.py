@@ -1,8 +1,11 @@
 import pytest
+from pyspark.sql import functions as F
 
 from eventide.operators import joins
+from eventide.operators.lateness import max_before
 from eventide.plans import lateness as lt
 from eventide.plans import orders
+from eventide.sources.feed import _csv_fields
 from tests.oracle import assert_same
 
 EXACT = [
@@ -80,3 +83,17 @@ def test_watermark_copies_meet_same_watermark(spark):
     df = spark.createDataFrame(rows, "seq long, sensor_id string, ts long, vc int, arrived_at timestamp")
     got = sorted((r.seq, r._m) for r in lt.with_seen_max(df).collect())
     assert got == [(1, None), (2, 10_000), (2, 10_000), (3, 20_000)]
+
+
+def test_copies_of_the_first_row_have_no_earlier_row(spark):
+    rows = spark.createDataFrame([(1, 10_000), (1, 10_000), (2, 9_000)], "seq long, ts long")
+    found = max_before(rows, ["seq"], F.col("seq"), "ts", "seen", tie="seq").collect()
+    assert sorted((r["seq"], r["seen"]) for r in found if r["seen"]) == [(2, 10_000)]
+    assert [r["seen"] for r in found if r["seq"] == 1] == [None, None]
+
+
+def test_numbers_with_line_breaks_are_malformed(spark):
+    """The messages are made up."""
+    values = spark.createDataFrame([("a,1,2",), ("a,1,2\n",), ("a,1\n,2",)], "v string")
+    ok = _csv_fields(F.split("v", ",", -1))[0]
+    assert [r[0] for r in values.select(ok).collect()] == [True, False, False]
