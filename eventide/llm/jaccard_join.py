@@ -10,7 +10,8 @@ comparison among themselves to be known as connected.  The join works in steps:
    with it.  Classes linked through pivots form groups.
 4. What the pivots leave open are pairs of different groups.  In each region only
    the members outside its main group are compared with the rest.  Documents that
-   share widespread passages are joined again by what else they contain.
+   share widespread passages are joined again by what else they contain, first with
+   further pivots, one drawn anew for each region, until few groups are left open.
 5. Links from both rounds are followed to connected components.
 
 No pair within the limit is missed, and no group is ever compared all with all.
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -116,6 +118,16 @@ def shared_regions(members: DataFrame) -> DataFrame:
     return ordered.mapInArrow(run, "region long, class long, n long, pivot long")
 
 
+def marks(shingles: np.ndarray) -> np.ndarray:
+    """Whether the number of shingles in each of 256 slots is odd, as four longs.
+
+    Each shingle that only one of two sets has changes one bit, so the marks of two
+    sets never differ in more bits than the sets in shingles.
+    """
+    odd = np.bincount((shingles & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,16 +181,17 @@ def join(docs: DataFrame) -> DataFrame:
             # A repeated id may bring other texts along.
             sets = [(c, s) for c, s in zip(batch.column("class").to_pylist(), shingle_sets(batch.column("text"))) if len(s) and class_of(s) == c]
             halves = [np.unique((s >> np.uint64(32)).astype(np.uint32)).tobytes() for _, s in sets]
-            yield pa.RecordBatch.from_arrays([pa.array([c for c, _ in sets], pa.int64()), pa.array(halves, pa.binary())], names=["class", "set"])
+            yield pa.RecordBatch.from_arrays([pa.array([c for c, _ in sets], pa.int64()), pa.array(halves, pa.binary()), pa.array([marks(s) for _, s in sets], pa.list_(pa.int64()))],
+                                             names=["class", "set", "marks"])
 
     texts = docs.select("doc_id", "text").join(wanted, docs["doc_id"].eqNullSafe(wanted["doc_id"])).select("class", "text")
-    sets = saved(texts.mapInArrow(short, "class long, set binary").dropDuplicates(["class"]), "sets")
+    sets = saved(texts.mapInArrow(short, "class long, set binary, marks array<bigint>").dropDuplicates(["class"]), "sets")
 
     met = shared.where("class != pivot").groupBy(F.col("class").alias("a"), F.col("pivot").alias("b")).agg(F.count("*").alias("times"), F.first("n").alias("n"))
     to_pivots = saved(linked(met.where(2 * F.col("times") >= required(F.col("n"))), sets), "pivot-links")
     group = components(to_pivots)
     grouped = shared.join(group, shared["class"] == group["node"], "left").select("region", "class", "n", F.coalesce("root", "class").alias("group"))
-    links = to_pivots.union(linked(open_pairs(saved(grouped, "groups"), sets), sets))
+    links = to_pivots.union(open_links(saved(grouped, "groups"), sets))
 
     roots = components(links)
     placed = known.select("doc_id", "class", "n").join(roots, known["class"] == roots["node"], "left").withColumn("root", F.coalesce("root", "class"))
@@ -195,43 +208,72 @@ def keep_one(docs: DataFrame) -> DataFrame:
     return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
 
 
+def enough(rest: Column, n: Column, other: Column) -> Column:
+    """Whether sets of ``n`` and ``other`` shingles can be linked if at most ``rest`` are shared."""
+    return (100 + PERCENT) * rest >= PERCENT * (n + other)
+
+
+def open_share(rows: DataFrame) -> float:
+    """How many pairs :func:`across_groups` would look at, for each of ``rows``."""
+    sizes = rows.groupBy("region", "group").agg(F.count("*").cast("double").alias("many")).groupBy("region").agg(F.sum("many").alias("all"), F.max("many").alias("main"))
+    return sizes.agg(F.sum((F.col("all") - F.col("main")) * F.col("all")) / F.sum("all")).first()[0] or 0.0
+
+
+def regrouped(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """``rows`` with each ``group`` replaced by its root, where it has one."""
+    joined = rows.join(roots, rows["group"] == roots["node"], "left")
+    return joined.withColumn("group", F.coalesce("root", "group")).select(rows.columns)
+
+
+def pivot_links(rows: DataFrame, sets: DataFrame, turn: int) -> DataFrame:
+    """Links (a, b) between each region's pivot and its members of other groups.
+
+    The pivot is drawn by a hash of region, class and ``turn``.  A class therefore
+    meets a different pivot in each of its regions, and in a large group of loosely
+    similar texts it is soon linked with one of them.
+    """
+    pivots = rows.groupBy("region").agg(F.min_by(F.struct("class", "n", "group", "rest"), F.xxhash64("region", "class", F.lit(turn))).alias("pivot"))
+    met = rows.join(pivots, "region").where((F.col("group") != F.col("pivot.group")) & enough(F.least("rest", "pivot.rest"), F.col("n"), F.col("pivot.n")))
+    return linked(met.select(F.least("class", "pivot.class").alias("a"), F.greatest("class", "pivot.class").alias("b")).distinct(), sets)
+
+
 def across_groups(rows: DataFrame) -> DataFrame:
     """Pairs (a, b) of classes of different groups that meet in a region: how often, and how often linked ones must.
 
-    ``rows`` has region, class, n, group and ``rest``: how many shingles the class
-    has from this one on.  In each region only members outside its largest group
-    are paired with the others, and only where the rest of both can be enough for
-    a link.
+    ``rows`` has region, class, n, group, ``rest``: how many shingles the class has
+    from this one on, and ``marks`` (may be null).  In each region only members
+    outside its largest group are paired with the others, and only where the rest of
+    both can be enough for a link and their marks don't rule it out.
     """
     by_group = rows.groupBy("region", "group").agg(F.count("*").alias("many"), F.min("n").alias("least"))
     mixed = by_group.groupBy("region").agg(F.max_by("group", F.struct("many", "group")).alias("main"), F.min("least").alias("least"), F.count("*").alias("groups")).where("groups > 1")
-    # The intersection must be this large: (100 + PERCENT) * intersection >= PERCENT * (n + other n).
-    enough = lambda rest, n, other: (100 + PERCENT) * rest >= PERCENT * (n + other)
     hopeful = enough(F.col("rest"), F.col("n"), F.greatest("least", PERCENT * F.col("n") / 100))
-    rows = saved(rows.join(mixed, "region").where(hopeful).select("region", "class", "n", "group", "rest", (F.col("group") != F.col("main")).alias("outside")), "open")
+    rows = saved(rows.join(mixed, "region").where(hopeful).select("region", "class", "n", "group", "rest", "marks", (F.col("group") != F.col("main")).alias("outside")), "open")
     x, y = rows.where("outside").alias("x"), rows.alias("y")
     once = ~F.col("y.outside") | (F.col("x.class") < F.col("y.class"))
     size = enough(F.least("x.rest", "y.rest"), F.col("x.n"), F.col("y.n"))
-    met = x.join(y, (F.col("x.region") == F.col("y.region")) & (F.col("x.group") != F.col("y.group")) & once & size)
+    # Linked sets differ in at most this share of their shingles: (100 - PERCENT) / (100 + PERCENT).
+    unlike = sum((F.bit_count(F.col("x.marks")[i].bitwiseXOR(F.col("y.marks")[i])) for i in range(4)), F.lit(0))
+    alike = F.coalesce((100 + PERCENT) * unlike <= (100 - PERCENT) * (F.col("x.n") + F.col("y.n")), F.lit(True))
+    met = x.join(y, (F.col("x.region") == F.col("y.region")) & (F.col("x.group") != F.col("y.group")) & once & size & alike)
     a, b = F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")
     return met.groupBy(a, b).agg(F.count("*").alias("times"), F.min(F.least(required(F.col("x.n")), required(F.col("y.n")))).alias("need"))
 
 
-def open_pairs(grouped: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) of different groups that meet in as many regions as linked sets must.
+def open_links(grouped: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) between different groups, enough to connect all that belong together.
 
     Regions with over ``COMMON`` members come from widespread passages.  Pairs that
     also meet elsewhere are found there.  Classes with so many common regions that
     they could be linked through these alone get new regions, in which common
-    shingles come last, and are joined again.
+    shingles come last, and are joined again.  There, further pivots merge groups as
+    long as each turn halves the pairs left to compare.
     """
     sizes = grouped.groupBy("region").agg(F.count("*").alias("members")).where(F.col("members") > COMMON).select("region", F.lit(True).alias("common"))
     rows = grouped.join(sizes, "region", "left")
     common = saved(rows.where("common").groupBy("class", "n", "group").agg(F.collect_list("region").alias("regions")), "common")
     side = lambda name: common.select(F.col("class").alias(name), F.col("regions").alias(f"regions_{name}"))
     also = F.coalesce(F.size(F.array_intersect("regions_a", "regions_b")), F.lit(0))
-    elsewhere = across_groups(rows.where("common is null").withColumn("rest", F.col("n"))).join(side("a"), "a", "left").join(side("b"), "b", "left")
-    elsewhere = elsewhere.where(F.col("times") + F.when(F.col("regions_a").isNotNull() & F.col("regions_b").isNotNull(), also).otherwise(0) >= F.col("need"))
 
     def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -246,8 +288,18 @@ def open_pairs(grouped: DataFrame, sets: DataFrame) -> DataFrame:
     first = (F.col("n") - F.ceil(PERCENT * F.col("n") / 100) + 1).cast("int")
     again = marked.groupBy("class", "n", "group").agg(order.alias("order")).select("class", "n", "group", F.posexplode(F.slice("order", F.lit(1), first)).alias("place", "s"))
     # The first shingle that two linked sets share lies so early in both that one meeting is enough.
-    within = across_groups(again.select(F.col("s.shingle").alias("region"), "class", "n", "group", (F.col("n") - F.col("place")).alias("rest")))
-    return elsewhere.select("a", "b").union(within.select("a", "b")).distinct()
+    again = saved(again.select(F.col("s.shingle").alias("region"), "class", "n", "group", (F.col("n") - F.col("place")).alias("rest")), "again")
+    links, before = [], float("inf")
+    while 1 < (share := open_share(again)) <= before / 2:
+        found = saved(pivot_links(again, sets, len(links)), "pivot-links")
+        roots = components(found.union(again.select("class", "group").distinct()))
+        again, rows = saved(regrouped(again, roots), "again"), regrouped(rows, roots)
+        links, before = [*links, found], share
+
+    elsewhere = across_groups(rows.where("common is null").withColumns({"rest": F.col("n"), "marks": F.lit(None).cast("array<bigint>")})).join(side("a"), "a", "left").join(side("b"), "b", "left")
+    elsewhere = elsewhere.where(F.col("times") + F.when(F.col("regions_a").isNotNull() & F.col("regions_b").isNotNull(), also).otherwise(0) >= F.col("need"))
+    pairs = elsewhere.select("a", "b").union(across_groups(again.join(sets.select("class", "marks"), "class")).select("a", "b")).distinct()
+    return reduce(DataFrame.union, links, linked(pairs, sets))
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from eventide.llm import jaccard_join, neighbours, pseudonyms, quality, secret_scan, simhash, toxicity
@@ -43,6 +44,32 @@ def test_join_equals_brute_force(spark):
     assert {r["doc_id"] for r in jaccard_join.keep_one(frame(spark, texts)).collect()} == set(root)
 
 
+def test_join_of_a_large_group_of_loosely_similar_texts(spark):
+    rng, words = random.Random(11), [f"w{i}" for i in range(150)]
+    texts = []
+    for i in range(220):  # made-up copies of one text with up to six words changed
+        copy = list(words)
+        for at in rng.sample(range(150), rng.randrange(7)):
+            copy[at] = f"x{rng.randrange(10**9)}"
+        texts.append(" ".join(copy))
+    sets = [set(jaccard_join.shingle_sets(pa.array([t]))[0].tolist()) for t in texts]
+    root = list(range(len(texts)))
+    near = [[j for j, b in enumerate(sets) if 100 * len(a & b) >= 80 * len(a | b)] for a in sets]
+    for _ in texts:
+        root = [min(root[j] for j in js) for js in near]
+    found = {r["doc_id"]: r["component_id"] for r in jaccard_join.join(frame(spark, texts)).collect()}
+    assert found == dict(enumerate(root))
+    assert 1 < len(set(root)) < len(texts)
+
+
+def test_marks_differ_in_no_more_bits_than_sets_in_members():
+    rng = np.random.default_rng(4)
+    for size in (0, 1, 40, 400):
+        a, b = (np.unique(rng.integers(0, 900, size).astype(np.uint64)) for _ in range(2))
+        changed = jaccard_join.marks(a) ^ jaccard_join.marks(b)
+        assert np.bitwise_count(changed.view(np.uint64)).sum() <= len(np.setxor1d(a, b))
+
+
 def test_join_of_nothing(spark):
     assert jaccard_join.join(frame(spark, [])).count() == 0
 
