@@ -1,9 +1,7 @@
 """Joins the event jobs need beyond Spark's equi-join.
 
-``control_asof_join`` applies the latest control value to each data row.  A
-control table of proven small size is broadcast as validity ranges cut into
-time buckets, so the data side is never shuffled; a large control table takes
-the skew-safe path of a tagged union with a bucketed carry-forward scan.
+``control_asof_join`` applies the latest control value to each data row, with a
+tagged union of both sides and a bucketed carry-forward scan, whatever their sizes.
 
 ``match_once_join`` pairs rows of two sides per key in arrival order where a
 row consumes the waiting row of the other side, or waits, replacing a waiting
@@ -17,53 +15,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.operators import sequence as sq
 
-BROADCAST_LIMIT_ROWS = 1_000_000
 
-
-def control_asof_join(data: DataFrame, control: DataFrame, ts: str, control_id: str, value: str, *,
-                      bucket: int = 86_400_000, broadcast_limit: int = BROADCAST_LIMIT_ROWS) -> DataFrame:
+def control_asof_join(data: DataFrame, control: DataFrame, ts: str, control_id: str, value: str) -> DataFrame:
     """Add ``value`` of the control row with the greatest ``ts`` not after each
     data row's ``ts`` (ties: greatest ``control_id``), and ``_applied`` (false
     when no control row applies).  Both ``ts`` columns are numeric epochs.
     """
     ctl = control.select(F.col(ts).alias("_cts"), F.col(control_id).alias("_cid"),
                          F.col(value).alias("_cval"))
-    n = ctl.count()
-    if n <= broadcast_limit:
-        return _asof_broadcast(data, ctl, ts, value, bucket)
-    return _asof_scan(data, ctl, ts, value)
-
-
-def _asof_broadcast(data: DataFrame, ctl: DataFrame, ts: str, value: str, bucket: int) -> DataFrame:
-    # Latest control per timestamp, then validity ranges [from, to).
-    latest = ctl.groupBy("_cts").agg(F.max_by(F.struct("_cid", "_cval"), "_cid").alias("_c"))
-    w = Window.orderBy("_cts")
-    ranges = latest.select(F.col("_cts").alias("_from"), F.lead("_cts").over(w).alias("_to"),
-                           F.col("_c._cval").alias("_cval"))
-    last_from = ranges.agg(F.max("_from")).first()[0]
-    if last_from is None:
-        return data.select(*data.columns, F.lit(None).cast(ctl.schema["_cval"].dataType).alias(value),
-                           F.lit(False).alias("_applied"))
-    last_b = int(last_from) - int(last_from) % bucket
-    first_b = sq.bucket_of(F.col("_from"), bucket)
-    end_b = F.when(F.col("_to").isNull(), F.lit(last_b + bucket).cast("long")).otherwise(
-        sq.bucket_of(F.col("_to") - 1, bucket))
-    exploded = ranges.select(
-        "_from", "_to", "_cval",
-        F.explode(F.sequence(first_b, F.greatest(first_b, end_b), F.lit(bucket).cast("long"))).alias("_b"))
-    tbl = F.broadcast(exploded)
-    d = data.withColumn("_b", F.least(sq.bucket_of(F.col(ts), bucket), F.lit(last_b + bucket).cast("long")))
-    cond = (d["_b"] == tbl["_b"]) & (d[ts] >= tbl["_from"]) & (tbl["_to"].isNull() | (d[ts] < tbl["_to"]))
-    joined = d.join(tbl, cond, "left")
-    return joined.select(*data.columns, F.col("_cval").alias(value), F.col("_from").isNotNull().alias("_applied"))
-
-
-def _asof_scan(data: DataFrame, ctl: DataFrame, ts: str, value: str) -> DataFrame:
     d = data.withColumn("_kind", F.lit(1)).withColumn("_cid", F.lit(None).cast("long")) \
         .withColumn("_cts", F.col(ts)).withColumn("_ctl", F.lit(None).cast(f"struct<_cval:{ctl.schema['_cval'].dataType.simpleString()}>"))
     c = ctl.select("_cts", "_cid", F.struct("_cval").alias("_ctl"), F.lit(0).alias("_kind"))

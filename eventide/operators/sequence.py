@@ -30,8 +30,6 @@ BUCKET = "_bucket"
 OWN = "_own"
 DEFAULT_TARGET_ROWS = 2_000_000
 DEFAULT_MAX_BUCKETS = 1 << 20
-SMALL_INPUT_BYTES = 32 << 20
-ONE_BUCKET = 1 << 62
 
 AggSpec = tuple[str, Column]
 
@@ -40,32 +38,21 @@ def bucket_width(df: DataFrame, order_num: Column, *, target_rows: int = DEFAULT
                  min_width: int = 1, max_buckets: int = DEFAULT_MAX_BUCKETS) -> int:
     """Width of an order bucket so that buckets hold about ``target_rows`` rows.
 
-    One small aggregate (count, min, max of the order column) sizes the
-    buckets; the width never drops below ``min_width`` and never yields more
-    than ``max_buckets`` buckets over the observed range.  When the planner's
-    size estimate of ``df`` is under ``SMALL_INPUT_BYTES`` the whole range is
-    one bucket and no job runs.  The width only shapes the partitioning; any
-    width gives the same results.
+    One small aggregate (row count and two percentiles of the order column)
+    sizes the buckets.  The width follows the stretch that holds the middle 98%
+    of the rows, so a few stray values -- a device whose clock was reset -- only
+    fill buckets of their own.  It never drops below ``min_width`` and never
+    yields more than ``max_buckets`` buckets over that stretch.  The width only
+    shapes the partitioning; any width gives the same results.
     """
-    if _estimated_bytes(df) <= SMALL_INPUT_BYTES:
-        return max(ONE_BUCKET, int(min_width))
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.min(order_num).alias("lo"),
-                 F.max(order_num).alias("hi")).first()
-    n, lo, hi = row["n"], row["lo"], row["hi"]
-    if not n or lo is None:
+    row = df.agg(F.count(order_num).alias("n"),
+                 F.percentile_approx(order_num.cast("long"), [0.01, 0.99], 1000).alias("ends")).first()
+    if not row["n"]:
         return max(1, int(min_width))
+    lo, hi = row["ends"]
     span = int(hi) - int(lo) + 1
-    width = -(-span * int(target_rows) // int(n))
-    width = max(width, -(-span // int(max_buckets)), int(min_width), 1)
-    return int(width)
-
-
-def _estimated_bytes(df: DataFrame) -> float:
-    """Catalyst's size estimate of ``df`` (an upper bound for file scans), or inf."""
-    try:
-        return float(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return float("inf")
+    width = -(-span * int(target_rows) // int(row["n"]))
+    return max(width, -(-span // int(max_buckets)), int(min_width), 1)
 
 
 def bucket_of(order_num: Column, width: int) -> Column:

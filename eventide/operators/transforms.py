@@ -77,8 +77,8 @@ def with_event_time(df: DataFrame, epoch_col: str, unit: str = "ms", name: str =
     return out.withWatermark(name, delay) if delay is not None else out
 
 
-def show_labeled(df: DataFrame, label: str | None = None, rows: int = 20) -> None:
-    """Print rows to the console, each prefixed with a label column when given."""
+def show_labeled(df: DataFrame, rows: int, label: str | None = None) -> None:
+    """Print the first ``rows`` rows to the console, each prefixed with a label column when given."""
     (df.select(F.lit(label).alias("label"), "*") if label else df).show(rows, truncate=False)
 
 

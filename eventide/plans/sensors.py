@@ -439,27 +439,21 @@ def event_timer(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("registrations"))
 
 
-def heartbeats(df: DataFrame, period_ms: int = 200, horizon_ms: int = 1000) -> DataFrame:
-    """Per sensor, the ticks a processing-time timer of ``period_ms`` fires.
+def heartbeats(df: DataFrame, period_ms: int = 200) -> DataFrame:
+    """The endless series of ticks that readings start for their sensor.
 
-    Each reading starts a tick series at its arrival; a series runs until the
-    sensor's next reading or ``horizon_ms`` after its start, whichever comes
-    first, which bounds the output by readings x horizon / period.  Equal
-    (sensor, tick) timers fire once.
+    A reading's first tick comes ``period_ms`` after its arrival, the next ones every
+    ``period_ms``.  The series never ends, so it is returned as a rule, one row for
+    each: sensor_id, first_tick, period_ms, started_by (smallest ``seq``), readings.
+    Readings of a sensor that arrive in the same millisecond start one series.
     """
-    b = sq.bucketed(df, arrival_num())
-    nb = sq.neighbors(b, KEY, ARRIVAL, ["arrived_at"], nxt=1)
-    start = F.unix_millis(F.col("arrived_at"))
-    stop = F.least(start + horizon_ms, F.coalesce(F.unix_millis(F.col("next_1.arrived_at")), start + horizon_ms))
-    ticks = nb.select("sensor_id", "seq", F.explode(F.sequence(start + period_ms, F.greatest(start + period_ms, stop),
-                                                               F.lit(period_ms).cast("long"))).alias("_tick"), stop.alias("_stop"))
-    ticks = ticks.where(F.col("_tick") <= F.col("_stop"))
-    return ticks.groupBy("sensor_id", F.timestamp_millis("_tick").alias("tick_at")).agg(
-        F.min("seq").alias("started_by"), F.count(F.lit(1)).alias("series"))
+    first = F.timestamp_millis(F.unix_millis("arrived_at") + period_ms)
+    return df.groupBy("sensor_id", first.alias("first_tick")).agg(
+        F.lit(period_ms).cast("long").alias("period_ms"), F.min("seq").alias("started_by"), F.count(F.lit(1)).alias("readings"))
 
 
 def heartbeat_timer(spark: SparkSession, folder: str) -> DataFrame:
-    """Heartbeat ticks every 200 ms per sensor, started by each reading."""
+    """The ticks every 200 ms that each reading starts for its sensor, as one row per series."""
     return heartbeats(readings(spark, folder))
 
 

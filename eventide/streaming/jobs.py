@@ -291,10 +291,13 @@ def read_login_bursts(spark: SparkSession, table: str) -> DataFrame:
 
 # ------------------------------------------------------------------- dedup
 
-def dedup_stream(readings: DataFrame, delay: str = "2 hours") -> DataFrame:
-    """Drop redelivered readings on a stream: copies share ``seq`` and arrival
-    time, so state only spans the watermark delay on ``arrived_at``."""
-    return readings.withWatermark("arrived_at", delay).dropDuplicates(["seq", "arrived_at"])
+def dedup_stream(readings: DataFrame) -> DataFrame:
+    """Drop redelivered readings on a stream, by their ``seq``.
+
+    There is no watermark, since one would also drop readings that come late but
+    only once.  The state therefore keeps every ``seq`` seen.
+    """
+    return readings.dropDuplicates(["seq"])
 
 
 # ------------------------------------------------------------- event windows
@@ -332,10 +335,10 @@ def read_window_counts(spark: SparkSession, table: str) -> DataFrame:
 
 
 def start_dedup(spark: SparkSession, landing: str, checkpoint: str, table: str, trigger: dict | None = None,
-                max_files: int | None = None, *, delay: str = "2 hours") -> StreamingQuery:
+                max_files: int | None = None) -> StreamingQuery:
     """Readings with redelivered copies dropped, on a stream (see ``dedup_stream``)."""
     readings = read_stream_table(spark, landing, "sensor_readings", max_files)
-    return _start(dedup_stream(readings, delay), "append", checkpoint, BatchTable(table), trigger, "dedup")
+    return _start(dedup_stream(readings), "append", checkpoint, BatchTable(table), trigger, "dedup")
 
 
 def read_dedup(spark: SparkSession, table: str) -> DataFrame:
@@ -515,19 +518,18 @@ def _changes(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> I
 
 
 def start_json_changelog(spark: SparkSession, landing: str, checkpoint: str, table: str, *,
-                         dedup_delay: str = "1 hour", trigger: dict | None = None, max_files: int | None = None,
+                         trigger: dict | None = None, max_files: int | None = None,
                          groups: int = STATE_GROUPS) -> StreamingQuery:
     """Running level sum per sensor from the JSON topic as a retract-and-add changelog.
 
-    Redelivered messages are dropped in state bounded by a watermark on the
-    broker time; each sensor's running sum lives in keyed state.  Messages must
+    Redelivered messages are dropped by their position, all of which stay in the
+    state; each sensor's running sum lives in keyed state.  Messages must
     arrive in broker-time order across micro-batches.
     """
     from eventide.sources.feed import JSON_TOPIC, MESSAGE_ID, decode_readings
 
     msgs = read_stream_table(spark, landing, "feed_messages", max_files)
-    msgs = msgs.where(F.col("topic") == JSON_TOPIC).withWatermark("published_at", dedup_delay) \
-        .dropDuplicates(MESSAGE_ID + ["published_at"])
+    msgs = msgs.where(F.col("topic") == JSON_TOPIC).dropDuplicates(MESSAGE_ID)
     valid = decode_readings(msgs).where("is_valid").select("sensor_id", "published_at", "msg_partition",
                                                            "msg_offset", "vc")
     changes = valid.withColumn("_g", state_group("sensor_id", groups)).groupBy("_g").applyInPandasWithState(

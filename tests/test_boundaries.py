@@ -74,11 +74,23 @@ def test_rows_before_first_control_take_default(spark):
     data = spark.createDataFrame([(1, 50), (2, 150), (3, 250), (4, 300)], "seq long, ts long")
     ctl = spark.createDataFrame([(10, 100, "1"), (11, 200, None), (12, 200, "2")],
                                 "update_id long, ts long, switch_value string")
-    for limit in (10, 0):
-        got = sorted((r.seq, r.switch_value, r._applied) for r in
-                     joins.control_asof_join(data, ctl, "ts", "update_id", "switch_value",
-                                             broadcast_limit=limit).collect())
-        assert got == [(1, None, False), (2, "1", True), (3, "2", True), (4, "2", True)]
+    got = sorted((r.seq, r.switch_value, r._applied) for r in
+                 joins.control_asof_join(data, ctl, "ts", "update_id", "switch_value").collect())
+    assert got == [(1, None, False), (2, "1", True), (3, "2", True), (4, "2", True)]
+
+
+def test_a_stray_time_leaves_the_buckets_small(spark):
+    df = spark.range(10_000).select((F.col("id") + 1_700_000_000_000).alias("ts")).union(spark.range(1))
+    b = sq.bucketed(df, F.col("ts"), target_rows=100)
+    assert b.groupBy(sq.BUCKET).count().agg(F.max("count")).first()[0] <= 200
+
+
+def test_heartbeat_series(spark):
+    df = readings(spark, [(1, "s", 0, 1, 0), (2, "s", 0, 1, 0), (3, "s", 0, 1, 7), (4, "t", 0, 1, 0)])
+    rows = sensors.heartbeats(df).collect()
+    assert sorted((r.sensor_id, r.period_ms, r.started_by, r.readings) for r in rows) == [("s", 200, 1, 2), ("s", 200, 3, 1), ("t", 200, 4, 1)]
+    arrived = {r.seq: r.arrived_at for r in df.collect()}
+    assert all((r.first_tick - arrived[r.started_by]).total_seconds() == 0.2 for r in rows)
 
 
 def test_sessions_merge_rows_exactly_one_gap_apart(spark):

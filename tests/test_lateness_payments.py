@@ -1,3 +1,6 @@
+import bisect
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,14 +68,17 @@ def test_payment_boundaries(spark):
     assert got == [(2, "t1", 11, 12, "b"), (3, "t2", 10, 9, None)]
 
 
-def test_asof_scan_path_agrees(spark, small):
+def test_asof_join_equals_search(spark, small):
     from eventide.plans import sensors
     data = sensors.readings(spark, small).select("seq", "sensor_id", "ts")
     from eventide.sources.tables import read_table
     ctl = read_table(spark, small, "switch_updates")
-    a = joins.control_asof_join(data, ctl, "ts", "update_id", "switch_value")
-    b = joins.control_asof_join(data, ctl, "ts", "update_id", "switch_value", broadcast_limit=0)
-    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    found = joins.control_asof_join(data, ctl, "ts", "update_id", "switch_value").collect()
+    steps = sorted((r.ts, r.update_id, r.switch_value) for r in ctl.collect())
+    times = [s[0] for s in steps]
+    want = [(r.seq, r.sensor_id, r.ts, steps[i - 1][2] if i else None, i > 0)
+            for r in data.collect() for i in [bisect.bisect_right(times, r.ts)]]
+    assert Counter(map(tuple, found)) == Counter(want)
 
 
 def test_watermark_copies_meet_same_watermark(spark):

@@ -46,12 +46,13 @@ def test_dedup_stream_drops_copies(spark):
     landing = os.path.join(base, "landing")
     rows = [(i, "s", i, i, BASE + dt.timedelta(seconds=i)) for i in range(10)]
     _land(spark, rows + rows[:3], landing)
-    _land(spark, rows[5:7], landing)
+    late = (10, "s", 10, 10, BASE - dt.timedelta(days=3))  # late, but no copy
+    _land(spark, [*rows[5:7], late], landing)
     q = jobs.start_dedup(spark, landing, os.path.join(base, "ckpt"), os.path.join(base, "table"), max_files=1)
     q.awaitTermination(300)
     q.stop()
     got = sorted(r.seq for r in jobs.read_dedup(spark, os.path.join(base, "table")).collect())
-    assert got == list(range(10))
+    assert got == list(range(11))
 
 
 def _run(q):
