@@ -39,6 +39,8 @@ WORDS = 5
 PERCENT = 80
 #: Shingles whose region has more members than this count as common.
 COMMON = 64
+#: Slots whose parity marks a set; more tell longer texts apart.
+SLOTS = 1024
 
 
 def required(n: int | Column) -> int | Column:
@@ -119,12 +121,12 @@ def shared_regions(members: DataFrame) -> DataFrame:
 
 
 def marks(shingles: np.ndarray) -> np.ndarray:
-    """Whether the number of shingles in each of 256 slots is odd, as four longs.
+    """Whether the number of shingles in each of ``SLOTS`` slots is odd, as bits of longs.
 
     Each shingle that only one of two sets has changes one bit, so the marks of two
     sets never differ in more bits than the sets in shingles.
     """
-    odd = np.bincount((shingles & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    odd = np.bincount((shingles % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -253,7 +255,7 @@ def across_groups(rows: DataFrame) -> DataFrame:
     once = ~F.col("y.outside") | (F.col("x.class") < F.col("y.class"))
     size = enough(F.least("x.rest", "y.rest"), F.col("x.n"), F.col("y.n"))
     # Linked sets differ in at most this share of their shingles: (100 - PERCENT) / (100 + PERCENT).
-    unlike = sum((F.bit_count(F.col("x.marks")[i].bitwiseXOR(F.col("y.marks")[i])) for i in range(4)), F.lit(0))
+    unlike = sum((F.bit_count(F.col("x.marks")[i].bitwiseXOR(F.col("y.marks")[i])) for i in range(SLOTS // 64)), F.lit(0))
     alike = F.coalesce((100 + PERCENT) * unlike <= (100 - PERCENT) * (F.col("x.n") + F.col("y.n")), F.lit(True))
     met = x.join(y, (F.col("x.region") == F.col("y.region")) & (F.col("x.group") != F.col("y.group")) & once & size & alike)
     a, b = F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")
