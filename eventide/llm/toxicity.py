@@ -176,12 +176,12 @@ def pooled_logits(logits: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.n
     return top + np.log(total), e / total[doc]
 
 
-def train(texts: list[str], labels: np.ndarray, seed: int = 5) -> Network:
-    """Fit a network to whole texts with 0/1 labels, in a fixed number of steps."""
+def train(texts: list[str], labels: np.ndarray, seed: int = 5) -> Network | None:
+    """Fit a network to whole texts with 0/1 labels, in a fixed number of steps; none without texts of both labels."""
     net, rng = Network(), np.random.default_rng(seed)
     sides = [np.flatnonzero(labels == k) for k in (0, 1)]
     if not all(map(len, sides)):
-        return net
+        return None
     first, second = ({k: np.zeros_like(v) for k, v in net.p.items()} for _ in range(2))
     for step in range(1, STEPS + 1):
         chosen = np.concatenate([rng.choice(side, BATCH // 2) for side in sides])
@@ -217,23 +217,29 @@ def score(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> DataFrame
     Learns from a bounded sample of ``labels`` (``doc_id`` and a 0/1 column
     ``label``) outside the held-out fifth.  Null and empty texts have one empty
     window; repeated rows are scored each; null labels and other columns are
-    ignored.  Without examples of both classes the network stays untrained and
-    its scores mean nothing.
+    ignored.  Without examples of both classes nothing can be learned, and score
+    and predicted are null.
     """
     net = docs.sparkSession.sparkContext.broadcast(train(*examples(docs, labels, label)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = sigmoid(net.value.scores(batch.column("text")).astype(float))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), pa.array(found)], names=["doc_id", "held_out", "score"])
+            found = pa.nulls(batch.num_rows, pa.float64()) if net.value is None else pa.array(sigmoid(net.value.scores(batch.column("text")).astype(float)))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), found], names=["doc_id", "held_out", "score"])
 
     scored = docs.select(F.col("doc_id").cast("long"), F.coalesce(held_out(), F.lit(False)).alias("held_out"), "text").mapInArrow(run, "doc_id long, held_out boolean, score double")
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
 def keep_clean(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> DataFrame:
-    """The rows of ``docs`` that :func:`score` would not call toxic, with all their columns."""
-    net = docs.sparkSession.sparkContext.broadcast(train(*examples(docs, labels, label)))
+    """The rows of ``docs`` that :func:`score` would not call toxic, with all their columns.
+
+    Without examples of both classes every row stays.
+    """
+    learned = train(*examples(docs, labels, label))
+    if learned is None:
+        return docs
+    net = docs.sparkSession.sparkContext.broadcast(learned)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

@@ -175,3 +175,11 @@ def test_scores_of_odd_texts(spark):
     docs, none = frame(spark, [None, "", "x" * 100_000, "a b c"]), spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert quality.score(docs, none).count() == toxicity.score(docs, none).count() == 4
     assert quality.score(frame(spark, []), none).count() == 0
+
+
+def test_no_text_is_toxic_without_examples_of_both_classes(spark):
+    docs = frame(spark, [f"a calm report on river {i} " * 60 for i in range(12)])
+    for known in ([], [(i, 0) for i in range(12)], [(i, 1) for i in range(12)]):
+        labels = spark.createDataFrame(known, "doc_id long, toxic int")
+        assert toxicity.keep_clean(docs, labels).count() == 12
+        assert toxicity.score(docs, labels).where("predicted = 1").count() == 0
