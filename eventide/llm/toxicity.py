@@ -3,8 +3,8 @@
 A word enters the network as the sum of two learned vectors: one of the word
 itself and one of its groups of letters, so that unseen forms of an insult are
 recognized by their stems.  A gated recurrent layer reads each window in both
-directions, attention weighs its words, and the windows' scores are pooled so
-that a single toxic passage marks its document.
+directions, attention weighs its words, and the highest window is the text's
+score: a single toxic passage marks its document, and clean ones never add up.
 """
 
 from __future__ import annotations
@@ -23,8 +23,10 @@ from eventide.llm.words import slices, split_words
 WINDOW, STRIDE = 16, 8
 SLOTS, SIZE, HIDDEN = 1 << 15, 8, 8
 GROUPS = (3, 5)
-#: Training takes up to so many labelled documents of each class, none longer than so many characters.
-EXAMPLES, LONGEST = 1500, 4000
+#: Training takes up to so many labelled documents of each class, of any length, until they have so many characters.
+EXAMPLES, SAMPLE = 1500, 8_000_000
+#: A step reads texts of each class until they have so many characters.
+PART = 250_000
 STEPS, BATCH, RATE = 500, 24, 0.02
 THRESHOLD = 0.5
 
@@ -156,24 +158,32 @@ class Network:
         lexicon.spread(d_vectors[:-1], g["by_word"], g["by_group"])
         return g
 
-    def scores(self, texts: pa.Array, most: int = 2048) -> np.ndarray:
-        """The pooled logit of each text, over all its windows."""
+    def logits(self, inputs: dict[str, np.ndarray], codes: np.ndarray, most: int = 2048) -> np.ndarray:
+        """What :meth:`forward` returns, for ``most`` windows at a time."""
+        return np.concatenate([self.forward(inputs, part) for part in np.array_split(codes, -(-len(codes) // most))])
+
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        """The logit of each text: that of its highest window."""
         offsets, codes, words = split_words(texts)
         if not len(codes):
             return np.full(len(texts), float(self.p["bias"][0]))
         inputs = self.projected(Lexicon(words).vectors(self.p["by_word"], self.p["by_group"]))
         places, doc = windows(offsets)
-        logits = np.concatenate([self.forward(inputs, np.where(w >= 0, codes[w], -1)) for w in np.array_split(places, -(-len(places) // most))])
-        return pooled_logits(logits, doc)[0]
+        return pooled_logits(self.logits(inputs, np.where(places >= 0, codes[places], -1)), doc)[0]
 
 
 def pooled_logits(logits: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """log(sum(exp(logit))) over each text's windows, and each window's share of that sum."""
-    starts = np.flatnonzero(np.diff(doc, prepend=-1))
-    top = np.maximum.reduceat(logits, starts)
-    e = np.exp(logits - top[doc])
-    total = np.add.reduceat(e, starts)
-    return top + np.log(total), e / total[doc]
+    """The highest logit of each text's windows, and each window's share in it: 1 for the first highest, else 0."""
+    top = np.maximum.reduceat(logits, np.flatnonzero(np.diff(doc, prepend=-1)))
+    highest = np.flatnonzero(logits == top[doc])
+    share = np.zeros_like(logits)
+    share[highest[np.diff(doc[highest], prepend=-1) > 0]] = 1
+    return top, share
+
+
+def until(sizes: np.ndarray, most: int) -> np.ndarray:
+    """Which items to take in turn until their sizes reach ``most``; the first one always."""
+    return np.cumsum(sizes) - sizes < most
 
 
 def train(texts: list[str], labels: np.ndarray, seed: int = 5) -> Network | None:
@@ -182,16 +192,22 @@ def train(texts: list[str], labels: np.ndarray, seed: int = 5) -> Network | None
     sides = [np.flatnonzero(labels == k) for k in (0, 1)]
     if not all(map(len, sides)):
         return None
+    sizes = np.array([len(t) for t in texts])
     first, second = ({k: np.zeros_like(v) for k, v in net.p.items()} for _ in range(2))
     for step in range(1, STEPS + 1):
-        chosen = np.concatenate([rng.choice(side, BATCH // 2) for side in sides])
+        drawn = [rng.choice(side, BATCH // 2) for side in sides]
+        drawn = [d[until(sizes[d], PART)] for d in drawn]
+        chosen, weight = np.concatenate(drawn), np.concatenate([np.full(len(d), 0.5 / len(d)) for d in drawn])
         offsets, codes, words = split_words(pa.array([texts[i] for i in chosen]))
         lexicon, keep = Lexicon(words), {}
         vectors = lexicon.vectors(net.p["by_word"], net.p["by_group"])
         places, doc = windows(offsets)
-        inside = np.where(places >= 0, codes[places], -1)
-        total, share = pooled_logits(net.forward(net.projected(vectors), inside, keep), doc)
-        slope = ((sigmoid(total) - labels[chosen]) / BATCH)[doc] * share
+        inside, inputs = np.where(places >= 0, codes[places], -1), net.projected(vectors)
+        total, share = pooled_logits(net.logits(inputs, inside), doc)
+        # Only the highest windows have a slope.
+        inside = inside[share > 0]
+        net.forward(inputs, inside, keep)
+        slope = (sigmoid(total) - labels[chosen]) * weight
         rate = RATE * min(1, 2 * (1 - step / (STEPS + 1)))
         for k, g in net.slopes(lexicon, vectors, inside, keep, slope.astype(np.float32)).items():
             first[k] += 0.1 * (g - first[k])
@@ -201,13 +217,17 @@ def train(texts: list[str], labels: np.ndarray, seed: int = 5) -> Network | None
 
 
 def examples(docs: DataFrame, labels: DataFrame, label: str) -> tuple[list[str], np.ndarray]:
-    """Up to ``EXAMPLES`` learnable documents of each class, the same ones on every run."""
-    short = docs.where(F.length("text") <= LONGEST).select("doc_id")
-    known = labels.where(F.col(label).isin(0, 1) & ~held_out()).select("doc_id", F.col(label).cast("int").alias("label")).join(short, "doc_id")
-    order = F.xxhash64("doc_id")
-    chosen = [known.where(F.col("label") == k).orderBy(order, "doc_id").limit(EXAMPLES) for k in (0, 1)]
+    """A bounded sample of the labelled documents of each class, the same ones on every run."""
+    sizes = docs.where("text is not null").select("doc_id", F.length("text").alias("size"))
+    known = labels.where(F.col(label).isin(0, 1) & ~held_out()).select("doc_id", F.col(label).cast("int").alias("label")).join(sizes, "doc_id")
+    chosen = []
+    for k in (0, 1):
+        rows = known.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(EXAMPLES).collect()
+        taken = until(np.array([r["size"] for r in rows], int), SAMPLE)
+        chosen += [r for r, t in zip(rows, taken) if t]
     # At most twice EXAMPLES ids.
-    found = docs.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").where(F.length("text") <= LONGEST).orderBy("doc_id", "text").select("text", "label").limit(2 * EXAMPLES).collect()
+    ids = docs.sparkSession.createDataFrame(chosen, known.schema).select("doc_id", "label")
+    found = docs.where("text is not null").join(F.broadcast(ids), "doc_id").orderBy("doc_id", "text").select("text", "label").limit(2 * EXAMPLES).collect()
     return [r["text"] for r in found], np.array([r["label"] for r in found], int)
 
 

@@ -183,3 +183,17 @@ def test_no_text_is_toxic_without_examples_of_both_classes(spark):
         labels = spark.createDataFrame(known, "doc_id long, toxic int")
         assert toxicity.keep_clean(docs, labels).count() == 12
         assert toxicity.score(docs, labels).where("predicted = 1").count() == 0
+
+
+def test_toxicity_learns_from_long_texts(spark):
+    """The sentences are made up."""
+    calm, rude = "the river was calm and the boats came home ", "you stupid worthless idiot "
+    docs = frame(spark, [calm * 150 + (rude * 3 if i % 2 else "") + calm * 150 for i in range(40)] + [calm * 4000])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int")
+    assert {r["doc_id"] for r in toxicity.keep_clean(docs, labels).collect()} == {*range(0, 41, 2)}
+
+
+def test_toxicity_does_not_rise_with_repetition():
+    once = " ".join(f"word{i}" for i in range(16)) + " "
+    few, many = toxicity.Network().scores(pa.array([once * 3, once * 5000]))
+    assert many == pytest.approx(few, abs=1e-4)
