@@ -16,8 +16,12 @@ from eventide.llm.storage import saved, table
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: In order: name, pattern, group with the credential, fewest characters of that group.
 BASE_KINDS = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]{24,}", 0, 24)]
-#: Long mixed strings that no named pattern covers.  They count as credentials only if few owners have them.
+#: Long mixed strings that no named pattern covers.  They count as credentials only if they look random and few owners have them.
 OTHER = ("other", r"(?<![A-Za-z0-9+/_=.@-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9A-Z+/_-]*[a-z])(?=[0-9a-z+/_-]*[A-Z])[A-Za-z0-9+/_-]{20,}", 0, 20)
+#: Words inside a value, as in paths and identifiers: letters of one case, with a vowel.
+WORD = "[A-Z]?(?=[a-z]{0,9}[aeiouy])[a-z]{3,}|(?=[A-Z]{0,9}[AEIOUY])[A-Z]{4,}"
+#: What is left without the words falls into runs of one kind; a random value has at least so many for each character.
+RUN, RUNS = "[A-Z]?[a-z]+|[A-Z]+|[0-9]+", 0.3
 #: A value that more owners or repositories have counts as a widely copied example.
 MOST_OWNERS = 3
 MOST_REPOSITORIES = 6
@@ -46,6 +50,11 @@ def matches(text: Column, kind: str, pattern: str, group: int, least: int) -> Co
     return F.when(text.rlike(pattern), placed).otherwise(empty)
 
 
+def looks_random(value: Column) -> Column:
+    """Whether the kinds of characters in ``value`` change too often for a path or an identifier."""
+    return F.regexp_count(F.regexp_replace(value, WORD, " "), F.lit(RUN)) >= RUNS * F.length(value)
+
+
 def ownership(found: DataFrame, owner: str, repository: str) -> DataFrame:
     """Per credential hash, the number of distinct owners and repositories.
 
@@ -64,13 +73,14 @@ def scan(docs: DataFrame, owner: str = "source", repository: str = "lang") -> Da
     (a repository is told apart within its owner).  Returns a row per span:
     doc_id, start, end, kind, secret (SHA-256 of the value), owners,
     repositories, live.  ``live`` marks values that few owners and few
-    repositories have.  Spans of kind ``other`` are returned only where live.
+    repositories have.  Spans of kind ``other`` are returned only where they look
+    random and are live.
 
     Null and empty texts have no spans; a null owner or repository counts for
     none; rows with equal ids are scanned each; other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
-    spans = F.concat(*[matches(text, *kind) for kind in [*BASE_KINDS, OTHER]])
+    spans = F.concat(*[matches(text, *kind) for kind in BASE_KINDS], F.filter(matches(text, *OTHER), lambda s: looks_random(s["value"])))
     own = docs.select(F.col("doc_id").cast("long"), F.col(owner).alias("owner"), F.when(F.col(owner).isNotNull(), F.struct(F.col(owner), F.col(repository))).alias("repository"), spans.alias("spans"))
     found = saved(own.where(F.size("spans") > 0).select("doc_id", "owner", "repository", F.inline("spans"))
                   .select("doc_id", "owner", "repository", "start", "end", "kind", F.sha2("value", 256).alias("secret")), "secrets")

@@ -197,3 +197,12 @@ def test_toxicity_does_not_rise_with_repetition():
     once = " ".join(f"word{i}" for i in range(16)) + " "
     few, many = toxicity.Network().scores(pa.array([once * 3, once * 5000]))
     assert many == pytest.approx(few, abs=1e-4)
+
+
+def test_paths_and_identifiers_are_no_secrets(spark):
+    """The random values are made up."""
+    names = ["src/main/java/app/Utf8Decoder", "Convolutional2DTransposeLayer", "GetUserById2FromDbApi", "docs/Release-2024/HTTP_ERROR_404_NotFound"]
+    values = ["x9Kq2LmZ7vTb4RwN8sYd", "k_live_7tQ2mZx9LbVw4KpR8sNd3FhJ", "Zq8/vT3+Lm5Kx0RbW7yNc2Hd9PfGs4Ju"]
+    docs = frame(spark, [f"see {x} there" for x in names + values])
+    clean = {r["doc_id"]: r["text"] for r in secret_scan.redact(docs, secret_scan.scan(docs)).collect()}
+    assert [clean[i] for i in range(7)] == [f"see {x} there" for x in names] + ["see [SECRET] there"] * 3
