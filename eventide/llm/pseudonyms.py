@@ -24,11 +24,19 @@ ROUNDS = 8
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099, 12, 31).toordinal()
 
-NUMBER = re.compile(r"""(?<!\w)(?<!\d[.])(?:
-    (?P<ymd>\d{4}-\d\d-\d\d) | (?P<dmy>\d\d?([./])\d\d?\3\d{4}) | (?P<ip>\d{1,3}(?:\.\d{1,3}){3}) | (?P<ssn>\d{3}-\d\d-\d{4})
-  | (?P<card>\d{13,19} | \d{4}([ -])\d{4}\7\d{4}\7\d{4} | \d{4}([ -])\d{6}\8\d{5})
-  | (?P<iban>[A-Z]{2}\d\d(?:\ ?[A-Z0-9]{4}){2,7}(?:\ ?[A-Z0-9]{1,3})?)
-)(?![\w-]) | (?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})|\(\d{3}\)|\d{3}(?=[.-]))[ .-]?\d{3}[ .-]?\d{4}(?![\w-]))""", re.VERBOSE | re.ASCII)
+#: Country codes of one and two digits; all others have three.
+COUNTRY = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+#: What may stand between two digits of an international number, such as the zero that is only dialled at home.
+GAP = r"(?:[ .-]?\(0\)[ .-]?|[ .-]?\(|\)[ .-]?|[ ./-])?"
+#: Where all numbers of a country have the same length, it tells where they end; others end with their last group of digits.
+INTERNATIONAL = rf"""\+(?:(?:(?:45|47)(?:{GAP}\d){{8}} | (?:31|33|34|41|48|61|351|420)(?:{GAP}\d){{9}} | (?:1|7|30|44|90|91)(?:{GAP}\d){{10}})(?![\w-])
+  | \d(?:{GAP}\d){{7,14}}(?![\w-]))"""
+
+NUMBER = re.compile(rf"""(?<!\w)(?<!\d[.])(?:
+    (?P<ymd>\d{{4}}-\d\d-\d\d) | (?P<dmy>\d\d?([./])\d\d?\3\d{{4}}) | (?P<ip>\d{{1,3}}(?:\.\d{{1,3}}){{3}}) | (?P<ssn>\d{{3}}-\d\d-\d{{4}})
+  | (?P<card>\d{{13,19}} | \d{{4}}([ -])\d{{4}}\7\d{{4}}\7\d{{4}} | \d{{4}}([ -])\d{{6}}\8\d{{5}})
+  | (?P<iban>[A-Z]{{2}}\d\d(?:\ ?[A-Z0-9]{{4}}){{2,7}}(?:\ ?[A-Z0-9]{{1,3}})?)
+)(?![\w-]) | (?P<phone>(?<![\w+])(?:{INTERNATIONAL} | (?:\(\d{{3}}\)|\d{{3}}(?=[.-]))[ .-]?\d{{3}}[ .-]?\d{{4}}(?![\w-])))""", re.VERBOSE | re.ASCII)
 EMAIL = re.compile(r"(?<![A-Za-z0-9._%+-])([A-Za-z0-9._%+-]+)(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)")
 
 
@@ -91,17 +99,26 @@ class Pseudonyms:
         return "".join(out)
 
     def day(self, year: int, month: int, day: int) -> datetime.date:
+        """Days above 12 stay above 12, so that day and month can be told apart in the pseudonym as in the date."""
         n = datetime.date(year, month, day).toordinal()
         if not FIRST_DAY <= n <= LAST_DAY:
             raise ValueError("not a date of a living person")
-        return datetime.date.fromordinal(FIRST_DAY + self.permute(n - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, "date", self.undo))
+        while True:
+            n = FIRST_DAY + self.permute(n - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, "date", self.undo)
+            new = datetime.date.fromordinal(n)
+            if (new.day > 12) == (day > 12):
+                return new
 
     def ymd(self, text: str) -> str:
         return self.day(*map(int, text.split("-"))).isoformat()
 
     def dmy(self, text: str) -> str:
+        """The month comes first only where the second number can't be one."""
         mark = "." if "." in text else "/"
-        return self.day(*map(int, text.split(mark)[::-1])).strftime(f"%d{mark}%m{mark}%Y")
+        first, second, year = map(int, text.split(mark))
+        if second > 12:
+            return self.day(year, first, second).strftime(f"%m{mark}%d{mark}%Y")
+        return self.day(year, second, first).strftime(f"%d{mark}%m{mark}%Y")
 
     def ip(self, text: str) -> str:
         return str(ipaddress.IPv4Address(self.permute(int(ipaddress.IPv4Address(text)), 1 << 32, "ip", self.undo)))
@@ -110,9 +127,11 @@ class Pseudonyms:
         return self.spelled(text, "ssn")
 
     def phone(self, text: str) -> str:
-        """Keeps the country code; a number is linked whether or not it is written with spaces."""
-        code = re.match(r"\+\d{1,3}(?=[ .(-])", text)
-        return self.spelled(text, "phone", len(code[0]) - 1 if code else 0)
+        """Keeps the country code; a number is linked however its digits are grouped."""
+        code = re.match(COUNTRY, re.sub(r"\D", "", text)) if text[0] == "+" else None
+        before, zero, after = text.partition("(0)") if code else (text, "", "")
+        new = self.spelled(before + after, "phone", len(code[0]) if code else 0)
+        return new[: len(before)] + zero + new[len(before) :]
 
     def card(self, text: str) -> str:
         """Keeps the issuer's first digit and makes the check digit right."""

@@ -206,3 +206,20 @@ def test_paths_and_identifiers_are_no_secrets(spark):
     docs = frame(spark, [f"see {x} there" for x in names + values])
     clean = {r["doc_id"]: r["text"] for r in secret_scan.redact(docs, secret_scan.scan(docs)).collect()}
     assert [clean[i] for i in range(7)] == [f"see {x} there" for x in names] + ["see [SECRET] there"] * 3
+
+
+def test_pseudonyms_of_international_numbers_and_month_first_dates():
+    """All numbers and dates are made up."""
+    names, back = pseudonyms.Pseudonyms(b"key"), pseudonyms.Pseudonyms(b"key", undo=True)
+    digits = lambda text: re.sub(r"\D", "", text)
+    for code, after, same in (("1", " 12", ["+15550109999", "+1 (555) 010-9999", "+1 555.010.9999"]), ("44", " 12", ["+44 20 7946 0958", "+442079460958", "+44 (0)20 7946 0958"]),
+                              ("33", " 12", ["+33 1 23 45 67 89", "+33123456789"]), ("49", ", 12", ["+49 30 1234567", "+49 (30) 123-4567"]), ("353", ", 12", ["+353 1 234 5678", "+35312345678"])):
+        new = [names.replace(x + after)[0] for x in same]
+        assert all(n.endswith(after) and n != x + after and back.replace(n)[0] == x + after for x, n in zip(same, new))
+        linked = {digits(n.removesuffix(after).replace("(0)", "")) for n in new}
+        assert len(linked) == 1 and linked.pop().startswith(code)
+    for year in range(1950, 2000):
+        texts = [f"12/25/{year}", f"25/12/{year}", f"{year}-12-25"]
+        (m, d, y), other, iso = (re.split("[/-]", names.replace(t)[0]) for t in texts)
+        assert other == [d, m, y] and iso == [y, m, d] != [str(year), "12", "25"]
+        assert [back.replace(names.replace(t)[0])[0] for t in texts] == texts
