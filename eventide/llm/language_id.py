@@ -18,7 +18,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from eventide.llm.storage import table
@@ -103,13 +102,12 @@ def rarity(docs: DataFrame) -> np.ndarray:
     return np.log((1 + n[-1]) / (1 + n[:-1])).astype(np.float32)
 
 
-def sampled(docs: DataFrame, most: int) -> DataFrame:
-    """At most ``most`` different texts of each language, drawn by a hash of the text."""
+def sampled(docs: DataFrame, size: int) -> DataFrame:
+    """About ``size`` different texts of each language (all, if it has fewer), drawn by a hash of the text."""
     drawn = docs.where("text is not null and lang is not null").select("text", "lang", F.xxhash64("text").alias("draw"))
-    order = Window.partitionBy("lang").orderBy("draw")
-    limits = (drawn.select("lang", "draw").distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
-              .groupBy("lang").agg(F.max("draw").alias("limit")))
-    return drawn.join(F.broadcast(limits), "lang").where("draw <= limit").dropDuplicates(["lang", "draw"]).select("lang", "text")
+    share = F.lit(float(size)) / F.approx_count_distinct("draw", 0.02)
+    limits = drawn.groupBy("lang").agg((share * 2.0**64 - 2.0**63).alias("limit"))
+    return drawn.join(limits, "lang").where("cast(draw as double) <= limit").dropDuplicates(["lang", "draw"]).select("lang", "text")
 
 
 def clusters(vectors: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -129,7 +127,7 @@ def clusters(vectors: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
 def learn(docs: DataFrame, *, sample: int = SAMPLE, centroids: int = CENTROIDS) -> tuple[np.ndarray, list]:
     """Learn from ``docs`` (text, lang): the weight of every place, and (language, centroid, least cosine) of all clusters.
 
-    The weights count all documents.  Centroids come from at most ``sample``
+    The weights count all documents.  Centroids come from about ``sample``
     different texts of each language.
     """
     weights = rarity(docs)

@@ -117,12 +117,12 @@ def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
     Overlapping spans are replaced together.  Documents without spans keep their text.
     """
-    lists = spans.where("live").groupBy(F.col("doc_id").alias("of")).agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("cuts"))
+    lists = spans.where("live").groupBy(F.col("doc_id").alias("_spans_of")).agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("_cuts"))
     cut = F.aggregate(
-        "cuts", F.struct(F.lit("").alias("out"), F.lit(0).alias("at")),
+        "_cuts", F.struct(F.lit("").alias("out"), F.lit(0).alias("at")),
         lambda acc, s: F.struct(
             F.when(s["start"] >= acc["at"], F.concat(acc["out"], F.substring(F.col("text"), acc["at"] + 1, s["start"] - acc["at"]), F.lit("[SECRET]")))
             .otherwise(acc["out"]).alias("out"), F.greatest(acc["at"], s["end"]).alias("at")),
         lambda acc: F.concat(acc["out"], F.substring(F.col("text"), acc["at"] + 1, F.length("text"))))
-    joined = docs.join(lists, docs["doc_id"] == lists["of"], "left")
-    return joined.withColumn("text", F.when(F.col("cuts").isNotNull(), cut).otherwise(F.col("text"))).select(docs.columns)
+    joined = docs.join(lists, docs["doc_id"] == lists["_spans_of"], "left")
+    return joined.withColumn("text", F.when(F.col("_cuts").isNotNull(), cut).otherwise(F.col("text"))).select(docs.columns)
