@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 from itertools import chain
 
@@ -72,22 +73,51 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     return [np.unique(code[a:b]) for a, b in zip((ends - many).tolist(), ends.tolist())]
 
 
+def marks(shingles: np.ndarray) -> np.ndarray:
+    """Whether the number of shingles in each of ``SLOTS`` slots is odd, as bits of longs.
+
+    Each shingle that only one of two sets has changes one bit, so the marks of two
+    sets never differ in more bits than the sets in shingles.
+    """
+    odd = np.bincount((shingles % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def alike(marks_a: Column, marks_b: Column, n: Column) -> Column:
+    """Whether the marks of two sets with ``n`` shingles in all leave it open that they are linked; true without marks."""
+    # Linked sets differ in at most this share of their shingles: (100 - PERCENT) / (100 + PERCENT).
+    unlike = sum((F.bit_count(marks_a[i].bitwiseXOR(marks_b[i])) for i in range(SLOTS // 64)), F.lit(0))
+    return F.coalesce((100 + PERCENT) * unlike <= (100 - PERCENT) * n, F.lit(True))
+
+
+@dataclass
+class Sets:
+    """One set for each class: ``marks`` has class, n, marks and row; ``members`` the set (its hashes' upper halves) of each row."""
+
+    marks: DataFrame
+    members: DataFrame
+
+
 def class_of(shingles: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
 def classes(docs: DataFrame) -> DataFrame:
-    """Each document's class, set size and regions: doc_id, class (null without words), n, regions."""
+    """Each document's class, set size, regions, set and marks: doc_id, class (null without words), n, regions, set, marks."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = shingle_sets(batch.column("text"))
             names = [class_of(s) if len(s) else None for s in sets]
             least = [s[: len(s) - (PERCENT * len(s) + 99) // 100 + required(len(s))].view(np.int64) for s in sets]
             bounds = np.concatenate([[0], np.cumsum([len(x) for x in least])]).astype(np.int32)
+            halves = [np.unique((s >> np.uint64(32)).astype(np.uint32)).tobytes() for s in sets]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                                              pa.ListArray.from_arrays(bounds, np.concatenate(least))], names=["doc_id", "class", "n", "regions"])
+                                              pa.ListArray.from_arrays(bounds, np.concatenate(least)), pa.array(halves, pa.binary()),
+                                              pa.array([marks(s) for s in sets], pa.list_(pa.int64()))],
+                                             names=["doc_id", "class", "n", "regions", "set", "marks"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, class long, n long, regions array<bigint>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        run, "doc_id long, class long, n long, regions array<bigint>, set binary, marks array<bigint>")
 
 
 def shared_regions(members: DataFrame) -> DataFrame:
@@ -120,18 +150,8 @@ def shared_regions(members: DataFrame) -> DataFrame:
     return ordered.mapInArrow(run, "region long, class long, n long, pivot long")
 
 
-def marks(shingles: np.ndarray) -> np.ndarray:
-    """Whether the number of shingles in each of ``SLOTS`` slots is odd, as bits of longs.
-
-    Each shingle that only one of two sets has changes one bit, so the marks of two
-    sets never differ in more bits than the sets in shingles.
-    """
-    odd = np.bincount((shingles % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
-
-
-def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
+def linked(pairs: DataFrame, sets: Sets) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough.  Only pairs that their marks don't rule out fetch their sets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = []
@@ -141,8 +161,11 @@ def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 kept.append(100 * both >= PERCENT * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    side = lambda name: sets.select(F.col("class").alias(name), F.col("set").alias(f"set_{name}"))
-    return pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b").mapInArrow(run, "a long, b long")
+    side = lambda name: sets.marks.select(F.col("class").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("n", "marks", "row")))
+    members = lambda name: sets.members.select(F.col("row").alias(f"row_{name}"), F.col("set").alias(f"set_{name}"))
+    open_pairs = alike(F.col("marks_a"), F.col("marks_b"), F.col("n_a") + F.col("n_b"))
+    near = saved(pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").where(open_pairs).select("a", "b", "row_a", "row_b"), "near")
+    return near.join(members("a"), "row_a").join(members("b"), "row_b").select("a", "b", "set_a", "set_b").mapInArrow(run, "a long, b long")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -171,23 +194,13 @@ def join(docs: DataFrame) -> DataFrame:
     five words are one shingle.  Rows that repeat a text are in one component;
     rows that repeat an id are returned each.  Other columns are ignored.
     """
-    known = saved(classes(docs), "classes")
+    known = saved(classes(docs).withColumn("row", F.monotonically_increasing_id()), "classes")
     members = known.where("class is not null").select(F.explode("regions").alias("region"), "class", "n")
     shared = saved(shared_regions(members), "regions")
 
-    # One text for each class that shares a region.
-    wanted = known.join(shared.select("class").distinct(), "class").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
-
-    def short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            # A repeated id may bring other texts along.
-            sets = [(c, s) for c, s in zip(batch.column("class").to_pylist(), shingle_sets(batch.column("text"))) if len(s) and class_of(s) == c]
-            halves = [np.unique((s >> np.uint64(32)).astype(np.uint32)).tobytes() for _, s in sets]
-            yield pa.RecordBatch.from_arrays([pa.array([c for c, _ in sets], pa.int64()), pa.array(halves, pa.binary()), pa.array([marks(s) for _, s in sets], pa.list_(pa.int64()))],
-                                             names=["class", "set", "marks"])
-
-    texts = docs.select("doc_id", "text").join(wanted, docs["doc_id"].eqNullSafe(wanted["doc_id"])).select("class", "text")
-    sets = saved(texts.mapInArrow(short, "class long, set binary, marks array<bigint>").dropDuplicates(["class"]), "sets")
+    # One row for each class that shares a region.
+    first = known.select("class", "row").join(shared.select("class").distinct(), "class").groupBy("class").agg(F.min("row").alias("row"))
+    sets = Sets(saved(known.select("class", "n", "marks", "row").join(first.select("row"), "row"), "marks"), known.select("row", "set"))
 
     met = shared.where("class != pivot").groupBy(F.col("class").alias("a"), F.col("pivot").alias("b")).agg(F.count("*").alias("times"), F.first("n").alias("n"))
     to_pivots = saved(linked(met.where(2 * F.col("times") >= required(F.col("n"))), sets), "pivot-links")
@@ -227,7 +240,7 @@ def regrouped(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("group", F.coalesce("root", "group")).select(rows.columns)
 
 
-def pivot_links(rows: DataFrame, sets: DataFrame, turn: int) -> DataFrame:
+def pivot_links(rows: DataFrame, sets: Sets, turn: int) -> DataFrame:
     """Links (a, b) between each region's pivot and its members of other groups.
 
     The pivot is drawn by a hash of region, class and ``turn``.  A class therefore
@@ -254,15 +267,12 @@ def across_groups(rows: DataFrame) -> DataFrame:
     x, y = rows.where("outside").alias("x"), rows.alias("y")
     once = ~F.col("y.outside") | (F.col("x.class") < F.col("y.class"))
     size = enough(F.least("x.rest", "y.rest"), F.col("x.n"), F.col("y.n"))
-    # Linked sets differ in at most this share of their shingles: (100 - PERCENT) / (100 + PERCENT).
-    unlike = sum((F.bit_count(F.col("x.marks")[i].bitwiseXOR(F.col("y.marks")[i])) for i in range(SLOTS // 64)), F.lit(0))
-    alike = F.coalesce((100 + PERCENT) * unlike <= (100 - PERCENT) * (F.col("x.n") + F.col("y.n")), F.lit(True))
-    met = x.join(y, (F.col("x.region") == F.col("y.region")) & (F.col("x.group") != F.col("y.group")) & once & size & alike)
+    met = x.join(y, (F.col("x.region") == F.col("y.region")) & (F.col("x.group") != F.col("y.group")) & once & size & alike(F.col("x.marks"), F.col("y.marks"), F.col("x.n") + F.col("y.n")))
     a, b = F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")
     return met.groupBy(a, b).agg(F.count("*").alias("times"), F.min(F.least(required(F.col("x.n")), required(F.col("y.n")))).alias("need"))
 
 
-def open_links(grouped: DataFrame, sets: DataFrame) -> DataFrame:
+def open_links(grouped: DataFrame, sets: Sets) -> DataFrame:
     """Links (a, b) between different groups, enough to connect all that belong together.
 
     Regions with over ``COMMON`` members come from widespread passages.  Pairs that
@@ -283,7 +293,8 @@ def open_links(grouped: DataFrame, sets: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("class", "n", "group")), pa.array(members, pa.list_(pa.int64()))], names=["class", "n", "group", "members"])
 
     heavy = common.where(F.size("regions") >= required(F.ceil(PERCENT * F.col("n") / 100))).select("class", "n", "group")
-    members = sets.join(heavy, "class").select("class", "n", "group", "set").mapInArrow(spelled, "class long, n long, group long, members array<bigint>")
+    heavy = saved(heavy.join(sets.marks.select("class", "row"), "class"), "heavy")
+    members = heavy.join(sets.members, "row").select("class", "n", "group", "set").mapInArrow(spelled, "class long, n long, group long, members array<bigint>")
     known = sizes.select(F.shiftrightunsigned("region", 32).alias("shingle"), "common").distinct()
     marked = members.select("class", "n", "group", F.explode("members").alias("shingle")).join(known, "shingle", "left")
     order = F.array_sort(F.collect_list(F.struct(F.coalesce("common", F.lit(False)).alias("common"), "shingle")))
@@ -300,7 +311,7 @@ def open_links(grouped: DataFrame, sets: DataFrame) -> DataFrame:
 
     elsewhere = across_groups(rows.where("common is null").withColumns({"rest": F.col("n"), "marks": F.lit(None).cast("array<bigint>")})).join(side("a"), "a", "left").join(side("b"), "b", "left")
     elsewhere = elsewhere.where(F.col("times") + F.when(F.col("regions_a").isNotNull() & F.col("regions_b").isNotNull(), also).otherwise(0) >= F.col("need"))
-    pairs = elsewhere.select("a", "b").union(across_groups(again.join(sets.select("class", "marks"), "class")).select("a", "b")).distinct()
+    pairs = elsewhere.select("a", "b").union(across_groups(again.join(sets.marks.select("class", "marks"), "class")).select("a", "b")).distinct()
     return reduce(DataFrame.union, links, linked(pairs, sets))
 
 

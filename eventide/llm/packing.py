@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.storage import saved, table, tokenizer_file
-from eventide.llm.tokens import encode_texts
+from eventide.llm.tokens import encode_texts, word_ids
 from eventide.llm.words import slices
 
 CAPACITY = 4096
@@ -122,6 +122,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(doc)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length), pa.array(sums, pa.int64()), pa.array(np.full(len(doc), shard, np.int32)), pa.array(nth)],
                 names=["doc_id", "piece", "start", "length", "ids_crc32", "shard", "nth"])
+        word_ids(tokenizer).known.clear()  # the next task of this worker may need the memory
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long, shard int, nth long")
 

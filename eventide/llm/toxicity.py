@@ -29,6 +29,8 @@ EXAMPLES, SAMPLE = 1500, 8_000_000
 PART = 250_000
 STEPS, BATCH, RATE = 500, 24, 0.02
 THRESHOLD = 0.5
+#: Bytes of text that a task scores at once; its memory follows them.
+SCORED = 1 << 20
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -227,7 +229,7 @@ def examples(docs: DataFrame, labels: DataFrame, label: str) -> tuple[list[str],
         chosen += [r for r, t in zip(rows, taken) if t]
     # At most twice EXAMPLES ids.
     ids = docs.sparkSession.createDataFrame(chosen, known.schema).select("doc_id", "label")
-    found = docs.where("text is not null").join(F.broadcast(ids), "doc_id").orderBy("doc_id", "text").select("text", "label").limit(2 * EXAMPLES).collect()
+    found = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(ids), "doc_id").orderBy("doc_id", "text").select("text", "label").limit(2 * EXAMPLES).collect()
     return [r["text"] for r in found], np.array([r["label"] for r in found], int)
 
 
@@ -243,7 +245,7 @@ def score(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> DataFrame
     net = docs.sparkSession.sparkContext.broadcast(train(*examples(docs, labels, label)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most=SCORED):
             found = pa.nulls(batch.num_rows, pa.float64()) if net.value is None else pa.array(sigmoid(net.value.scores(batch.column("text")).astype(float)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), found], names=["doc_id", "held_out", "score"])
 
@@ -262,7 +264,7 @@ def keep_clean(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> Data
     net = docs.sparkSession.sparkContext.broadcast(learned)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most=SCORED):
             yield batch.filter(pa.array(sigmoid(net.value.scores(batch.column("text")).astype(float)) < THRESHOLD))
 
     return docs.mapInArrow(run, docs.schema)
