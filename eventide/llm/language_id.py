@@ -107,7 +107,7 @@ def sampled(docs: DataFrame, size: int) -> DataFrame:
     drawn = docs.where("text is not null and lang is not null").select("text", "lang", F.xxhash64("text").alias("draw"))
     share = F.lit(float(size)) / F.approx_count_distinct("draw", 0.02)
     limits = drawn.groupBy("lang").agg((share * 2.0**64 - 2.0**63).alias("limit"))
-    return drawn.join(limits, "lang").where("cast(draw as double) <= limit").dropDuplicates(["lang", "draw"]).select("lang", "text")
+    return drawn.join(F.broadcast(limits), "lang").where("cast(draw as double) <= limit").dropDuplicates(["lang", "draw"]).select("lang", "text")
 
 
 def clusters(vectors: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
