@@ -124,3 +124,36 @@ def order_payment_kpis(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("judged"), F.count(F.when(matched, 1)).alias("matched"),
         F.count(F.when(F.col("status") == "timeout", 1)).alias("timed_out"),
         F.avg(wait).alias("avg_pay_seconds"), F.max(wait).alias("max_pay_seconds"))
+
+
+# Distinct payments and receipts that aren't the only two with their transaction id, and why.
+PAYMENT_EXCEPTIONS_SQL = """
+WITH r AS (
+  SELECT DISTINCT 'payment' AS source, order_id, tx_id, NULL AS pay_channel, ts FROM order_events WHERE event_type = 'pay'
+  UNION ALL SELECT DISTINCT 'receipt', NULL, tx_id, pay_channel, ts FROM receipts
+), c AS (
+  SELECT *, count(*) FILTER (source = 'payment') OVER w AS payments, count(*) FILTER (source = 'receipt') OVER w AS receipts
+  FROM r WINDOW w AS (PARTITION BY tx_id)
+)
+SELECT source, order_id, tx_id, pay_channel, ts,
+       CASE WHEN tx_id = '' THEN 'no_tx_id' WHEN payments = 0 OR receipts = 0 THEN 'no_partner' ELSE 'ambiguous' END AS reason
+FROM c WHERE tx_id = '' OR payments <> 1 OR receipts <> 1
+"""
+
+
+def payment_exceptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every payment and receipt that doesn't settle one to one, with the reason.
+
+    Rows without a transaction id are set aside first; they never meet in a group.
+    """
+    none = F.lit(None)
+    pays = read_table(spark, folder, "order_events").where("event_type = 'pay'").select(
+        F.lit("payment").alias("source"), "order_id", "tx_id", none.cast("string").alias("pay_channel"), "ts")
+    receipts = read_table(spark, folder, "receipts").select(F.lit("receipt").alias("source"), none.cast("long").alias("order_id"), "tx_id", "pay_channel", "ts")
+    rows = pays.unionByName(receipts).distinct()
+    named = rows.where("tx_id != ''")
+    sides = named.groupBy("tx_id").agg(F.count_if(F.col("source") == "payment").alias("payments"), F.count_if(F.col("source") == "receipt").alias("receipts"))
+    reason = F.when((F.col("payments") == 0) | (F.col("receipts") == 0), "no_partner").otherwise("ambiguous")
+    open_sides = sides.where("payments != 1 or receipts != 1").select("tx_id", reason.alias("reason"))
+    columns = ["source", "order_id", "tx_id", "pay_channel", "ts", "reason"]
+    return named.join(open_sides, "tx_id").select(columns).union(rows.where("tx_id = ''").withColumn("reason", F.lit("no_tx_id")).select(columns))
