@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.operators import sequence as sq
@@ -36,11 +36,10 @@ def rising_alerts(df: DataFrame, keys: Sequence[str], order: Sequence[str], orde
     flagged = nb.withColumn("_rise", rising)
     streaks = sq.scan(flagged, keys, ["_pos"], {"_streak": ("sum", (~F.col("_rise")).cast("long"))})
     per = streaks.groupBy(*keys, "_streak").agg(
-        F.min("_t").alias("_start"),
+        F.min(sq.BUCKET).alias(sq.BUCKET), F.min("_t").alias("_start"),
         F.array_sort(F.collect_list(F.when(F.col("_rise"), F.struct("_pos", "_t", F.col(id_col).alias("_id")))))
         .alias("_rows"))
-    w = Window.partitionBy(*keys).orderBy("_streak")
-    per = per.withColumn("_next_start", F.lead("_start").over(w))
+    per = sq.neighbors(per, keys, ["_streak"], ["_start"], nxt=1).withColumn("_next_start", F.col("next_1._start"))
     zero = F.struct(F.lit(None).cast("long").alias("d"), F.lit(None).cast(df.schema[id_col].dataType).alias("by"),
                     F.array().cast(f"array<struct<d:bigint,by:{df.schema[id_col].dataType.simpleString()}>>")
                     .alias("fired"))

@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from eventide.operators import sequence as sq
 
 
-def _prepared(df: DataFrame, order: Sequence[str], width: int | None, min_width: int = 1) -> DataFrame:
+def _prepared(df: DataFrame, order: Sequence[str], width: int | None) -> DataFrame:
     if sq.BUCKET in df.columns:
         return df
-    return sq.bucketed(df, F.col(order[0]), width=width, min_width=min_width)
+    return sq.bucketed(df, F.col(order[0]), width=width)
 
 
 def next_outcomes(df: DataFrame, keys: Sequence[str], order: Sequence[str], ts: str,

@@ -12,9 +12,9 @@ consecutive ranges of a numeric order column -- and work in two levels:
    with that summary on the same columns, so the large side is shuffled once
    and every later window on (key, bucket) reuses that partitioning.
 
-Bucket width is derived from the data volume (``bucket_width``) so that a
-bucket holds about ``target_rows`` rows even if a single key holds a third of
-all rows, and the number of buckets, hence the summary, stays bounded.
+Buckets are cut by row count (``bucket_cuts``), so that each holds about
+``target_rows`` rows even if a single key holds a third of all rows, or one
+second nine tenths of them.
 
 Key columns passed here must not be null.
 """
@@ -30,6 +30,9 @@ BUCKET = "_bucket"
 OWN = "_own"
 DEFAULT_TARGET_ROWS = 2_000_000
 DEFAULT_MAX_BUCKETS = 1 << 20
+SEGMENTS = 1000
+MOST_CUTS = 32_000
+FAN = 32
 
 AggSpec = tuple[str, Column]
 
@@ -66,12 +69,49 @@ def add_buckets(df: DataFrame, order_num: Column, width: int) -> DataFrame:
     return df.withColumn(BUCKET, bucket_of(order_num, width))
 
 
-def bucketed(df: DataFrame, order_num: Column, *, width: int | None = None,
-             min_width: int = 1, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
-    """``df`` with a bucket column; sizes the buckets from the data if needed."""
-    if width is None:
-        width = bucket_width(df, order_num, target_rows=target_rows, min_width=min_width)
-    return add_buckets(df, order_num, max(int(width), int(min_width)))
+def bucket_cuts(df: DataFrame, order_num: Column, *, target_rows: int = DEFAULT_TARGET_ROWS) -> list[int]:
+    """Where to cut the rows' order so that each stretch holds about ``target_rows`` rows.
+
+    One small aggregate reads quantiles of the order column.  Rows with equal
+    values stay together.  Beyond ``SEGMENTS`` stretches, those between
+    neighbouring quantiles are cut into equal widths.  Pass the cuts to
+    ``bucketed`` to use them again for other rows; they only shape the
+    partitioning, and any cuts give the same results.
+    """
+    shares = [i / SEGMENTS for i in range(1, SEGMENTS)]
+    row = df.agg(F.count(order_num).alias("n"), F.percentile_approx(order_num.cast("long"), shares, 10 * SEGMENTS).alias("cuts")).first()
+    if not row["n"]:
+        return [0]
+    buckets = max(2, -(-row["n"] // int(target_rows)))
+    quantiles = [int(c) for c in row["cuts"]]
+    if buckets <= SEGMENTS:
+        return sorted({quantiles[i * SEGMENTS // buckets - 1] for i in range(1, buckets)})
+    parts = min(-(-buckets // SEGMENTS), MOST_CUTS // SEGMENTS)
+    return sorted({lo + (hi - lo) * k // parts for lo, hi in zip(quantiles, quantiles[1:], strict=False) for k in range(parts)} | {quantiles[-1]})
+
+
+def cuts_below(x: Column, cuts: Sequence[int]) -> Column:
+    """How many of the sorted ``cuts`` are at most ``x``: a few comparisons, or a search through tables of tables."""
+    if len(cuts) <= FAN:
+        return sum((F.coalesce(x >= F.lit(c), F.lit(False)).cast("long") for c in cuts), F.lit(0).cast("long"))
+    size = FAN
+    while size * FAN < len(cuts):
+        size *= FAN
+    heads = cuts[::size]
+    group = cuts_below(x, heads)
+    rest = [cuts[i + 1 : i + size] for i in range(0, len(cuts), size)]
+    inner = F.array(*[F.array(*[F.lit(c).cast("long") for c in r]) for r in rest])
+    inside = F.coalesce(F.size(F.filter(F.try_element_at(inner, group.cast("int")), lambda c: c <= x)), F.lit(0))
+    return F.when(group > 0, (group - 1) * size + 1 + inside).otherwise(F.lit(0)).cast("long")
+
+
+def bucketed(df: DataFrame, order_num: Column, *, width: int | Sequence[int] | None = None,
+             target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """``df`` with a bucket column, of a fixed ``width`` or between cuts (taken from ``df`` by default)."""
+    if isinstance(width, int):
+        return add_buckets(df, order_num, width)
+    cuts = bucket_cuts(df, order_num, target_rows=target_rows) if width is None else width
+    return df.withColumn(BUCKET, cuts_below(order_num.cast("long"), cuts))
 
 
 def _window(keys: Sequence[str]) -> Window:

@@ -136,7 +136,7 @@ def changelog(readings: DataFrame, key: str, order: list[str], value: str, id_co
 
     The key's first row adds its sum; each later row retracts the previous sum
     and adds the new one, unless its value is 0 and the sum is unchanged.
-    ``order[0]`` is a timestamp; ``width`` is its bucket width in microseconds.
+    ``order[0]`` is a timestamp; ``width`` is its bucket width, or the cuts between buckets, in microseconds.
     """
     b = sq.bucketed(readings, F.unix_micros(F.col(order[0])), width=width)
     s = sq.scan(b, [key], order, {"_sum": ("sum", F.col(value).cast("long")), "_n": ("count", F.lit(1))})
@@ -150,9 +150,9 @@ def changelog(readings: DataFrame, key: str, order: list[str], value: str, id_co
 def sensor_json_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """Running level sum per sensor from the JSON topic, as a retract-and-add changelog."""
     raw = feed_messages(spark, folder).where(F.col("topic") == feed.JSON_TOPIC)
-    # Bucket sizes from the raw column: an upper bound on the decoded rows,
-    # so buckets can only come out smaller than the target.
-    width = sq.bucket_width(raw, F.unix_micros(F.col("published_at")))
+    # Cuts from the raw column spare decoding the messages twice; there are
+    # fewer decoded rows, so buckets can only come out smaller than the target.
+    width = sq.bucket_cuts(raw, F.unix_micros(F.col("published_at")))
     parsed = parse_feed(raw).where("is_valid")
     return changelog(parsed, "sensor_id", ["published_at", "msg_partition", "msg_offset"], "vc",
                      ["msg_partition", "msg_offset"], width=width)

@@ -4,6 +4,7 @@ import datetime as dt
 
 import numpy as np
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventide.operators import joins, lateness, running, windows
@@ -85,6 +86,22 @@ def test_a_stray_time_leaves_the_buckets_small(spark):
     assert b.groupBy(sq.BUCKET).count().agg(F.max("count")).first()[0] <= 200
 
 
+def test_a_burst_is_cut_into_buckets_like_any_other_time(spark):
+    # Nine tenths of the rows lie in one second of a year.
+    burst = spark.range(9_000).select((F.col("id") % 1000 + 1_700_000_000_000).alias("ts"))
+    df = burst.union(spark.range(1_000).select(F.col("id") * 31_536_000 + 1_680_000_000_000))
+    for target in (5000, 100, 20):
+        sizes = [r["count"] for r in sq.bucketed(df, F.col("ts"), target_rows=target).groupBy(sq.BUCKET).count().collect()]
+        assert max(sizes) <= 2 * target and len(sizes) <= 2 * 10_000 / target + 1
+
+
+@pytest.mark.parametrize("n", [0, 1, 32, 33, 200, 1500])
+def test_buckets_number_the_cuts_below(spark, n):
+    cuts = [10 * i for i in range(n)]
+    found = spark.range(-5, 10 * n + 15, 5).withColumn("b", sq.cuts_below(F.col("id"), cuts)).collect()
+    assert all(r["b"] == sum(c <= r["id"] for c in cuts) for r in found)
+
+
 def test_heartbeat_series(spark):
     df = readings(spark, [(1, "s", 0, 1, 0), (2, "s", 0, 1, 0), (3, "s", 0, 1, 7), (4, "t", 0, 1, 0)])
     rows = sensors.heartbeats(df).collect()
