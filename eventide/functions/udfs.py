@@ -12,18 +12,24 @@ generation.  When Python is unavoidable these wrappers keep it vectorized
 * ``grouped_fold`` -- a user reduction per key as a grouped-aggregate pandas
   UDF; ``partial_fold`` first folds inside each partition and then merges the
   partials per key, so no key's rows have to meet in one task.
-* ``keyed_process`` -- user logic over a key's rows in order, per
-  (key, order bucket) with a carried-in state, so hot keys are split.
+* ``keyed_process`` -- user logic over a key's rows in order, with state of
+  its own for each key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from eventide.session import ship_package
 
@@ -86,17 +92,48 @@ def partial_fold(df: DataFrame, keys: Sequence[str], create: Callable[[pd.DataFr
 
 
 def keyed_process(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                  fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str, *,
-                  bucket: str | None = None) -> DataFrame:
+                  fn: Callable[[tuple, Iterator[pa.RecordBatch]], Iterable[tuple]], schema: str) -> DataFrame:
     """User logic over each key's rows in ``order``.
 
-    Rows of a group arrive sorted; with ``bucket`` (an order-bucket column, see
-    ``operators.sequence``) a hot key is processed as several groups.
+    ``fn(key, batches)`` reads the key's rows as Arrow batches and yields output
+    rows.  What it keeps in its local variables is the key's state, from the
+    first row to the last.  A task holds one batch of rows at a time, however
+    many a key has; batches that ``fn`` leaves unread are skipped.
     """
-    group = list(keys) + ([bucket] if bucket else [])
-    order = list(order)
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return fn(pdf.sort_values(order, kind="mergesort"))
+    target, places = to_arrow_schema(StructType.fromDDL(schema)), [df.columns.index(k) for k in keys]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out = []
+        parts = groupby(cut_by_key(batches, places), key=lambda part: part[0])
+        for (_, key), group in parts:
+            for row in fn(key, (rows for _, rows in group)):
+                out.append(row)
+                if len(out) == 10_000:
+                    yield as_batch(out, target)
+                    out = []
+        if out:
+            yield as_batch(out, target)
     ship_package(df.sparkSession)
-    return df.groupBy(*group).applyInPandas(run, schema)
+    return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+
+
+def as_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema.names)
+
+
+def cut_by_key(batches: Iterable[pa.RecordBatch], places: Sequence[int]) -> Iterator[tuple[tuple[int, tuple], pa.RecordBatch]]:
+    """Cut sorted batches where a key column changes: ((number of the key, key), its rows)."""
+    number, last = 0, None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        changed = np.zeros(batch.num_rows - 1, bool)
+        for column in (batch.column(i) for i in places):
+            a, b = column[:-1], column[1:]
+            changed |= pc.fill_null(pc.not_equal(a, b), False).to_numpy(zero_copy_only=False)
+            changed |= pc.xor(a.is_null(), b.is_null()).to_numpy(zero_copy_only=False)
+        starts = np.concatenate([[0], np.flatnonzero(changed) + 1])
+        keys = zip(*(batch.column(i).take(pa.array(starts)).to_pylist() for i in places), strict=True)
+        for key, start, end in zip(keys, starts.tolist(), [*starts[1:].tolist(), batch.num_rows], strict=True):
+            number, last = number + (key != last), key
+            yield (number, key), batch.slice(start, end - start)

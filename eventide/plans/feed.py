@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventide.operators import sequence as sq
 from eventide.session import work_dir
 from eventide.sinks import messages
+from eventide.sinks.outputs import write_outputs
 from eventide.sources import feed
 from eventide.sources.tables import read_table
 
@@ -96,18 +97,16 @@ def parse_feed(msgs: DataFrame) -> DataFrame:
     return feed.decode_readings(feed.distinct_messages(msgs))
 
 
-def sensor_feed_parse(spark: SparkSession, folder: str) -> DataFrame:
-    """Decode the CSV and JSON sensor topics into typed, validated readings."""
-    parsed = parse_feed(feed_messages(spark, folder))
-    return parsed.select("topic", "msg_partition", "msg_offset", "is_valid", "sensor_id", "ts", "vc")
+def write_parsed(parsed: DataFrame, path: str) -> DataFrame:
+    """Valid messages to the output ``readings`` and invalid ones, with their raw value, to ``quarantine``, in one pass."""
+    return write_outputs(parsed, path, {"readings": F.col("is_valid"), "quarantine": ~F.col("is_valid")})
 
 
-def write_parsed(parsed: DataFrame, readings_path: str, quarantine_path: str) -> None:
-    """Valid readings to one table; invalid messages, with their raw value, to a quarantine table."""
-    parsed.where("is_valid").select(*feed.MESSAGE_ID, "sensor_id", "ts", "vc", "published_at") \
-        .write.mode("append").parquet(readings_path)
-    parsed.where("NOT is_valid").select(*feed.MESSAGE_ID, "msg_key", "msg_value", "published_at") \
-        .write.mode("append").parquet(quarantine_path)
+def sensor_feed_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode the CSV and JSON sensor topics into typed, validated readings."""
+    parsed = parse_feed(feed_messages(spark, folder)).select(*feed.MESSAGE_ID, "is_valid", "sensor_id", "ts", "vc", "msg_key", "msg_value", "published_at")
+    written = write_parsed(parsed, f"{work_dir(spark, 'sensor-feed')}/outputs")
+    return written.select("topic", "msg_partition", "msg_offset", "is_valid", "sensor_id", "ts", "vc")
 
 
 def topic_filter(spark: SparkSession, msgs: DataFrame, sensor_id: str = HOT_SENSOR) -> DataFrame:

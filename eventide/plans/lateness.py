@@ -6,12 +6,14 @@ row it is the greatest event time seen so far minus the delay.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.operators import lateness
 from eventide.operators import sequence as sq
 from eventide.plans.sensors import ARRIVAL, arrival_num, readings
+from eventide.session import work_dir
+from eventide.sinks.outputs import output, write_outputs
 
 WINDOW_MS = 5000
 DELAY_MS = 3000
@@ -69,19 +71,30 @@ def classified(spark: SparkSession, folder: str) -> DataFrame:
         .withColumn("window_start", sq.bucket_of(F.col("ts"), WINDOW_MS))
 
 
-def sensor_window_lateness(spark: SparkSession, folder: str) -> DataFrame:
-    """Count readings per sensor in 5 s event-time windows, 3 s delay, 2 s allowed lateness.
+def window_versions(judged: DataFrame, path: str) -> DataFrame:
+    """Every result that the windows emit, and the rows that come too late for theirs.
 
-    ``rows`` is the window's last emitted result; every accepted late row
-    re-emits the window with one more row.
+    A window fires with its rows so far once the watermark passes its end, and
+    again, one row larger, for each late row it still accepts.  Results go to the
+    output ``windows``, dropped rows to ``late``; ``seq`` is the row that made the
+    result final.
     """
-    c = classified(spark, folder).where(F.col("class") != "dropped")
-    return c.groupBy("sensor_id", "window_start").agg(
-        (F.col("window_start") + WINDOW_MS).alias("window_end"),
-        F.count(F.when(F.col("class") == "on_time", 1)).alias("on_time"),
-        F.count(F.when(F.col("class") == "accepted_late", 1)).alias("accepted_late"),
-        F.count(F.lit(1)).alias("rows")).select(
-        "sensor_id", "window_start", "window_end", "on_time", "accepted_late", "rows")
+    late, dropped = F.col("class") == "accepted_late", F.col("class") == "dropped"
+    window = Window.partitionBy("sensor_id", "window_start", dropped)
+    so_far = window.orderBy(*ARRIVAL).rowsBetween(Window.unboundedPreceding, 0)
+    counted = judged.withColumns({"on_time": F.count_if(~late).over(window), "accepted_late": F.count_if(late).over(so_far),
+                                  "rows": F.count("*").over(so_far)})
+    fires = ~dropped & (late | (F.col("rows") == F.col("on_time")))
+    rows = counted.select("seq", "sensor_id", "ts", "vc", "arrived_at", "class", "window_start", (F.col("window_start") + WINDOW_MS).alias("window_end"),
+                          "on_time", "accepted_late", "rows")
+    return write_outputs(rows, path, {"windows": fires, "late": dropped})
+
+
+def sensor_window_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """Count readings per sensor in 5 s event-time windows, 3 s delay, 2 s allowed lateness: each window's last result."""
+    emitted = output(window_versions(classified(spark, folder), f"{work_dir(spark, 'window-lateness')}/outputs"), "windows")
+    return emitted.groupBy("sensor_id", "window_start", "window_end").agg(
+        *[F.max(c).alias(c) for c in ("on_time", "accepted_late", "rows")])
 
 
 def late_rows_output(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import joins, patterns
+from eventide.session import work_dir
+from eventide.sinks.outputs import OUTPUT, write_outputs
 from eventide.sources.tables import read_table
 
 ORDER_KEY = ["order_id"]
@@ -42,14 +44,15 @@ def creation_outcomes(orders: DataFrame, within: int = PAY_WINDOW_SECONDS) -> Da
     return res.select("order_id", F.col("a.ts").alias("create_ts"), F.col("b.ts").alias("pay_ts"), "status")
 
 
-def order_timeouts(spark: SparkSession, folder: str) -> DataFrame:
-    """Matched payments and timed-out creations of the order log, one row per creation judged."""
-    return creation_outcomes(read_table(spark, folder, "order_events"))
+def write_outcomes(outcomes: DataFrame, path: str) -> DataFrame:
+    """Matches to the output ``matched`` and timed-out creations to ``timeout``, in one pass."""
+    return write_outputs(outcomes, path, {status: F.col("status") == status for status in ("matched", "timeout")})
 
 
-def split_outcomes(outcomes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The main output (matches) and the side output (timeouts) as two tables."""
-    return outcomes.where(F.col("status") == "matched"), outcomes.where(F.col("status") == "timeout")
+def order_timeouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Matched payments and timed-out creations of the order log, one row per creation judged."""
+    outcomes = creation_outcomes(read_table(spark, folder, "order_events"))
+    return write_outcomes(outcomes, f"{work_dir(spark, 'order-timeouts')}/outputs").drop(OUTPUT)
 
 
 # Payments matched once with receipts of the same transaction id: per id, in

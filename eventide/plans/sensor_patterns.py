@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from eventide.operators import patterns
 from eventide.operators import sequence as sq
 from eventide.plans.sensors import valued
-from eventide.session import materialize
+from eventide.session import materialize, work_dir
+from eventide.sinks.outputs import OUTPUT, write_outputs
 
 KEY = ["sensor_id"]
 EVENT_ORDER = ["ts", "arrived_at", "seq"]
@@ -340,5 +341,6 @@ def pattern_timeouts(spark: SparkSession, folder: str) -> DataFrame:
     """Low then directly High within 2 s, also reporting attempts that time out."""
     res = patterns.next_outcomes(readings_by_time(spark, folder), KEY, EVENT_ORDER, "ts", _low(), _high(), 2000,
                                  ["seq", "ts"])
-    return res.select("sensor_id", F.col("a.seq").alias("a_seq"), F.col("a.ts").alias("a_ts"),
-                      F.col("b.seq").alias("b_seq"), "status")
+    res = res.select("sensor_id", F.col("a.seq").alias("a_seq"), F.col("a.ts").alias("a_ts"), F.col("b.seq").alias("b_seq"), "status")
+    routes = {status: F.col("status") == status for status in ("matched", "timeout")}
+    return write_outputs(res, f"{work_dir(spark, 'pattern-timeouts')}/outputs", routes).drop(OUTPUT)

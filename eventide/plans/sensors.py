@@ -9,13 +9,18 @@ spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions import udfs
 from eventide.operators import alerts as alerts_mod
 from eventide.operators import joins, running, windows
 from eventide.operators import sequence as sq
 from eventide.session import work_dir
+from eventide.sinks.outputs import output, write_outputs
 from eventide.sources.tables import SENSOR_READINGS, read_table
 
 KEY = ["sensor_id"]
@@ -363,25 +368,28 @@ def window_aggregate(spark: SparkSession, folder: str) -> DataFrame:
     return _arrival_windows(valued(spark, folder), "5 seconds", None, [F.sum(F.col("vc").cast("long")).alias("vc_sum")])
 
 
-def apply_to_windows(df: DataFrame, size: str, fn) -> DataFrame:
+WindowFunction = Callable[[tuple, Iterator[pa.RecordBatch]], Iterator[tuple]]
+
+
+def apply_to_windows(df: DataFrame, size: str, fn: WindowFunction, schema: str) -> DataFrame:
     """Apply ``fn`` to every (sensor, arrival window) and all of its rows.
 
-    ``fn`` returns aggregate column expressions over the window's rows (for
-    example ``F.count``, ``F.max_by`` or ``F.aggregate`` over a bounded
-    buffer); Spark evaluates them with map-side partial aggregation, so a
-    window's rows are never gathered into one array and a busy sensor's window
-    costs no more memory than a quiet one's.  Returns the key, the window
-    bounds and ``fn``'s columns.
+    ``fn`` gets ``(sensor_id, window_start, window_end)`` and the window's rows in
+    arrival order as an iterator of Arrow batches, and yields rows of ``schema``.
     """
-    grouped = windows.time_windows(df, KEY, F.col("arrived_at"), size, None, fn())
-    names = [c for c in grouped.columns if c not in ("sensor_id", "window")]
-    return grouped.select("sensor_id", F.col("window.start").alias("window_start"),
-                          F.col("window.end").alias("window_end"), *names)
+    bounds = F.window("arrived_at", size)
+    rows = df.withColumns({"window_start": bounds["start"], "window_end": bounds["end"]})
+    return udfs.keyed_process(rows, ["sensor_id", "window_start", "window_end"], ARRIVAL, fn, schema)
+
+
+def count_rows(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    yield *key, sum(batch.num_rows for batch in batches)
 
 
 def window_apply(spark: SparkSession, folder: str) -> DataFrame:
-    """Per sensor and 5 s arrival window, a function over all its rows; here the count."""
-    return apply_to_windows(readings(spark, folder), "5 seconds", lambda: [F.count(F.lit(1)).alias("rows")])
+    """Per sensor and 5 s arrival window, a function over all its rows; here its key, bounds and count."""
+    rows = readings(spark, folder).select("sensor_id", *ARRIVAL)
+    return apply_to_windows(rows, "5 seconds", count_rows, "sensor_id string, window_start timestamp, window_end timestamp, rows long")
 
 
 # --------------------------------------------------------------- count windows
@@ -538,23 +546,21 @@ def sensor_filter_export(spark: SparkSession, folder: str) -> DataFrame:
     return read_pipe_delimited(spark, path, schema)
 
 
+def level_routes() -> dict[str, Column]:
+    return {"main": F.lit(True), "high": F.col("vc") > 10, "mid": (F.col("vc") > 5) & (F.col("vc") <= 10)}
+
+
 def route_outputs(df: DataFrame) -> DataFrame:
     """Tag each reading with every output it reaches: 'main', plus 'high'
     (vc > 10) or 'mid' (5 < vc <= 10).  Null levels reach 'main' only."""
-    tags = F.array_compact(F.array(
-        F.lit("main"),
-        F.when(F.col("vc") > 10, F.lit("high")),
-        F.when((F.col("vc") > 5) & (F.col("vc") <= 10), F.lit("mid"))))
+    tags = F.array_compact(F.array(*[F.when(condition, F.lit(name)) for name, condition in level_routes().items()]))
     return df.select("seq", "sensor_id", "ts", "vc", F.explode(tags).alias("output"))
 
 
-def write_outputs(tagged: DataFrame, path: str) -> None:
-    """Write each output to its own table (one folder per output value) under a new folder."""
-    tagged.write.mode("errorifexists").partitionBy("output").parquet(path)
-
-
 def sensor_side_outputs(spark: SparkSession, folder: str) -> DataFrame:
-    return route_outputs(readings(spark, folder))
+    """Every reading in the main output, and high and middle ones in a table of their own as well."""
+    rows = readings(spark, folder).select("seq", "sensor_id", "ts", "vc")
+    return write_outputs(rows, f"{work_dir(spark, 'side-outputs')}/outputs", level_routes())
 
 
 def sensor_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -589,17 +595,19 @@ def control_asof_join(spark: SparkSession, folder: str) -> DataFrame:
 RISE_DELAY_US = 5_000_000
 
 
-def rising_alert_outputs(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The main output (an 'ok' record per reading) and the alert side output."""
-    ok = df.select("seq", "sensor_id", "ts", "vc", F.lit("ok").alias("status"))
+def rising_alert_outputs(df: DataFrame, path: str) -> DataFrame:
+    """An ``ok`` record for every reading, and the output ``alerts``."""
+    ok = df.select("seq", "sensor_id", "ts", "vc", F.lit(None).cast("timestamp").alias("alert_at"), F.lit(None).cast("long").alias("armed_seq"))
     alerts = alerts_mod.rising_alerts(df, KEY, ARRIVAL, arrival_num(), "vc", arrival_num(), RISE_DELAY_US, "seq")
-    return ok, alerts.select("sensor_id", F.timestamp_micros("alert_us").alias("alert_at"),
-                             F.col("armed_by").alias("armed_seq"))
+    alerts = alerts.select("sensor_id", F.timestamp_micros("alert_us").alias("alert_at"), F.col("armed_by").alias("armed_seq"))
+    rows = ok.unionByName(alerts, allowMissingColumns=True)
+    return write_outputs(rows, path, {"ok": F.col("alert_at").isNull(), "alerts": F.col("alert_at").isNotNull()})
 
 
 def rising_alert(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts raised when a sensor's level keeps rising for 5 s of arrival time."""
-    return rising_alert_outputs(valued(spark, folder))[1]
+    written = rising_alert_outputs(valued(spark, folder), f"{work_dir(spark, 'rising-alert')}/outputs")
+    return output(written, "alerts").select("sensor_id", "alert_at", "armed_seq")
 
 
 # Per sensor and UTC day of event time: readings with a level, min, max, mean

@@ -7,15 +7,26 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files, one row per line: ``source_file`` and ``line``."""
-    return spark.read.text(path).select(F.col("_metadata.file_path").alias("source_file"),
-                                        F.col("value").alias("line"))
+    """Text files, one row per line: ``line_id``, ``source_file`` and ``line``.
+
+    ``line_id`` follows the order of files by path and of lines within them.
+    Large files are read in splits, each by a task that doesn't know how many
+    lines come before it.  So the lines of every split are counted first, and
+    each line's number is its place in its split after those of earlier ones.
+    """
+    files, at = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    lines = spark.read.text(path).select(files.alias("source_file"), at.alias("_split"), F.col("value").alias("line"),
+                                         F.monotonically_increasing_id().alias("_row"))
+    splits = lines.groupBy("source_file", "_split").agg(F.count("*").alias("_n"), F.min("_row").alias("_first"))
+    before = Window.orderBy("source_file", "_split").rowsBetween(Window.unboundedPreceding, -1)  # one row for each split
+    starts = splits.select("source_file", "_split", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    return lines.join(starts, ["source_file", "_split"]).select((F.col("_start") + F.col("_row") - F.col("_first")).alias("line_id"), "source_file", "line")
 
 
 def read_line_stream(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventide.plans.text import tokens
 from eventide.session import ship_package
+from eventide.sources.files import read_line_stream
 from eventide.sources.tables import read_stream_table
 from eventide.streaming.sinks import BatchTable
 
@@ -49,9 +50,12 @@ def _start(df: DataFrame, mode: str, checkpoint: str, sink: BatchTable, trigger:
 # ------------------------------------------------------------------ word count
 
 def start_word_count(spark: SparkSession, landing: str, checkpoint: str, table: str,
-                     trigger: dict | None = None, max_files: int | None = None) -> StreamingQuery:
-    """Running word count over arriving text-line files, upserted per batch."""
-    lines = read_stream_table(spark, landing, "word_lines", max_files)
+                     trigger: dict | None = None, max_files: int | None = None, *, text_files: bool = False) -> StreamingQuery:
+    """Running word count over arriving text, upserted per batch: Parquet tables of lines, or plain ``text_files``."""
+    if text_files:
+        lines = read_line_stream(spark, landing, max_files).withColumn("line_id", F.lit(0).cast("long"))
+    else:
+        lines = read_stream_table(spark, landing, "word_lines", max_files)
     counts = tokens(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     return _start(counts, "update", checkpoint, BatchTable(table), trigger, "word_count")
 

@@ -10,7 +10,7 @@ from eventide.sources import files
 
 def test_text_and_delimited_readers(spark, tmp_path):
     (tmp_path / "a.txt").write_text("one two\n\nthree")
-    lines = files.read_lines(spark, str(tmp_path / "a.txt")).collect()
+    lines = files.read_lines(spark, str(tmp_path / "a.txt")).orderBy("line_id").collect()
     assert [r.line for r in lines] == ["one two", "", "three"]
     (tmp_path / "s.csv").write_text("s1|1|10\ns2|2|\n")
     schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("ts", T.LongType()),
@@ -96,7 +96,11 @@ def test_udf_surface(spark, tmp_path):
                                                      "k long, s long, n long", "k long, mean double").collect()}
     assert means == {0: 13.5, 1: 14.5, 2: 15.5}
 
-    def running(pdf):
-        return pdf.assign(run=pdf.v.cumsum())[["k", "v", "run"]]
+    def running(key, batches):
+        total = 0
+        for batch in batches:
+            for v in batch.column("v").to_pylist():
+                total += v
+                yield *key, v, total
     ran = udfs.keyed_process(df, ["k"], ["v"], running, "k long, v long, run long")
     assert ran.where("k = 0 AND v = 27").first().run == sum(range(0, 28, 3))
