@@ -595,18 +595,24 @@ def control_asof_join(spark: SparkSession, folder: str) -> DataFrame:
 RISE_DELAY_US = 5_000_000
 
 
-def rising_alert_outputs(df: DataFrame, path: str) -> DataFrame:
-    """An ``ok`` record for every reading, and the output ``alerts``."""
-    ok = df.select("seq", "sensor_id", "ts", "vc", F.lit(None).cast("timestamp").alias("alert_at"), F.lit(None).cast("long").alias("armed_seq"))
+def rising_alert_outputs(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The main output (an 'ok' record per reading) and the alert side output."""
+    ok = df.select("seq", "sensor_id", "ts", "vc", F.lit("ok").alias("status"))
     alerts = alerts_mod.rising_alerts(df, KEY, ARRIVAL, arrival_num(), "vc", arrival_num(), RISE_DELAY_US, "seq")
-    alerts = alerts.select("sensor_id", F.timestamp_micros("alert_us").alias("alert_at"), F.col("armed_by").alias("armed_seq"))
-    rows = ok.unionByName(alerts, allowMissingColumns=True)
-    return write_outputs(rows, path, {"ok": F.col("alert_at").isNull(), "alerts": F.col("alert_at").isNotNull()})
+    return ok, alerts.select("sensor_id", F.timestamp_micros("alert_us").alias("alert_at"),
+                             F.col("armed_by").alias("armed_seq"))
+
+
+def write_alerts(df: DataFrame, path: str) -> DataFrame:
+    """Both outputs as the tables ``ok`` and ``alerts``."""
+    ok, alerts = rising_alert_outputs(df)
+    rows = ok.unionByName(alerts.withColumn("status", F.lit("alert")), allowMissingColumns=True)
+    return write_outputs(rows, path, {"ok": F.col("status") == "ok", "alerts": F.col("status") == "alert"})
 
 
 def rising_alert(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts raised when a sensor's level keeps rising for 5 s of arrival time."""
-    written = rising_alert_outputs(valued(spark, folder), f"{work_dir(spark, 'rising-alert')}/outputs")
+    written = write_alerts(valued(spark, folder), f"{work_dir(spark, 'rising-alert')}/outputs")
     return output(written, "alerts").select("sensor_id", "alert_at", "armed_seq")
 
 

@@ -44,7 +44,7 @@ def test_timeouts_and_invalid_messages_have_tables_of_their_own(spark, tmp_path)
 
 def test_alerts_are_beside_a_record_for_every_reading(spark, tmp_path):
     rows = [(seq, 0, seq) for seq in range(1, 9)]
-    written = sensors.rising_alert_outputs(readings(spark, rows), f"{tmp_path}/alerts")
+    written = sensors.write_alerts(readings(spark, rows), f"{tmp_path}/alerts")
     assert sorted(r.seq for r in output(written, "ok").collect()) == list(range(1, 9))
     assert [r.armed_seq for r in output(written, "alerts").orderBy("alert_at").collect()] == [1, 6]
 
