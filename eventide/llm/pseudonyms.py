@@ -21,6 +21,8 @@ from eventide.llm.storage import table
 from eventide.llm.words import slices
 
 ROUNDS = 8
+#: Letters and digits that are permuted together; longer values are permuted in stretches, each keyed by the one before.
+STRETCH = 1000
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099, 12, 31).toordinal()
 
@@ -50,7 +52,11 @@ class Permutation:
     def __init__(self, key: bytes):
         self.key = key
 
-    def mix(self, half: int, turn: int, label: str, size: int) -> int:
+    def mix(self, half: int, turn: int, label: str, size: int, bits: int) -> int:
+        """As many bits as a half has, from a keyed hash of the other one."""
+        if bits > 256:
+            data = f"{label}/{size:x}/{turn}/{half:x}".encode()
+            return int.from_bytes(hashlib.shake_256(len(self.key).to_bytes(1, "big") + self.key + data).digest(-(-bits // 8)), "big")
         data = f"{label}/{size}/{turn}/{half}".encode()
         return int.from_bytes(hashlib.blake2b(data, key=self.key, digest_size=32).digest(), "big")
 
@@ -61,9 +67,9 @@ class Permutation:
             left, right = value >> bits, value & mask
             for turn in reversed(range(ROUNDS)) if undo else range(ROUNDS):
                 if undo:
-                    left, right = right ^ (self.mix(left, turn, label, size) & mask), left
+                    left, right = right ^ (self.mix(left, turn, label, size, bits) & mask), left
                 else:
-                    left, right = right, left ^ (self.mix(right, turn, label, size) & mask)
+                    left, right = right, left ^ (self.mix(right, turn, label, size, bits) & mask)
             value = left << bits | right
             if value < size:
                 return value
@@ -89,13 +95,18 @@ class Pseudonyms:
         """Permute the letters and digits after the first ``keep`` ones, each within its own alphabet; the rest stays."""
         sets = [next((s for s in (DIGITS, LOWER, UPPER) if c in s), "") for c in text]
         free = [i for i, s in enumerate(sets) if s][keep:]
-        value, size = 0, 1
-        for i in free:
-            value, size = value * len(sets[i]) + sets[i].index(text[i]), size * len(sets[i])
-        value, out = self.permute(value, size, label, self.undo), list(text)
-        for i in reversed(free):
-            value, k = divmod(value, len(sets[i]))
-            out[i] = sets[i][k]
+        out = list(text)
+        for start in range(0, max(len(free), 1), STRETCH):
+            stretch = free[start : start + STRETCH]
+            value, size = 0, 1
+            for i in stretch:
+                value, size = value * len(sets[i]) + sets[i].index(text[i]), size * len(sets[i])
+            value = self.permute(value, size, label, self.undo)
+            for i in reversed(stretch):
+                value, k = divmod(value, len(sets[i]))
+                out[i] = sets[i][k]
+            known = out if self.undo else text  # the value itself, in both directions
+            label = f"{label.partition('/')[0]}/{hashlib.sha256((label + ''.join(known[i] for i in stretch)).encode()).hexdigest()}"
         return "".join(out)
 
     def day(self, year: int, month: int, day: int) -> datetime.date:
