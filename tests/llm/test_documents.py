@@ -100,14 +100,15 @@ def test_fingerprints(spark):
     assert following == {i: (i - 1) % 6 for i in range(6)}
 
 
-def test_neighbours_recall(spark):
+@pytest.mark.parametrize("shard_rows", [16_000, 400])
+def test_neighbours_recall(spark, shard_rows):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(3000, 16))
     vectors[100:200] = vectors[100]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(3000, None), (3001, [0.0] * 16), (3002, [float("nan")] * 16), (3003, [None] * 16), (3004, [1.0])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     found = {}
-    for r in neighbours.search(table, table.where("vec_id % 100 = 0"), k=10).collect():
+    for r in neighbours.search(table, table.where("vec_id % 100 = 0"), k=10, shard_rows=shard_rows).collect():
         found.setdefault(r["query_id"], {})[r["rank"]] = r["vec_id"]
     hits = 0
     for q, got in found.items():
@@ -117,6 +118,28 @@ def test_neighbours_recall(spark):
     assert len(found) == 30 and hits >= 0.9 * 300
 
 
+def test_neighbours_of_clustered_vectors_are_found_in_few_cells(spark):
+    """Vectors in tight clusters, one of which holds a third of them, and some of another size."""
+    rng = np.random.default_rng(4)
+    of = np.where(np.arange(3000) % 3 == 0, 0, rng.integers(1, 30, 3000))
+    vectors = rng.normal(size=(30, 16))[of] + 0.01 * rng.normal(size=(3000, 16))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(3000 + i, [1.0, float(i)]) for i in range(4)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {}
+    for r in neighbours.search(table, table.where("vec_id % 50 = 0"), k=5, shard_rows=200).collect():
+        found.setdefault(r["query_id"], []).append((r["rank"], r["vec_id"]))
+    assert [v for _, v in sorted(found.pop(3000))] == [3001, 3002, 3003]
+    hits = sum(len({*np.argsort(-np.where(np.arange(3000) == q, -np.inf, vectors @ vectors[q]))[:5]} & {v for _, v in got}) for q, got in found.items())
+    assert len(found) == 60 and hits >= 0.9 * 300
+
+
+def test_neighbours_of_nothing(spark):
+    empty = spark.createDataFrame([], "vec_id long, embedding array<double>")
+    some = spark.createDataFrame([(1, [1.0]), (1, [2.0]), (2, [3.0])], "vec_id long, embedding array<double>")
+    assert neighbours.search(empty, some).isEmpty() and neighbours.search(some, empty).isEmpty()
+    assert [tuple(r)[:3] for r in neighbours.search(some, some.where("vec_id = 1")).collect()] == [(1, 1, 2)] * 2
+
+
 def test_pseudonyms_keep_format_link_and_can_be_undone(spark):
     """All numbers and addresses are made up."""
     text = "card 4111 1111 1111 1111, 4111111111111111; born 1987-02-28 not 1987-02-31; IBAN DE89 3704 0044 0532 0130 00; ip 10.0.0.999; call +1 (555) 010-9999; ann.b@example.com"
