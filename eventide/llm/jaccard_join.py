@@ -40,6 +40,8 @@ WORDS = 5
 PERCENT = 80
 #: Shingles whose region has more members than this count as common.
 COMMON = 64
+#: Bits of the map that tells widespread shingles; one for every eight of them is set at most.
+BITS = 1 << 24
 #: Slots whose parity marks a set; more tell longer texts apart.
 SLOTS = 1024
 
@@ -272,6 +274,47 @@ def across_groups(rows: DataFrame) -> DataFrame:
     return met.groupBy(a, b).agg(F.count("*").alias("times"), F.min(F.least(required(F.col("x.n")), required(F.col("y.n")))).alias("need"))
 
 
+def widespread(sizes: DataFrame) -> np.ndarray:
+    """A map of ``BITS`` bits, as longs, with those of the most widespread shingles set.
+
+    ``sizes`` has region and members.  The more shingles are common, the more
+    members it takes to count as widespread, so the map has the same size and use
+    for every table.
+    """
+    power = F.floor(F.log2("members")).cast("int")
+    powers = sizes.groupBy(power.alias("power")).count().orderBy(F.desc("power")).collect()
+    many = np.cumsum([r["count"] for r in powers])
+    least = powers[max(int((many <= BITS // 8).sum()) - 1, 0)]["power"] if powers else 0
+    slot = F.shiftrightunsigned("region", 32).bitwiseAND(F.lit(BITS - 1))
+    bit = F.expr("shiftleft(1L, cast(slot % 64 as int))")
+    words = sizes.where(power >= least).select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / 64).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    found = np.zeros(BITS // 64, np.int64)
+    found[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    return found
+
+
+def reordered(heavy: DataFrame, last: np.ndarray) -> DataFrame:
+    """New regions for ``heavy`` (class, n, group, set), with the shingles in the map ``last`` put last: region, class, n, group, rest.
+
+    The order is the same for all sets, so the first shingle that two linked sets
+    share lies early in both, and one meeting is enough.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            regions, places = [], []
+            for n, members in zip(batch.column("n").to_pylist(), batch.column("set")):
+                shingles = np.frombuffer(members.as_buffer(), np.uint32).astype(np.int64)
+                slot = shingles & (BITS - 1)
+                late = last[slot >> 6] >> (slot & 63) & 1
+                regions.append(shingles[np.lexsort((shingles, late))][: n - (PERCENT * n + 99) // 100 + 1])
+                places.append(n - np.arange(len(regions[-1])))
+            rows = np.repeat(np.arange(len(regions)), [len(x) for x in regions])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(regions)), *(batch.column(c).take(pa.array(rows)) for c in ("class", "n", "group")),
+                                              pa.array(np.concatenate(places))], names=["region", "class", "n", "group", "rest"])
+
+    return heavy.select("class", "n", "group", "set").mapInArrow(run, "region long, class long, n long, group long, rest long")
+
+
 def open_links(grouped: DataFrame, sets: Sets) -> DataFrame:
     """Links (a, b) between different groups, enough to connect all that belong together.
 
@@ -281,27 +324,15 @@ def open_links(grouped: DataFrame, sets: Sets) -> DataFrame:
     shingles come last, and are joined again.  There, further pivots merge groups as
     long as each turn halves the pairs left to compare.
     """
-    sizes = grouped.groupBy("region").agg(F.count("*").alias("members")).where(F.col("members") > COMMON).select("region", F.lit(True).alias("common"))
-    rows = grouped.join(sizes, "region", "left")
+    sizes = grouped.groupBy("region").agg(F.count("*").alias("members")).where(F.col("members") > COMMON)
+    rows = grouped.join(sizes.select("region", F.lit(True).alias("common")), "region", "left")
     common = saved(rows.where("common").groupBy("class", "n", "group").agg(F.collect_list("region").alias("regions")), "common")
     side = lambda name: common.select(F.col("class").alias(name), F.col("regions").alias(f"regions_{name}"))
     also = F.coalesce(F.size(F.array_intersect("regions_a", "regions_b")), F.lit(0))
 
-    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            members = [np.frombuffer(x.as_buffer(), np.uint32).astype(np.int64) for x in batch.column("set")]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("class", "n", "group")), pa.array(members, pa.list_(pa.int64()))], names=["class", "n", "group", "members"])
-
     heavy = common.where(F.size("regions") >= required(F.ceil(PERCENT * F.col("n") / 100))).select("class", "n", "group")
     heavy = saved(heavy.join(sets.marks.select("class", "row"), "class"), "heavy")
-    members = heavy.join(sets.members, "row").select("class", "n", "group", "set").mapInArrow(spelled, "class long, n long, group long, members array<bigint>")
-    known = sizes.select(F.shiftrightunsigned("region", 32).alias("shingle"), "common").distinct()
-    marked = members.select("class", "n", "group", F.explode("members").alias("shingle")).join(known, "shingle", "left")
-    order = F.array_sort(F.collect_list(F.struct(F.coalesce("common", F.lit(False)).alias("common"), "shingle")))
-    first = (F.col("n") - F.ceil(PERCENT * F.col("n") / 100) + 1).cast("int")
-    again = marked.groupBy("class", "n", "group").agg(order.alias("order")).select("class", "n", "group", F.posexplode(F.slice("order", F.lit(1), first)).alias("place", "s"))
-    # The first shingle that two linked sets share lies so early in both that one meeting is enough.
-    again = saved(again.select(F.col("s.shingle").alias("region"), "class", "n", "group", (F.col("n") - F.col("place")).alias("rest")), "again")
+    again = saved(reordered(heavy.join(sets.members, "row"), widespread(sizes)), "again")
     links, before = [], float("inf")
     while 1 < (share := open_share(again)) <= before / 2:
         found = saved(pivot_links(again, sets, len(links)), "pivot-links")
