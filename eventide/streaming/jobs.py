@@ -545,33 +545,6 @@ def read_json_changelog(spark: SparkSession, table: str) -> DataFrame:
     return BatchTable(table).read(spark, CHANGE_OUT + ", batch_id long").drop("batch_id")
 
 
-# --------------------------------------------------------------- timers
-
-TIMER_OUT = "sensor_id string, fire_ts long, registrations long"
-
-
-def start_event_timers(spark: SparkSession, landing: str, checkpoint: str, table: str, *,
-                       delay_ms: int = 5000, trigger: dict | None = None,
-                       max_files: int | None = None) -> StreamingQuery:
-    """Every reading registers an event-time timer ``delay_ms`` after its ``ts``;
-    equal (sensor, time) timers are one, and each fires once the stream's event
-    time reaches it, with the number of readings that registered it.
-
-    Grouping by the fire time under a watermark delayed by ``delay_ms`` emits a
-    timer exactly when the greatest event time seen reaches it (append mode).
-    """
-    readings = read_stream_table(spark, landing, "sensor_readings", max_files)
-    timers = readings.withColumn("fire_time", F.timestamp_millis(F.col("ts") + delay_ms)) \
-        .withWatermark("fire_time", f"{delay_ms} milliseconds")
-    fired = timers.groupBy("sensor_id", "fire_time").agg(F.count(F.lit(1)).alias("registrations"))
-    out = fired.select("sensor_id", F.unix_millis("fire_time").alias("fire_ts"), "registrations")
-    return _start(out, "append", checkpoint, BatchTable(table), trigger, "event_timers")
-
-
-def read_event_timers(spark: SparkSession, table: str) -> DataFrame:
-    return BatchTable(table).read(spark, TIMER_OUT + ", batch_id long").drop("batch_id")
-
-
 # ---------------------------------------------------------------- alerts
 
 ALERT_OUT = "sensor_id string, alert_us long, armed_seq long"

@@ -29,6 +29,9 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 class Timers:
     """The timers of one key, in epoch milliseconds; the same time twice is one timer."""
 
+    #: The clock as of the last micro-batch.
+    clock_ms = 0
+
     def __init__(self, handle: StatefulProcessorHandle):
         self.set, self.cancel = handle.registerTimer, handle.deleteTimer
 
@@ -70,11 +73,11 @@ class Processor(StatefulProcessor):
         return tuple(self.kept.get()) if self.kept.exists() else None
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        before = self.current()
+        before, self.timers.clock_ms = self.current(), timerValues.getCurrentWatermarkInMs()
         yield from self.settle(before, *self.logic.on_rows(key, pd.concat(list(rows)), before, self.timers))
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        before = self.current()
+        before, self.timers.clock_ms = self.current(), timerValues.getCurrentWatermarkInMs()
         yield from self.settle(before, *self.logic.on_timer(key, expiredTimerInfo.getExpiryTimeInMs(), before, self.timers))
 
     def close(self) -> None:

@@ -7,7 +7,7 @@ import tempfile
 import pytest
 
 from eventide.sources.tables import SENSOR_READINGS
-from eventide.streaming import incidents
+from eventide.streaming import incidents, timers
 
 START = dt.datetime(2026, 3, 2)
 
@@ -42,3 +42,17 @@ def test_an_escalation_comes_without_a_further_reading_and_after_a_restart(steps
 def test_closing_and_peaks(steps):
     at = lambda h: START + dt.timedelta(hours=h)
     assert steps[-1] == {1: ("a", at(15), 95, True), 4: ("b", at(12), 65, True), 7: ("c", at(13), 60, False)}
+
+
+def test_late_readings_still_fire_their_timers(spark):
+    base, at = tempfile.mkdtemp(prefix="timers-"), 1_000_000
+    parts = [[("a", 0), ("a", 0), ("a", 60_000), ("b", 1)], [("a", 10_000), ("a", 0)], [("c", 90_000)]]
+    found = []
+    for i, part in enumerate(parts):
+        rows = [(10 * i + j, sensor, at + ms, 0, START) for j, (sensor, ms) in enumerate(part)]
+        spark.createDataFrame(rows, SENSOR_READINGS).coalesce(1).write.parquet(f"{base}/landing/part={i}")
+        timers.start_event_timers(spark, f"{base}/landing", f"{base}/checkpoint", f"{base}/table").awaitTermination()
+        found.append({(r["sensor_id"], r["fire_ts"] - at): r["registrations"] for r in timers.read_event_timers(spark, f"{base}/table").collect()})
+    assert found[0] == {("a", 5000): 2, ("b", 5001): 1}
+    assert found[1] == {("a", 5000): 3, ("a", 15_000): 1, ("b", 5001): 1}
+    assert found[2] == found[1] | {("a", 65_000): 1}
