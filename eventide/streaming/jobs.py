@@ -431,9 +431,9 @@ def start_lateness_split(spark: SparkSession, landing: str, checkpoint: str, bas
     readings, and a separate table of dropped readings.
 
     Spark's own watermark moves only between micro-batches; here each batch
-    reads the greatest event time of all earlier batches (one row per batch in
+    reads the greatest event time up to the batch before it (one row in
     ``<base>/seen``), applies the per-row rule inside the batch in arrival
-    order, and records its own maximum.  Batches must be processed in arrival
+    order, and records the greatest time up to its own end.  Batches must be processed in arrival
     order, as a file stream replaying an arrival-ordered log is.
     """
     from eventide.operators import lateness as late
@@ -442,11 +442,8 @@ def start_lateness_split(spark: SparkSession, landing: str, checkpoint: str, bas
     seen_path = f"{base.rstrip('/')}/seen"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        prior = spark.read.schema("max_ts long, batch_id long").option("basePath", seen_path) \
-            .parquet(f"{seen_path}/batch_id=*") if _exists(spark, seen_path) else None
-        carried = None
-        if prior is not None:
-            carried = prior.where(F.col("batch_id") < batch_id).agg(F.max("max_ts")).first()[0]
+        before = f"{seen_path}/batch_id={batch_id - 1}"
+        carried = spark.read.schema("max_ts long").parquet(before).first()[0] if _exists(spark, before) else None
         rows = late.max_before(batch, ["arrived_at", "seq"], F.unix_micros("arrived_at"), "ts", "_m", tie="seq")
         m = F.greatest(F.col("_m"), F.lit(carried).cast("long")) if carried is not None else F.col("_m")
         classed = rows.withColumn("class", late.classify(F.col("ts"), m, LATE_WINDOW_MS, LATE_DELAY_MS,
