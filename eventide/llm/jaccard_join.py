@@ -32,8 +32,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.storage import saved, table
-from eventide.llm.words import slices, split_words
+from eventide.llm.storage import batches_of, saved, table
+from eventide.llm.words import SMALL_SLICE, slices, split_words
 
 WORDS = 5
 #: Sets are linked if 100 * intersection >= PERCENT * union.
@@ -44,6 +44,8 @@ COMMON = 64
 BITS = 1 << 24
 #: Slots whose parity marks a set; more tell longer texts apart.
 SLOTS = 1024
+#: Pairs of whole sets that a task compares at once; its memory follows them.
+PAIRS = 500
 
 
 def required(n: int | Column) -> int | Column:
@@ -107,7 +109,7 @@ def class_of(shingles: np.ndarray) -> int:
 def classes(docs: DataFrame) -> DataFrame:
     """Each document's class, set size, regions, set and marks: doc_id, class (null without words), n, regions, set, marks."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most=SMALL_SLICE):
             sets = shingle_sets(batch.column("text"))
             names = [class_of(s) if len(s) else None for s in sets]
             least = [s[: len(s) - (PERCENT * len(s) + 99) // 100 + required(len(s))].view(np.int64) for s in sets]
@@ -167,7 +169,9 @@ def linked(pairs: DataFrame, sets: Sets) -> DataFrame:
     members = lambda name: sets.members.select(F.col("row").alias(f"row_{name}"), F.col("set").alias(f"set_{name}"))
     open_pairs = alike(F.col("marks_a"), F.col("marks_b"), F.col("n_a") + F.col("n_b"))
     near = saved(pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").where(open_pairs).select("a", "b", "row_a", "row_b"), "near")
-    return near.join(members("a"), "row_a").join(members("b"), "row_b").select("a", "b", "set_a", "set_b").mapInArrow(run, "a long, b long")
+    both = near.join(members("a"), "row_a").join(members("b"), "row_b").select("a", "b", "set_a", "set_b")
+    with batches_of(pairs.sparkSession, PAIRS):
+        return saved(both.mapInArrow(run, "a long, b long"), "links")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -205,7 +209,7 @@ def join(docs: DataFrame) -> DataFrame:
     sets = Sets(saved(known.select("class", "n", "marks", "row").join(first.select("row"), "row"), "marks"), known.select("row", "set"))
 
     met = shared.where("class != pivot").groupBy(F.col("class").alias("a"), F.col("pivot").alias("b")).agg(F.count("*").alias("times"), F.first("n").alias("n"))
-    to_pivots = saved(linked(met.where(2 * F.col("times") >= required(F.col("n"))), sets), "pivot-links")
+    to_pivots = linked(met.where(2 * F.col("times") >= required(F.col("n"))), sets)
     group = components(to_pivots)
     grouped = shared.join(group, shared["class"] == group["node"], "left").select("region", "class", "n", F.coalesce("root", "class").alias("group"))
     links = to_pivots.union(open_links(saved(grouped, "groups"), sets))
@@ -335,7 +339,7 @@ def open_links(grouped: DataFrame, sets: Sets) -> DataFrame:
     again = saved(reordered(heavy.join(sets.members, "row"), widespread(sizes)), "again")
     links, before = [], float("inf")
     while 1 < (share := open_share(again)) <= before / 2:
-        found = saved(pivot_links(again, sets, len(links)), "pivot-links")
+        found = pivot_links(again, sets, len(links))
         roots = components(found.union(again.select("class", "group").distinct()))
         again, rows = saved(regrouped(again, roots), "again"), regrouped(rows, roots)
         links, before = [*links, found], share

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.storage import saved, table, tokenizer_file
 from eventide.llm.tokens import encode_texts, word_ids
-from eventide.llm.words import slices
+from eventide.llm.words import SMALL_SLICE, slices
 
 CAPACITY = 4096
 END_ID = 1
@@ -104,7 +104,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
-        for batch in slices(batches):
+        for batch in slices(batches, most=SMALL_SLICE):
             ids, bounds = encode_texts(batch.column("text"), tokenizer, end_id)
             total = np.diff(bounds)
             n = -(-total // capacity)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.storage import saved, table
-from eventide.llm.words import slices, split_words
+from eventide.llm.words import SMALL_SLICE, slices, split_words
 
 WAVES = 256
 RIDGE = 1.0
@@ -52,7 +52,7 @@ def statistics(texts: pa.Array) -> np.ndarray:
 def described(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the text's statistics as an array column, ``x``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most=SMALL_SLICE):
             x = statistics(batch.column("text"))
             rows = pa.ListArray.from_arrays(np.arange(0, x.size + 1, x.shape[1], dtype=np.int32), x.ravel())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), rows], names=["doc_id", "x"])
@@ -165,7 +165,7 @@ def keep_good(docs: DataFrame, labels: DataFrame, label: str = "quality") -> Dat
     model = fit(saved(described(docs.join(learn, "doc_id", "left_semi")), "statistics").join(learn, "doc_id"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most=SMALL_SLICE):
             yield batch.filter(pa.array(model(statistics(batch.column("text")).astype(float)) >= THRESHOLD))
 
     return docs.mapInArrow(run, docs.schema)
