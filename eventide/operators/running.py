@@ -9,10 +9,12 @@ batches (``mapInPandas``), seeded with the buckets before it.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,24 +49,77 @@ def distinct_so_far(df: DataFrame, keys: Sequence[str], order: Sequence[str], or
                     value: str, out: str, *, width: int | None = None) -> DataFrame:
     """Per row, the ascending distinct ``value``s of its key up to and including it.
 
-    Each value enters the set once, at its first row; the set carried into a
-    bucket is the union of values first seen in earlier buckets, so the carry
-    never holds more than the key's distinct values.
+    A set changes only at the first row of a value, so one pass over the sorted
+    rows builds each set once and repeats it until the next change.  A bucket
+    starts with the values first seen in earlier ones, which come as a row of
+    their own before its rows.
     """
+    from eventide.session import ship_package
+
+    ship_package(df.sparkSession)
     keys = list(keys)
     part = keys + [sq.BUCKET]
-    b = with_buckets(df, order_num, width)
-    firsts = b.groupBy(*keys, value).agg(F.min(sq.BUCKET).alias(sq.BUCKET))
+    b, tasks = sq.spread(df, keys, order_num, width=width)
+    cut = b.where(F.col(sq.BUCKET) != sq.WHOLE)
+    firsts = cut.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.min(sq.BUCKET).alias(sq.BUCKET))
     fresh = firsts.groupBy(*part).agg(F.collect_set(value).alias("_new"))
-    buckets = b.select(*part).distinct().join(fresh, on=part, how="left")
+    buckets = cut.select(*part).distinct().join(fresh, on=part, how="left")
     ws = Window.partitionBy(*keys).orderBy(sq.BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = buckets.select(*part, F.flatten(F.collect_list("_new").over(ws)).alias("_carry"))
-    rows = b.join(carry, on=part, how="inner")
-    wb = Window.partitionBy(*part).orderBy(*[F.col(c) for c in order]).rowsBetween(
-        Window.unboundedPreceding, 0)
-    held = F.array_sort(F.array_union(F.coalesce(F.col("_carry"), F.array().cast(f"array<{_type_of(df, value)}>")),
-                                      F.collect_set(value).over(wb)))
-    return rows.select(*df.columns, held.alias(out))
+    rows = b.unionByName(carry, allowMissingColumns=True).repartition(tasks, *[F.col(c) for c in part])
+    ordered = rows.sortWithinPartitions(*part, F.col("_carry").isNull(), *order)
+    schema = T.StructType([*df.schema.fields, T.StructField(out, T.ArrayType(df.schema[value].dataType))])
+    return ordered.mapInArrow(_held_sets(part, value, df.columns, out), schema)
+
+
+def _held_sets(part: Sequence[str], value: str, columns: Sequence[str], out: str):
+    """A mapInArrow function over sorted rows: the distinct values so far in each ``part`` segment."""
+    def run(batches):
+        last, held = None, []
+        for batch in batches:
+            n = batch.num_rows
+            if not n:
+                continue
+            starts = np.zeros(n, dtype=bool)
+            for c in part:
+                same = batch.column(c).dictionary_encode().indices.fill_null(-1).to_numpy()
+                starts[1:] |= same[1:] != same[:-1]
+            first = tuple(batch.column(c)[0].as_py() for c in part)
+            starts[0] = first != last
+            last = tuple(batch.column(c)[n - 1].as_py() for c in part)
+            carried = batch.column("_carry")
+            brought = carried.is_valid().to_numpy(zero_copy_only=False)
+            coded = batch.column(value).dictionary_encode()
+            codes, known = coded.indices.fill_null(-1).to_numpy(), coded.dictionary.to_pylist()
+            segments = np.cumsum(starts)
+            news = np.unique(segments * (len(known) + 1) + codes + 1, return_index=True)[1]
+            # The sets of this batch one after another, and the rows from which they hold.
+            pool, begins, sizes, since = list(held), [0], [len(held)], [0]
+            for i in np.union1d(news, np.flatnonzero(starts | brought)).tolist():
+                if starts[i]:
+                    held = []
+                if brought[i]:
+                    held = sorted(carried[i].as_py())
+                elif codes[i] >= 0:
+                    new = known[codes[i]]
+                    at = bisect_left(held, new)
+                    if at == len(held) or held[at] != new:
+                        held.insert(at, new)
+                    elif not starts[i]:
+                        continue
+                begins.append(len(pool))
+                sizes.append(len(held))
+                since.append(i)
+                pool += held
+            rows = np.flatnonzero(~brought)
+            which = np.searchsorted(since, rows, side="right") - 1
+            lengths = np.array(sizes)[which]
+            ends = np.cumsum(lengths)
+            places = np.repeat(np.array(begins)[which] - ends + lengths, lengths) + np.arange(lengths.sum())
+            sets = pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), pa.array(pool, coded.dictionary.type).take(pa.array(places)))
+            kept = batch.select(list(columns)).take(pa.array(rows))
+            yield pa.RecordBatch.from_arrays([*kept.columns, sets], [*columns, out])
+    return run
 
 
 def _type_of(df: DataFrame, col: str) -> str:

@@ -33,6 +33,10 @@ DEFAULT_MAX_BUCKETS = 1 << 20
 SEGMENTS = 1000
 MOST_CUTS = 32_000
 FAN = 32
+#: Rows that a task sorts or groups at once; more rows make more tasks, not larger ones.
+TASK_ROWS = 500_000
+#: The bucket of all rows of a key that is small enough to stay whole.
+WHOLE = -1
 
 AggSpec = tuple[str, Column]
 
@@ -114,6 +118,40 @@ def bucketed(df: DataFrame, order_num: Column, *, width: int | Sequence[int] | N
     return df.withColumn(BUCKET, cuts_below(order_num.cast("long"), cuts))
 
 
+def task_count(df: DataFrame) -> int:
+    """How many tasks to deal the rows of ``df`` to, so that each gets about ``TASK_ROWS``."""
+    return max(1, -(-df.count() // TASK_ROWS))
+
+
+def gathered(df: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """``df`` dealt by ``groups`` to tasks of about ``TASK_ROWS`` rows, to aggregate it by just these columns.
+
+    For groups of few rows each.  Combining them before the shuffle would only
+    fill the memory of the tasks that read the rows.
+    """
+    return df.repartition(task_count(df), *[F.col(c) for c in groups])
+
+
+def spread(df: DataFrame, keys: Sequence[str], order_num: Column, *, width: int | None = None) -> tuple[DataFrame, int]:
+    """``df`` dealt by (key, bucket) to tasks of about ``TASK_ROWS`` rows, and the number of these tasks.
+
+    Only keys with more than half as many rows are cut into buckets; the others
+    stay in the bucket ``WHOLE``, so nothing has to be carried between buckets for them.
+    With a ``width``, or buckets that ``df`` has already, all keys are cut.
+    """
+    keys, tasks = list(keys), task_count(df)
+    if BUCKET in df.columns:
+        cut = df
+    elif width is not None or not keys:
+        cut = bucketed(df, order_num, width=width, target_rows=TASK_ROWS)
+    else:
+        large = df.groupBy(*keys).count().where(F.col("count") > TASK_ROWS // 2).select(*keys, F.lit(True).alias("_large"))
+        within = cuts_below(order_num.cast("long"), bucket_cuts(df, order_num, target_rows=TASK_ROWS))
+        cut = (df.withColumn(BUCKET, within).join(F.broadcast(large), on=keys, how="left")
+               .select(*df.columns, F.when(F.col("_large"), F.col(BUCKET)).otherwise(F.lit(WHOLE)).cast("long").alias(BUCKET)))
+    return cut.repartition(tasks, *[F.col(c) for c in (*keys, BUCKET)]), tasks
+
+
 def _window(keys: Sequence[str]) -> Window:
     return Window.partitionBy(*keys) if keys else Window.partitionBy()
 
