@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.operators import sequence as sq
@@ -50,15 +50,24 @@ def sessions(df: DataFrame, keys: Sequence[str], time_num: str, gap: int, aggs:
     """
     keys = list(keys)
     end = end_col if end_col is not None else F.col(time_num) + F.lit(gap)
-    base = df.withColumn("_end", end)
-    b = sq.positions(sq.bucketed(base, F.col(time_num), width=width), keys, [time_num])
-    reach = sq.scan(b, keys, ["_pos"], {"_reach": ("max", F.col("_end"))}, inclusive=False)
+    b, _ = sq.spread(df.withColumn("_end", end), keys, F.col(time_num), width=width)
+    bounds = [F.min(time_num).alias("window_start"), F.max("_end").alias("window_end"), *aggs]
+
+    # Keys in a single bucket: their sessions are numbered and summed up where the rows are.
+    part = keys + [sq.BUCKET]
+    w = Window.partitionBy(*part).orderBy(time_num)
+    reached = F.max("_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    whole = b.where(F.col(sq.BUCKET) == sq.WHOLE).withColumn("_reach", reached)
+    start = F.when(F.col("_reach").isNull() | (F.col(time_num) > F.col("_reach")), F.col(time_num))
+    whole = whole.withColumn("_session", F.max(start).over(w)).groupBy(*part, "_session").agg(*bounds)
+
+    rows = sq.positions(b.where(F.col(sq.BUCKET) != sq.WHOLE), keys, [time_num])
+    reach = sq.scan(rows, keys, ["_pos"], {"_reach": ("max", F.col("_end"))}, inclusive=False)
     flagged = reach.withColumn("_new", (F.col("_reach").isNull() | (F.col(time_num) > F.col("_reach")))
-                               .cast("int"))
+                                       .cast("int"))
     numbered = sq.scan(flagged, keys, ["_pos"], {"_session": ("sum", F.col("_new"))})
-    return (numbered.groupBy(*keys, "_session")
-            .agg(F.min(time_num).alias("window_start"), F.max("_end").alias("window_end"), *aggs)
-            .drop("_session"))
+    cut = numbered.groupBy(*keys, "_session").agg(*bounds)
+    return whole.drop(sq.BUCKET, "_session").unionByName(cut.drop("_session"))
 
 
 def count_windows(df: DataFrame, keys: Sequence[str], order: Sequence[str], order_num: Column,

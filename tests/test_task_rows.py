@@ -42,3 +42,24 @@ def test_distinct_so_far_over_cut_and_whole_keys(readings):
     assert out.rdd.getNumPartitions() == -(-len(rows) // ROWS)
     want = [(r[0], sorted({x[3] for x in own[:i + 1]})) for own in by_sensor(rows).values() for i, r in enumerate(own)]
     assert sorted((r.seq, r.held) for r in out.collect()) == sorted(want)
+
+
+def sessions_of(rows, gap):
+    """Brute force: (sensor, first time, latest end, rows), each row covering ``gap(row)`` ms."""
+    found = []
+    for sensor, own in by_sensor(rows).items():
+        for row in own:
+            at, end = row[2], row[2] + gap(row)
+            if found and found[-1][0] == sensor and at <= found[-1][2]:
+                found[-1][2:] = [max(found[-1][2], end), found[-1][3] + 1]
+            else:
+                found.append([sensor, at, end, 1])
+    return sorted(map(tuple, found))
+
+
+@pytest.mark.parametrize("own_gap", [False, True])
+def test_sessions_over_cut_and_whole_keys(readings, own_gap):
+    rows, df = readings
+    end = F.col("ts") + F.col("vc") * 1000 if own_gap else None
+    out = windows.sessions(df, ["sensor_id"], "ts", 4000, [F.count(F.lit(1)).alias("rows")], end_col=end)
+    assert sorted(map(tuple, out.collect())) == sessions_of(rows, lambda r: r[3] * 1000 if own_gap else 4000)
