@@ -63,3 +63,11 @@ def test_sessions_over_cut_and_whole_keys(readings, own_gap):
     end = F.col("ts") + F.col("vc") * 1000 if own_gap else None
     out = windows.sessions(df, ["sensor_id"], "ts", 4000, [F.count(F.lit(1)).alias("rows")], end_col=end)
     assert sorted(map(tuple, out.collect())) == sessions_of(rows, lambda r: r[3] * 1000 if own_gap else 4000)
+
+
+def test_event_time_sessions(spark, readings, tmp_path):
+    rows, df = readings
+    df.write.parquet(f"{tmp_path}/sensor_readings.parquet")
+    out = sensors.session_event_time(spark, str(tmp_path))
+    assert sorted((r.sensor_id, r.window_start, r.window_end, r.rows) for r in out.collect()) == sessions_of(rows, lambda r: 4000)
+    assert out.agg(F.sum("vc_sum")).first()[0] == sum(r[3] for r in rows)
