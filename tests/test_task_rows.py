@@ -71,3 +71,12 @@ def test_event_time_sessions(spark, readings, tmp_path):
     out = sensors.session_event_time(spark, str(tmp_path))
     assert sorted((r.sensor_id, r.window_start, r.window_end, r.rows) for r in out.collect()) == sessions_of(rows, lambda r: 4000)
     assert out.agg(F.sum("vc_sum")).first()[0] == sum(r[3] for r in rows)
+
+
+def test_arrival_sessions(spark, readings, tmp_path):
+    rows, df = readings
+    df.write.parquet(f"{tmp_path}/sensor_readings.parquet")
+    out = sensors.session_processing_time(spark, str(tmp_path))
+    ends = [(r[0], r[2] - r[1], r[3]) for r in sessions_of(rows, lambda r: 5000)]
+    found = out.select("sensor_id", (F.unix_millis("window_end") - F.unix_millis("window_start")).alias("ms"), "rows")
+    assert sorted(map(tuple, found.collect())) == sorted(ends)
