@@ -28,13 +28,16 @@ def window_bounds_ms(window: Column) -> tuple[Column, Column]:
 
 
 def time_windows(df: DataFrame, keys: Sequence[str], time: Column, size: str, slide: str | None,
-                 aggs: Sequence[Column]) -> DataFrame:
+                 aggs: Sequence[Column], *, sparse: bool = False) -> DataFrame:
     """Aggregate per key and tumbling (``slide`` None) or sliding time window.
 
     Returns the keys, a ``window`` struct (start, end) and the aggregates;
-    windows without rows are not produced.
+    windows without rows are not produced.  Say ``sparse`` for a batch whose
+    windows hold few rows each, so that memory doesn't follow their number.
     """
     w = F.window(time, size, slide) if slide else F.window(time, size)
+    if sparse:
+        return sq.gathered(df.withColumn("window", w), [*keys, "window"]).groupBy(*keys, "window").agg(*aggs)
     return df.groupBy(*keys, w.alias("window")).agg(*aggs)
 
 

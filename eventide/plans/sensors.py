@@ -230,14 +230,14 @@ def event_time_readings(df: DataFrame, delay: str = "3 seconds") -> DataFrame:
 def tumble_event_time(spark: SparkSession, folder: str) -> DataFrame:
     """Count and sum readings per sensor in 5 s tumbling event-time windows."""
     df = event_time_readings(readings(spark, folder))
-    agg = windows.time_windows(df, KEY, F.col("event_time"), "5 seconds", None, _event_aggs())
+    agg = windows.time_windows(df, KEY, F.col("event_time"), "5 seconds", None, _event_aggs(), sparse=True)
     return _event_window_result(agg)
 
 
 def slide_event_time(spark: SparkSession, folder: str) -> DataFrame:
     """Count and sum readings per sensor in 6 s event-time windows sliding every 3 s."""
     df = event_time_readings(readings(spark, folder))
-    agg = windows.time_windows(df, KEY, F.col("event_time"), "6 seconds", "3 seconds", _event_aggs())
+    agg = windows.time_windows(df, KEY, F.col("event_time"), "6 seconds", "3 seconds", _event_aggs(), sparse=True)
     return _event_window_result(agg)
 
 

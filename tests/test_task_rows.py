@@ -80,3 +80,11 @@ def test_arrival_sessions(spark, readings, tmp_path):
     ends = [(r[0], r[2] - r[1], r[3]) for r in sessions_of(rows, lambda r: 5000)]
     found = out.select("sensor_id", (F.unix_millis("window_end") - F.unix_millis("window_start")).alias("ms"), "rows")
     assert sorted(map(tuple, found.collect())) == sorted(ends)
+
+
+def test_sparse_windows_are_dealt_by_their_number(readings):
+    rows, df = readings
+    args = (["sensor_id"], F.col("arrived_at"), "6 seconds", "3 seconds", [F.count(F.lit(1)).alias("rows")])
+    out = windows.time_windows(df, *args, sparse=True)
+    assert out.rdd.getNumPartitions() == -(-2 * len(rows) // ROWS)
+    assert sorted(out.collect()) == sorted(windows.time_windows(df, *args).collect())
