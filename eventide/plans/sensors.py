@@ -321,7 +321,7 @@ WINDOW_APPLY_SQL = TUMBLE_PROCESSING_TIME_SQL
 
 
 def _arrival_windows(df: DataFrame, size: str, slide: str | None, aggs) -> DataFrame:
-    agg = windows.time_windows(df, KEY, F.col("arrived_at"), size, slide, aggs)
+    agg = windows.time_windows(df, KEY, F.col("arrived_at"), size, slide, aggs, sparse=True)
     return agg.select("sensor_id", F.col("window.start").alias("window_start"),
                       F.col("window.end").alias("window_end"), *[a for a in agg.columns if a not in ("sensor_id", "window")])
 
