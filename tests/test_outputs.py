@@ -4,11 +4,12 @@ import collections
 import datetime as dt
 import random
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from eventide.functions import udfs
 from eventide.plans import activity, feed, lateness, orders, sensors, text
-from eventide.sinks.outputs import output
+from eventide.sinks.outputs import output, write_outputs
 from eventide.sources.files import read_lines
 from eventide.sources.tables import FEED_MESSAGES, ORDER_EVENTS, SENSOR_READINGS
 from eventide.streaming import jobs
@@ -101,3 +102,12 @@ def test_lines_of_split_text_files_keep_their_numbers(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     jobs.start_word_count(spark, f"{tmp_path}/text", f"{tmp_path}/checkpoint", f"{tmp_path}/counts", text_files=True).awaitTermination()
     assert {r["word"]: r["count"] for r in jobs.read_word_count(spark, f"{tmp_path}/counts").collect()} == wanted
+
+
+def test_every_output_has_a_file_open_instead_of_a_sort(spark, tmp_path, monkeypatch):
+    name, during, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    before = spark.conf.get(name)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *args, **options: (during.append(spark.conf.get(name)), write(*args, **options)))
+    written = write_outputs(spark.range(6), f"{tmp_path}/out", {"all": F.lit(True), "odd": F.col("id") % 2 == 1})
+    assert sorted((r.output, r.id) for r in written.collect()) == [("all", i) for i in range(6)] + [("odd", i) for i in (1, 3, 5)]
+    assert (during, spark.conf.get(name)) == (["2"], before)
