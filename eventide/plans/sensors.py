@@ -442,8 +442,8 @@ SELECT sensor_id, ts + 5000 AS fire_ts, count(*) AS registrations FROM sensor_re
 
 def event_timer(spark: SparkSession, folder: str) -> DataFrame:
     """Every reading registers a timer at ts + 5 s; equal (sensor, time) timers fire once."""
-    df = readings(spark, folder)
-    return df.groupBy("sensor_id", (F.col("ts") + 5000).alias("fire_ts")).agg(
+    timers = readings(spark, folder).select("sensor_id", (F.col("ts") + 5000).alias("fire_ts"))
+    return sq.gathered(timers, ["sensor_id", "fire_ts"]).groupBy("sensor_id", "fire_ts").agg(
         F.count(F.lit(1)).alias("registrations"))
 
 
@@ -456,7 +456,8 @@ def heartbeats(df: DataFrame, period_ms: int = 200) -> DataFrame:
     Readings of a sensor that arrive in the same millisecond start one series.
     """
     first = F.timestamp_millis(F.unix_millis("arrived_at") + period_ms)
-    return df.groupBy("sensor_id", first.alias("first_tick")).agg(
+    ticks = df.select("sensor_id", "seq", first.alias("first_tick"))
+    return sq.gathered(ticks, ["sensor_id", "first_tick"]).groupBy("sensor_id", "first_tick").agg(
         F.lit(period_ms).cast("long").alias("period_ms"), F.min("seq").alias("started_by"), F.count(F.lit(1)).alias("readings"))
 
 

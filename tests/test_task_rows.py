@@ -88,3 +88,11 @@ def test_sparse_windows_are_dealt_by_their_number(readings):
     out = windows.time_windows(df, *args, sparse=True)
     assert out.rdd.getNumPartitions() == -(-2 * len(rows) // ROWS)
     assert sorted(out.collect()) == sorted(windows.time_windows(df, *args).collect())
+
+
+def test_timers_are_dealt_by_their_number(spark, readings, tmp_path):
+    rows, df = readings
+    df.write.parquet(f"{tmp_path}/sensor_readings.parquet")
+    out = sensors.event_timer(spark, str(tmp_path))
+    assert out.rdd.getNumPartitions() == -(-len(rows) // ROWS)
+    assert sum(r.registrations for r in out.collect()) == len(rows)
