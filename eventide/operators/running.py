@@ -15,6 +15,7 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,9 +66,11 @@ def distinct_so_far(df: DataFrame, keys: Sequence[str], order: Sequence[str], or
     fresh = firsts.groupBy(*part).agg(F.collect_set(value).alias("_new"))
     buckets = cut.select(*part).distinct().join(fresh, on=part, how="left")
     ws = Window.partitionBy(*keys).orderBy(sq.BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry = buckets.select(*part, F.flatten(F.collect_list("_new").over(ws)).alias("_carry"))
-    rows = b.unionByName(carry, allowMissingColumns=True).repartition(tasks, *[F.col(c) for c in part])
-    ordered = rows.sortWithinPartitions(*part, F.col("_carry").isNull(), *order)
+    carry = buckets.select(*part, F.flatten(F.collect_list("_new").over(ws)).alias("_carry")).where(F.size("_carry") > 0)
+    # Empty arrays, since Arrow takes much longer to write a column of null ones.
+    nothing = F.array().cast(f"array<{_type_of(df, value)}>").alias("_carry")
+    rows = b.select("*", nothing).unionByName(carry, allowMissingColumns=True).repartition(tasks, *[F.col(c) for c in part])
+    ordered = rows.sortWithinPartitions(*part, F.size("_carry") == 0, *order)
     schema = T.StructType([*df.schema.fields, T.StructField(out, T.ArrayType(df.schema[value].dataType))])
     return ordered.mapInArrow(_held_sets(part, value, df.columns, out), schema)
 
@@ -88,7 +91,7 @@ def _held_sets(part: Sequence[str], value: str, columns: Sequence[str], out: str
             starts[0] = first != last
             last = tuple(batch.column(c)[n - 1].as_py() for c in part)
             carried = batch.column("_carry")
-            brought = carried.is_valid().to_numpy(zero_copy_only=False)
+            brought = pc.list_value_length(carried).to_numpy(zero_copy_only=False) > 0
             coded = batch.column(value).dictionary_encode()
             codes, known = coded.indices.fill_null(-1).to_numpy(), coded.dictionary.to_pylist()
             segments = np.cumsum(starts)
