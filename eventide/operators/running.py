@@ -252,8 +252,8 @@ def top_k_so_far(df: DataFrame, keys: Sequence[str], order: Sequence[str], order
                  *, width: int | None = None) -> DataFrame:
     """Per row, the ``k`` largest ``value``s of its key so far, descending, repeats kept.
 
-    The k largest of each (key, bucket) come from a row-number limit, which
-    Spark applies before the shuffle.  A pass over that small table, sorted by
+    The k largest of each (key, bucket) come from a row-number limit, for keys
+    that are cut into buckets.  A pass over that small table, sorted by
     key and bucket, gives each bucket the k largest values of the buckets
     before it; the rows, partitioned by (key, bucket) and sorted, are then
     scanned once with ``segmented_top_k``.  Both passes stream Arrow batches
@@ -265,9 +265,9 @@ def top_k_so_far(df: DataFrame, keys: Sequence[str], order: Sequence[str], order
     ship_package(df.sparkSession)
     keys = list(keys)
     part = keys + [sq.BUCKET]
-    b = with_buckets(df, order_num, width)
+    b, tasks = sq.spread(df, keys, order_num, width=width)
     wtop = Window.partitionBy(*part).orderBy(F.col(value).desc())
-    bucket_top = (b.select(*part, value).withColumn("_r", F.row_number().over(wtop))
+    bucket_top = (b.where(F.col(sq.BUCKET) != sq.WHOLE).select(*part, value).withColumn("_r", F.row_number().over(wtop))
                   .where(F.col("_r") <= k).groupBy(*part).agg(F.collect_list(value).alias("_top")))
     key_fields = list(b.select(*part).schema.fields)
     slot_fields = [T.StructField(f"_top{j}", T.LongType()) for j in range(k)]
@@ -277,11 +277,12 @@ def top_k_so_far(df: DataFrame, keys: Sequence[str], order: Sequence[str], order
         _scan_partitions(keys, k, None, None, True, part), T.StructType(key_fields + slot_fields))
     carry = carry_slots.select(*part, F.filter(F.array(*[F.col(f"_top{j}") for j in range(k)]),
                                                lambda x: x != F.lit(_LOW)).alias("_carry"))
-    rows = b.join(carry, on=part, how="inner")
+    # Empty arrays, since Arrow takes much longer to write a column of null ones.
+    rows = b.join(carry, on=part, how="left").withColumn("_carry", F.coalesce("_carry", F.array().cast("array<bigint>")))
     pass_cols = list(dict.fromkeys(list(pass_cols)))
     out_schema = T.StructType([rows.schema[c] for c in pass_cols] + slot_fields)
     cols = list(dict.fromkeys(pass_cols + list(order) + [value, "_carry"] + part))
-    ordered = rows.select(*cols).repartition(*[F.col(c) for c in part]).sortWithinPartitions(*part, *order)
+    ordered = rows.select(*cols).repartition(tasks, *[F.col(c) for c in part]).sortWithinPartitions(*part, *order)
     slots = ordered.mapInPandas(_scan_partitions(part, k, value, "_carry", False, pass_cols), out_schema)
     # Unused slots hold the smallest long; the array keeps only filled ones.
     top = F.filter(F.array(*[F.col(f"_top{j}") for j in range(k)]), lambda x: x != F.lit(_LOW))

@@ -96,3 +96,11 @@ def test_timers_are_dealt_by_their_number(spark, readings, tmp_path):
     out = sensors.event_timer(spark, str(tmp_path))
     assert out.rdd.getNumPartitions() == -(-len(rows) // ROWS)
     assert sum(r.registrations for r in out.collect()) == len(rows)
+
+
+def test_top_k_over_cut_and_whole_keys(readings):
+    rows, df = readings
+    out = running.top_k_so_far(df, ["sensor_id"], sensors.ARRIVAL, sensors.arrival_num(), "vc", "top", 3, ["seq"])
+    assert out.rdd.getNumPartitions() == -(-len(rows) // ROWS)
+    want = [(r[0], sorted((x[3] for x in own[:i + 1]), reverse=True)[:3]) for own in by_sensor(rows).values() for i, r in enumerate(own)]
+    assert sorted((r.seq, r.top) for r in out.collect()) == sorted(want)
