@@ -53,16 +53,18 @@ def sessions(df: DataFrame, keys: Sequence[str], time_num: str, gap: int, aggs:
     """
     keys = list(keys)
     end = end_col if end_col is not None else F.col(time_num) + F.lit(gap)
-    b, _ = sq.spread(df.withColumn("_end", end), keys, F.col(time_num), width=width)
+    b, tasks = sq.spread(df.withColumn("_end", end), keys, F.col(time_num), width=width)
     bounds = [F.min(time_num).alias("window_start"), F.max("_end").alias("window_end"), *aggs]
 
-    # Keys in a single bucket: their sessions are numbered and summed up where the rows are.
+    # Keys in a single bucket need nothing carried.  There may be nearly as many sessions as rows,
+    # so they are dealt to as many tasks as the rows before they are summed up.
     part = keys + [sq.BUCKET]
     w = Window.partitionBy(*part).orderBy(time_num)
     reached = F.max("_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
     whole = b.where(F.col(sq.BUCKET) == sq.WHOLE).withColumn("_reach", reached)
     start = F.when(F.col("_reach").isNull() | (F.col(time_num) > F.col("_reach")), F.col(time_num))
-    whole = whole.withColumn("_session", F.max(start).over(w)).groupBy(*part, "_session").agg(*bounds)
+    whole = whole.withColumn("_session", F.max(start).over(w)).repartition(tasks, *part, "_session")
+    whole = whole.groupBy(*part, "_session").agg(*bounds)
 
     rows = sq.positions(b.where(F.col(sq.BUCKET) != sq.WHOLE), keys, [time_num])
     reach = sq.scan(rows, keys, ["_pos"], {"_reach": ("max", F.col("_end"))}, inclusive=False)

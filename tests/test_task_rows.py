@@ -73,6 +73,13 @@ def test_event_time_sessions(spark, readings, tmp_path):
     assert out.agg(F.sum("vc_sum")).first()[0] == sum(r[3] for r in rows)
 
 
+@pytest.mark.parametrize("query", [sensors.session_event_time])
+def test_sessions_are_dealt_by_the_number_of_rows(spark, readings, tmp_path, query):
+    rows, df = readings
+    df.write.parquet(f"{tmp_path}/sensor_readings.parquet")
+    assert query(spark, str(tmp_path)).rdd.getNumPartitions() >= -(-len(rows) // ROWS)
+
+
 def test_arrival_sessions(spark, readings, tmp_path):
     rows, df = readings
     df.write.parquet(f"{tmp_path}/sensor_readings.parquet")
