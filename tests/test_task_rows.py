@@ -73,7 +73,7 @@ def test_event_time_sessions(spark, readings, tmp_path):
     assert out.agg(F.sum("vc_sum")).first()[0] == sum(r[3] for r in rows)
 
 
-@pytest.mark.parametrize("query", [sensors.session_event_time])
+@pytest.mark.parametrize("query", [sensors.session_event_time, sensors.session_processing_time])
 def test_sessions_are_dealt_by_the_number_of_rows(spark, readings, tmp_path, query):
     rows, df = readings
     df.write.parquet(f"{tmp_path}/sensor_readings.parquet")
