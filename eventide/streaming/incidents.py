@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,30 +32,36 @@ class Incidents(KeyedLogic):
     state = "last_us long, last_seq long, opened_seq long, opened_us long, peak int, escalated boolean"
     output = INCIDENT
 
-    def on_rows(self, key: tuple, rows: pd.DataFrame, kept: tuple | None, timers: Timers) -> tuple[tuple, Iterable[tuple]]:
+    def on_rows(self, key: tuple, rows: pd.DataFrame, kept: tuple | None, timers: Timers) -> tuple[tuple | None, Iterable[tuple]]:
         last_us, last_seq, opened, since, peak, escalated = kept or (None, None, None, None, None, None)
-        rows = rows.sort_values(["arrived_us", "seq"])
-        known_peak, out = peak, []
-        telling = rows[(rows["vc"] >= HIGH) | (rows["vc"] < LOW)]
-        for at, seq, vc in zip(telling["arrived_us"].tolist(), telling["seq"].tolist(), telling["vc"].tolist(), strict=True):
-            if last_us is not None and (at, seq) <= (last_us, last_seq):
-                continue  # delivered again
-            last_us, last_seq = at, seq
-            if vc >= HIGH and opened is None:
-                opened, since, peak, escalated = seq, at, vc, False
-                known_peak = peak
-                timers.set(deadline_ms(at))
-            elif vc >= HIGH:
-                peak = max(peak, vc)
+        at, seq, vc = (rows[c].to_numpy() for c in ("arrived_us", "seq", "vc"))
+        new = (vc >= HIGH) | (vc < LOW)
+        if last_us is not None:  # others were delivered before
+            new &= (at > last_us) | ((at == last_us) & (seq > last_seq))
+        if not new.any():
+            return kept, ()
+        order = np.lexsort((seq[new], at[new]))
+        at, seq, vc = at[new][order], seq[new][order], vc[new][order]
+        # Of successive high readings only the first and the peak tell something, of low ones the first.
+        starts = np.flatnonzero(np.diff(vc >= HIGH, prepend=vc[0] < HIGH))
+        known, timed, out = peak, since if opened is not None and not escalated else None, []
+        for start, first, top in zip(at[starts].tolist(), seq[starts].tolist(), np.maximum.reduceat(vc, starts).tolist(), strict=True):
+            if top >= HIGH and opened is None:
+                opened, since, peak, escalated = first, start, top, False
+            elif top >= HIGH:
+                peak = max(peak, top)
             elif opened is not None:
-                late = at >= since + PATIENCE_MS * 1000
-                out.append((key[0], opened, since, at, peak, late))
-                if not escalated:
-                    timers.cancel(deadline_ms(since))
+                out.append((key[0], opened, since, start, peak, start >= since + PATIENCE_MS * 1000))
                 opened = since = peak = escalated = None
-        if opened is not None and escalated and peak > known_peak:
+        waiting = since if opened is not None and not escalated else None
+        if waiting != timed:  # an incident that opens and closes among these rows needs no timer
+            if timed is not None:
+                timers.cancel(deadline_ms(timed))
+            if waiting is not None:
+                timers.set(deadline_ms(waiting))
+        if opened is not None and escalated and peak > known:
             out.append((key[0], opened, since, None, peak, True))
-        return (last_us, last_seq, opened, since, peak, escalated), out
+        return (int(at[-1]), int(seq[-1]), opened, since, peak, escalated), out
 
     def on_timer(self, key: tuple, at_ms: int, kept: tuple | None, timers: Timers) -> tuple[tuple | None, Iterable[tuple]]:
         if kept is None or kept[2] is None or deadline_ms(kept[3]) != at_ms:

@@ -4,10 +4,13 @@ import datetime as dt
 import os
 import tempfile
 
+import pandas as pd
+import pyarrow as pa
 import pytest
+from pyspark.sql.types import StructType
 
 from eventide.sources.tables import SENSOR_READINGS
-from eventide.streaming import incidents, timers
+from eventide.streaming import incidents, keyed, timers
 
 START = dt.datetime(2026, 3, 2)
 
@@ -44,6 +47,45 @@ def test_closing_and_peaks(steps):
     assert steps[-1] == {1: ("a", at(15), 95, True), 4: ("b", at(12), 65, True), 7: ("c", at(13), 60, False)}
 
 
+class Calls:
+    """Notes what is asked of a key's timers."""
+
+    clock_ms = 0
+
+    def __init__(self):
+        self.made = []
+
+    def set(self, at):
+        self.made.append(("set", at))
+
+    def cancel(self, at):
+        self.made.append(("cancel", at))
+
+
+def test_only_incidents_left_open_take_a_timer():
+    logic, hour = incidents.Incidents(), 3_600_000_000
+    frame = lambda rows: pd.DataFrame(rows, columns=["arrived_us", "seq", "vc"])
+    calls = Calls()
+    kept, out = logic.on_rows(("a",), frame([(h * hour, h, vc) for h, vc in enumerate([70, 80, 10, 5, 60, 20, 50, 90])]), None, calls)
+    assert list(out) == [("a", 0, 0, 2 * hour, 80, False), ("a", 4, 4 * hour, 5 * hour, 60, False)]
+    assert calls.made == [("set", incidents.deadline_ms(7 * hour))]
+    kept, out = logic.on_rows(("a",), frame([(7 * hour, 7, 90), (8 * hour, 8, 0)]), kept, calls)
+    assert list(out) == [("a", 7, 7 * hour, 8 * hour, 90, False)]
+    assert calls.made[1:] == [("cancel", incidents.deadline_ms(7 * hour))]
+
+
+def test_rows_are_packed_by_key(monkeypatch):
+    monkeypatch.setattr(keyed, "PACK_ROWS", 6)
+    packer = keyed.Packer(["k", "n"], StructType.fromDDL("k string, v int, n long, _clock timestamp"))
+    at = [START + dt.timedelta(hours=h) for h in range(3)]
+    batch = pa.table({"k": ["a", None, "a"], "v": pa.array([1, 2, None], pa.int32()), "n": [7, 7, 7],
+                      "_clock": pa.array(at, pa.timestamp("us", "UTC"))}).to_batches()[0]
+    found = [sorted(b.to_pylist(), key=str) for b in packer([batch] * 3)]
+    clock = lambda i: at[i].replace(tzinfo=dt.UTC)
+    packed = lambda times: [{"k": "a", "n": 7, "_clock": clock(2), "v": [1, None] * times}, {"k": None, "n": 7, "_clock": clock(1), "v": [2] * times}]
+    assert found == [packed(2), packed(1)]
+
+
 def test_late_readings_still_fire_their_timers(spark):
     base, at = tempfile.mkdtemp(prefix="timers-"), 1_000_000
     parts = [[("a", 0), ("a", 0), ("a", 60_000), ("b", 1)], [("a", 10_000), ("a", 0)], [("c", 90_000)]]
