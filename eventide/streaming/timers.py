@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,8 @@ from eventide.sources.tables import read_stream_table
 from eventide.streaming.keyed import KeyedLogic, Timers, keyed_process
 from eventide.streaming.sinks import BatchTable
 
-#: Each sensor's timers are spread over so many keys by their time, so that a busy sensor isn't one task.
-SPREAD = 8
+#: Each sensor's timers are spread over so many keys by their time, so that a busy sensor isn't one task; each key takes time.
+SPREAD = 2
 
 
 class ReadingTimers(KeyedLogic):
@@ -25,25 +26,35 @@ class ReadingTimers(KeyedLogic):
     times up to the clock are due.
     """
 
-    state = "times array<bigint>, counts array<bigint>"
+    #: The waiting times, ascending, and their readings, both as 64-bit integers.
+    state = "times binary, counts binary"
     output = "sensor_id string, fire_ts long, registrations long"
 
-    def on_rows(self, key: tuple, rows: pd.DataFrame, kept: tuple | None, timers: Timers) -> tuple[tuple | None, Iterable[tuple]]:
-        waiting = dict(zip(*kept, strict=True)) if kept else {}
-        for at, many in rows["fire_ts"].value_counts().items():
-            waiting[int(at)] = waiting.get(int(at), 0) + int(many)
-        return self.due(key[0], waiting, min(kept[0]) if kept else None, timers)
+    def on_rows(self, key: tuple, rows: pd.DataFrame, kept: tuple | None, timers: Timers) -> tuple[tuple | None, Iterable[tuple] | pd.DataFrame]:
+        times, counts = np.unique(rows["fire_ts"].to_numpy(), return_counts=True)
+        timed = None
+        if kept:
+            before, many = unpacked(kept)
+            timed = int(before[0])
+            times, place = np.unique(np.concatenate([before, times]), return_inverse=True)
+            counts = np.bincount(place, np.concatenate([many, counts])).astype(np.int64)
+        return self.due(key[0], times, counts, timed, timers)
 
-    def on_timer(self, key: tuple, at_ms: int, kept: tuple | None, timers: Timers) -> tuple[tuple | None, Iterable[tuple]]:
-        return self.due(key[0], dict(zip(*kept, strict=True)) if kept else {}, None, timers)
+    def on_timer(self, key: tuple, at_ms: int, kept: tuple | None, timers: Timers) -> tuple[tuple | None, Iterable[tuple] | pd.DataFrame]:
+        return self.due(key[0], *unpacked(kept), None, timers) if kept else (None, ())
 
-    def due(self, sensor: str, waiting: dict[int, int], timed: int | None, timers: Timers) -> tuple[tuple | None, Iterable[tuple]]:
+    def due(self, sensor: str, times: np.ndarray, counts: np.ndarray, timed: int | None, timers: Timers) -> tuple[tuple | None, Iterable[tuple] | pd.DataFrame]:
         """What goes on waiting, and the rows that are due; ``timed`` is the time that a Spark timer is already set for."""
-        left = {at: many for at, many in waiting.items() if at > timers.clock_ms}
-        if left and (timed is None or min(left) != timed):
-            timers.set(min(left))
-        out = [(sensor, at, many) for at, many in waiting.items() if at not in left]
-        return ((list(left), list(left.values())) if left else None), out
+        passed = int(np.searchsorted(times, timers.clock_ms, side="right"))
+        left = times[passed:]
+        if len(left) and left[0] != timed:
+            timers.set(int(left[0]))
+        out = pd.DataFrame({"sensor_id": sensor, "fire_ts": times[:passed], "registrations": counts[:passed]}) if passed else ()
+        return ((left.tobytes(), counts[passed:].tobytes()) if len(left) else None), out
+
+
+def unpacked(kept: tuple) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(kept[0], np.int64), np.frombuffer(kept[1], np.int64)
 
 
 def start_event_timers(spark: SparkSession, landing: str, checkpoint: str, table: str, *, delay_ms: int = 5000,

@@ -74,7 +74,7 @@ def test_only_incidents_left_open_take_a_timer():
     assert calls.made[1:] == [("cancel", incidents.deadline_ms(7 * hour))]
 
 
-def test_rows_are_packed_by_key(monkeypatch):
+def test_rows_are_packed_by_key(spark, monkeypatch):
     monkeypatch.setattr(keyed, "PACK_ROWS", 6)
     packer = keyed.Packer(["k", "n"], StructType.fromDDL("k string, v int, n long, _clock timestamp"))
     at = [START + dt.timedelta(hours=h) for h in range(3)]
@@ -86,6 +86,21 @@ def test_rows_are_packed_by_key(monkeypatch):
     assert found == [packed(2), packed(1)]
 
 
+def test_waiting_times_are_kept_as_bytes_and_counted_on():
+    logic, calls = timers.ReadingTimers(), Calls()
+    kept, out = logic.on_rows(("a", 0), pd.DataFrame({"fire_ts": [30, 10, 10, 20]}), None, calls)
+    assert len(kept[0]) == len(kept[1]) == 3 * 8
+    assert not len(out)
+    calls.clock_ms = 20
+    kept, out = logic.on_rows(("a", 0), pd.DataFrame({"fire_ts": [10, 5, 40]}), kept, calls)
+    assert out.values.tolist() == [["a", 5, 1], ["a", 10, 3], ["a", 20, 1]]
+    calls.clock_ms = 40
+    kept, out = logic.on_timer(("a", 0), 30, kept, calls)
+    assert kept is None
+    assert out.values.tolist() == [["a", 30, 1], ["a", 40, 1]]
+    assert calls.made == [("set", 10), ("set", 30)]
+
+
 def test_late_readings_still_fire_their_timers(spark):
     base, at = tempfile.mkdtemp(prefix="timers-"), 1_000_000
     parts = [[("a", 0), ("a", 0), ("a", 60_000), ("b", 1)], [("a", 10_000), ("a", 0)], [("c", 90_000)]]
