@@ -56,23 +56,31 @@ def sessions(df: DataFrame, keys: Sequence[str], time_num: str, gap: int, aggs:
     b, tasks = sq.spread(df.withColumn("_end", end), keys, F.col(time_num), width=width)
     bounds = [F.min(time_num).alias("window_start"), F.max("_end").alias("window_end"), *aggs]
 
-    # Keys in a single bucket need nothing carried.  There may be nearly as many sessions as rows,
-    # so they are dealt to as many tasks as the rows before they are summed up.
+    # Keys in a single bucket need nothing carried.
     part = keys + [sq.BUCKET]
     w = Window.partitionBy(*part).orderBy(time_num)
     reached = F.max("_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
     whole = b.where(F.col(sq.BUCKET) == sq.WHOLE).withColumn("_reach", reached)
     start = F.when(F.col("_reach").isNull() | (F.col(time_num) > F.col("_reach")), F.col(time_num))
-    whole = whole.withColumn("_session", F.max(start).over(w)).repartition(tasks, *part, "_session")
-    whole = whole.groupBy(*part, "_session").agg(*bounds)
+    whole = whole.withColumn("_session", F.max(start).over(w))
 
     rows = sq.positions(b.where(F.col(sq.BUCKET) != sq.WHOLE), keys, [time_num])
     reach = sq.scan(rows, keys, ["_pos"], {"_reach": ("max", F.col("_end"))}, inclusive=False)
     flagged = reach.withColumn("_new", (F.col("_reach").isNull() | (F.col(time_num) > F.col("_reach")))
                                        .cast("int"))
     numbered = sq.scan(flagged, keys, ["_pos"], {"_session": ("sum", F.col("_new"))})
-    cut = numbered.groupBy(*keys, "_session").agg(*bounds)
-    return whole.drop(sq.BUCKET, "_session").unionByName(cut.drop("_session"))
+
+    # Only a bucket's first and last session can reach into other buckets.  These are few but may be
+    # long, so they are summed up before the shuffle.  Of the others there may be nearly as many as
+    # rows, so they are dealt to as many tasks as the rows before they are summed up.
+    bucket = Window.partitionBy(*part)
+    numbered = numbered.withColumns({"_first": F.min("_session").over(bucket), "_last": F.max("_session").over(bucket)})
+    inside = (F.col("_session") > F.col("_first")) & (F.col("_session") < F.col("_last"))
+    across = numbered.where(~inside).groupBy(*keys, "_session").agg(*bounds)
+    cols = [*b.columns, "_session"]
+    within = whole.select(*cols).unionByName(numbered.where(inside).select(*cols)).repartition(tasks, *part, "_session")
+    within = within.groupBy(*part, "_session").agg(*bounds)
+    return within.drop(sq.BUCKET, "_session").unionByName(across.drop("_session"))
 
 
 def count_windows(df: DataFrame, keys: Sequence[str], order: Sequence[str], order_num: Column,

@@ -80,6 +80,16 @@ def test_sessions_are_dealt_by_the_number_of_rows(spark, readings, tmp_path, que
     assert query(spark, str(tmp_path)).rdd.getNumPartitions() >= -(-len(rows) // ROWS)
 
 
+def test_many_sessions_of_a_cut_key_are_dealt_by_their_number(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(sq, "TASK_ROWS", ROWS)
+    start = datetime(2026, 3, 2, tzinfo=UTC)
+    rows = [(seq, "a", seq * 10_000, 1, start + timedelta(seconds=10 * seq)) for seq in range(10 * ROWS)]
+    spark.createDataFrame(rows, "seq long, sensor_id string, ts long, vc int, arrived_at timestamp").write.parquet(f"{tmp_path}/sensor_readings.parquet")
+    tasks = sensors.session_processing_time(spark, str(tmp_path)).rdd.glom().map(len).collect()
+    assert sum(tasks) == len(rows)
+    assert max(tasks) <= 2 * ROWS
+
+
 def test_arrival_sessions(spark, readings, tmp_path):
     rows, df = readings
     df.write.parquet(f"{tmp_path}/sensor_readings.parquet")
