window_apply: add window bounds after the shuffle

Symptom: window_apply shuffled almost twice as many bytes as its table takes on disk.
Evidence: each row went through the exchange with its window's start and end, which both follow from the arrival time.
Fix: rows are dealt by sensor and window number, computed while they are dealt, and get their bounds afterwards.
Effect: at 1 GB of input CPU 1268 -> 1374 s, shuffle 1.53 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 54 -> 100 s, peak JVM execution memory of a task 235 -> 403 MB; at 6 GB of input CPU 7908 -> 6880 s, shuffle 9.13 -> 5.15 GB, spill 0.00 -> 0.00 GB, read 2.39 -> 2.39 GB, longest task 51 -> 78 s, peak JVM execution memory of a task 201 -> 369 MB; with hot keys, at 1 GB of input CPU 1242 -> 1022 s, shuffle 1.43 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 51 -> 74 s, peak JVM execution memory of a task 235 -> 403 MB.

@@ -92,13 +92,15 @@ def partial_fold(df: DataFrame, keys: Sequence[str], create: Callable[[pd.DataFr
 
 
 def keyed_process(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                  fn: Callable[[tuple, Iterator[pa.RecordBatch]], Iterable[tuple]], schema: str) -> DataFrame:
+                  fn: Callable[[tuple, Iterator[pa.RecordBatch]], Iterable[tuple]], schema: str, *,
+                  dealt: bool = False) -> DataFrame:
     """User logic over each key's rows in ``order``.
 
     ``fn(key, batches)`` reads the key's rows as Arrow batches and yields output
     rows.  What it keeps in its local variables is the key's state, from the
     first row to the last.  A task holds one batch of rows at a time, however
-    many a key has; batches that ``fn`` leaves unread are skipped.
+    many a key has; batches that ``fn`` leaves unread are skipped.  Say ``dealt``
+    if each key's rows are in one partition already; they aren't shuffled then.
     """
     target, places = to_arrow_schema(StructType.fromDDL(schema)), [df.columns.index(k) for k in keys]
 
@@ -114,7 +116,8 @@ def keyed_process(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         if out:
             yield as_batch(out, target)
     ship_package(df.sparkSession)
-    return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+    rows = df if dealt else df.repartition(*keys)
+    return rows.sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
 
 
 def as_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.operators import sequence as sq
@@ -27,6 +27,12 @@ def window_bounds_ms(window: Column) -> tuple[Column, Column]:
     return F.unix_millis(window.getField("start")), F.unix_millis(window.getField("end"))
 
 
+def window_micros(spark: SparkSession, size: str) -> int:
+    """Microseconds in a window's ``size``, such as "5 seconds", as ``F.window`` reads it."""
+    bounds = "SELECT window(timestamp_micros(0), :size) AS w"
+    return spark.sql(f"SELECT unix_micros(w.end) - unix_micros(w.start) FROM ({bounds})", args={"size": size}).first()[0]
+
+
 def time_windows(df: DataFrame, keys: Sequence[str], time: Column, size: str, slide: str | None,
                  aggs: Sequence[Column], *, sparse: bool = False) -> DataFrame:
     """Aggregate per key and tumbling (``slide`` None) or sliding time window.

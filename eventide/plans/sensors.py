@@ -377,9 +377,11 @@ def apply_to_windows(df: DataFrame, size: str, fn: WindowFunction, schema: str)
     ``fn`` gets ``(sensor_id, window_start, window_end)`` and the window's rows in
     arrival order as an iterator of Arrow batches, and yields rows of ``schema``.
     """
+    # The bounds follow from the arrival time, so they are added after the shuffle.
+    dealt = df.repartition("sensor_id", sq.bucket_of(arrival_num(), windows.window_micros(df.sparkSession, size)))
     bounds = F.window("arrived_at", size)
-    rows = df.withColumns({"window_start": bounds["start"], "window_end": bounds["end"]})
-    return udfs.keyed_process(rows, ["sensor_id", "window_start", "window_end"], ARRIVAL, fn, schema)
+    rows = dealt.withColumns({"window_start": bounds["start"], "window_end": bounds["end"]})
+    return udfs.keyed_process(rows, ["sensor_id", "window_start", "window_end"], ARRIVAL, fn, schema, dealt=True)
 
 
 def count_rows(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

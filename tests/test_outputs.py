@@ -15,6 +15,7 @@ from eventide.sources.tables import FEED_MESSAGES, ORDER_EVENTS, SENSOR_READINGS
 from eventide.streaming import jobs
 
 START = dt.datetime(2026, 3, 2)
+WINDOW_COUNTS = "sensor_id string, window_start timestamp, window_end timestamp, rows long"
 
 
 def readings(spark, rows):
@@ -59,6 +60,25 @@ def test_window_functions_see_key_bounds_and_rows_in_order(spark):
     assert sorted(map(tuple, found)) == [(0, 5, 98), (5, 10, 93)]
 
 
+def test_window_bounds_are_not_shuffled(spark):
+    rows = readings(spark, [(seq, 0, seq) for seq in range(10)]).select("sensor_id", *sensors.ARRIVAL)
+    plan = sensors.apply_to_windows(rows, "5 seconds", sensors.count_rows, WINDOW_COUNTS)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 1
+    assert "window" not in plan.split("RepartitionByExpression")[1]
+
+
+def test_window_functions_on_odd_readings(spark):
+    """Equal rows count each, a missing sensor has windows of its own, and a missing arrival lies in no window."""
+    before, edge = dt.datetime(1969, 12, 31, 23, 59, 58), START + dt.timedelta(seconds=7)
+    rows = [(1, "a", START), (1, "a", START), (2, None, START), (3, "a", None), (4, "a", before), (5, "", edge), (6, "a", edge - dt.timedelta(microseconds=1))]
+    df = spark.createDataFrame(rows * 3, "seq long, sensor_id string, arrived_at timestamp").repartition(5)
+    counts = sensors.apply_to_windows(df, "7 seconds", sensors.count_rows, WINDOW_COUNTS)
+    wanted = df.groupBy("sensor_id", F.window("arrived_at", "7 seconds").alias("w")).count().select("sensor_id", "w.start", "w.end", "count")
+    assert collections.Counter(map(tuple, counts.collect())) == collections.Counter(map(tuple, wanted.collect()))
+    assert sum(r.rows for r in counts.collect()) == 18
+    assert sensors.apply_to_windows(df.limit(0), "7 seconds", sensors.count_rows, WINDOW_COUNTS).collect() == []
+
+
 def test_keyed_state_lasts_over_batches_and_unread_rows_are_skipped(spark):
     rows = spark.range(50_000).select(F.when(F.col("id") % 5 > 0, F.col("id") % 2).alias("k"), "id").repartition(7)
     def second(key, batches):
