hot_items_sliding: rank runs of windows before spreading them out

Symptom: on large click logs, tasks of hot_items_sliding spilled to disk.
Evidence: each item's count in a 5-minute slot was copied to 12 windows and summed up again, so tasks hashed, shuffled and sorted a row for every item and window: 18.2 million rows from 1.6 million counts.
Fix: an item's views are summed up once for each run of windows in which they stay the same; of the items with the same run only the top three are spread over its windows and ranked there.
Effect: at 1 GB of input CPU 751 -> 217 s, shuffle 1.80 -> 0.34 GB, spill 1.08 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 37 -> 8 s, peak JVM execution memory of a task 940 -> 336 MB; at 6 GB of input CPU 3578 -> 742 s, shuffle 10.57 -> 1.96 GB, spill 6.88 -> 1.65 GB, read 0.75 -> 0.75 GB, longest task 170 -> 33 s, peak JVM execution memory of a task 2181 -> 1544 MB; with hot keys, at 1 GB of input CPU 600 -> 195 s, shuffle 1.52 -> 0.29 GB, spill 0.91 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 28 -> 6 s, peak JVM execution memory of a task 1107 -> 268 MB.

@@ -179,21 +179,36 @@ def hourly_page_views_uv(spark: SparkSession, folder: str) -> DataFrame:
 def top_items_sliding(pv: DataFrame, size: int = HOUR_S, slide: int = 300, k: int = 3) -> DataFrame:
     """Top ``k`` items by views in windows of ``size`` seconds sliding by ``slide``.
 
-    Views are first counted per (item, slide slot) with partial aggregation;
-    each slot count is then added to the size/slide windows covering it, so
-    rows are never replicated, only the much smaller slot counts.
+    Views are first counted per (item, slide slot) with partial aggregation.  An
+    item's views in a window only change where a slot enters or leaves it, so
+    they are summed up for runs of windows.  Of the items with the same run only
+    the top ``k`` can lead in any window, and only their runs are spread out.
+    An item has one count for each slot at most, so busy items don't fill a task.
     """
     if size % slide:
         raise ValueError("window size must be a multiple of the slide")
     per_slot = pv.groupBy(_floor_to("ts", slide).alias("slot"), "item_id").agg(
         F.count(F.lit(1)).alias("n"))
-    spread = (per_slot
-              .withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(size // slide - 1))))
-              .select((F.col("slot") - F.col("k") * slide).alias("window_start"), "item_id", "n"))
-    counted = spread.groupBy("window_start", "item_id").agg(F.sum("n").alias("views"))
-    w = Window.partitionBy("window_start").orderBy(F.col("views").desc(), F.col("item_id"))
-    return (counted.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select("window_start", F.col("rank").cast("int").alias("rank"), "item_id", "views"))
+
+    # Views without a time never leave: they count for each window that a slot lies in, under a null start.
+    untimed = F.col("slot").isNull()
+    moves = F.when(untimed, F.array(F.lit(0))).otherwise(F.array(F.lit(0), F.lit(size)))
+    change = F.when(untimed, F.col("n") * (size // slide)).when(F.col("after") == 0, F.col("n")).otherwise(-F.col("n"))
+    changes = (per_slot.repartition("item_id").withColumn("after", F.explode(moves))
+               .select("item_id", (F.col("slot") + slide - size + F.col("after")).alias("start"), change.alias("change")))
+    by_start = Window.partitionBy("item_id").orderBy(F.col("start").asc_nulls_last())
+    runs = (changes.select("item_id", "start", F.lead("start").over(by_start).alias("end"),
+                           F.sum("change").over(by_start).alias("views"))
+            .where("start IS NULL OR (start < end AND views > 0)"))
+
+    windows = F.explode_outer(F.sequence("start", F.col("end") - slide, F.lit(slide)))
+    spread = _top_items(runs, ["start", "end"], k).select(windows.alias("window_start"), "item_id", "views")
+    return _top_items(spread, ["window_start"], k).select("window_start", F.col("rank").cast("int").alias("rank"), "item_id", "views")
+
+
+def _top_items(df: DataFrame, groups: list[str], k: int) -> DataFrame:
+    w = Window.partitionBy(*groups).orderBy(F.col("views").desc(), F.col("item_id"))
+    return df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
 def hot_items_sliding(spark: SparkSession, folder: str) -> DataFrame:

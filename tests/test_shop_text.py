@@ -1,3 +1,6 @@
+import collections
+import random
+
 import pytest
 
 from eventide.plans import shop, text
@@ -51,3 +54,34 @@ def test_approximate_distincts_within_bound(spark, medium):
     exact = dict(duck_rows(medium, "SELECT channel, count(DISTINCT user_id) FROM marketing_events GROUP BY 1"))
     assert est.keys() == exact.keys()
     assert all(abs(est[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+def test_views_are_counted_before_they_are_spread_over_windows(spark):
+    """Sums over spread-out windows would fill a task's memory with a row for each item and window."""
+    views = spark.createDataFrame([(1, 1)], "item_id long, ts long")
+    plan = shop.top_items_sliding(views)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 1
+    assert plan.index("Aggregate") > plan.rindex("Generate")
+    assert plan.index("Window") < plan.index("Generate explode(sequence") < plan.rindex("Window")
+
+
+@pytest.mark.parametrize("size,slide,k", [(60, 10, 3), (20, 20, 1), (30, 10, 2)])
+def test_top_items_on_odd_views(spark, size, slide, k):
+    """Views that come twice, before 1970, in long gaps, or without an item or time."""
+    rng = random.Random(size)
+    times = [None, *range(-90, 90), 10_000, 10_001]
+    rows = [(rng.choice([None, *range(9)]), rng.choice(times)) for _ in range(400)]
+    rows += rows[:50] + [(7, None), (100, 20_000)]
+    counts = collections.Counter()
+    for item, ts in rows:
+        for i in range(size // slide):
+            counts[None if ts is None else ts // slide * slide - i * slide, item] += 1
+    wanted = set()
+    for window in {w for w, _ in counts}:
+        items = [(-n, item is not None, item or 0, item) for (w, item), n in counts.items() if w == window]
+        wanted |= {(window, rank, item, -n) for rank, (n, _, _, item) in enumerate(sorted(items)[:k], 1)}
+    df = spark.createDataFrame(rows, "item_id long, ts long").repartition(5)
+    found = shop.top_items_sliding(df, size, slide, k).collect()
+    assert len(found) == len(wanted)
+    assert set(map(tuple, found)) == wanted
+    assert shop.top_items_sliding(df.limit(0), size, slide, k).collect() == []
